@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharf.functions.dates import local_date
-from wharf.operators import geo, keywords, parsing, urls
+from wharf.operators import geo, identity, keywords, parsing, urls
 from wharf.plans import ingest, reports, traffic
 from wharf.plans.workspace import fresh_dir
 from wharf.sources import tables as T
@@ -344,3 +344,25 @@ def hot_cookie_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.late_event_report(_ods(spark, tables_dir))
 
+
+
+# ---------------------------------------------------------------- identities and counts
+
+
+def cookie_identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected groups of identifiers that co-occur in ODS events."""
+    return identity.identity_components(_ods(spark, tables_dir))
+
+
+def table_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count of every input table."""
+    counts = [
+        T.read_table(spark, tables_dir, name).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table_name"), "rows"
+        )
+        for name in T.INPUT_TABLES
+    ]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
