@@ -117,3 +117,74 @@ def area_dictionary_from_dump(spark: SparkSession, tables_dir: str) -> DataFrame
     """Geohash-5 dictionary of districts and townships named by their ancestors."""
     return dump.dictionary_from_dump(_areas(spark, tables_dir))
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+
+
+def _geohash_sql(lat: str, lng: str, precision: int) -> str:
+    """Geohash of (lat, lng) as a DuckDB expression, by the same quantise-and-interleave rule."""
+    total = 5 * precision
+    lng_bits, lat_bits = (total + 1) // 2, total // 2
+    qlng = f"LEAST(CAST(FLOOR(({lng} + 180.0) / 360.0 * {2 ** lng_bits}.0) AS BIGINT), {2 ** lng_bits - 1})"
+    qlat = f"LEAST(CAST(FLOOR(({lat} + 90.0) / 180.0 * {2 ** lat_bits}.0) AS BIGINT), {2 ** lat_bits - 1})"
+    terms = []
+    for n in range(total):
+        src, width, idx = (qlng, lng_bits, n // 2) if n % 2 == 0 else (qlat, lat_bits, n // 2)
+        terms.append(f"(((({src}) >> {width - 1 - idx}) & 1) << {total - 1 - n})")
+    value = " + ".join(terms)
+    chars = [
+        f"substr('0123456789bcdefghjkmnpqrstuvwxyz', CAST(((({value}) >> {5 * (precision - 1 - k)}) & 31) + 1 AS INTEGER), 1)"
+        for k in range(precision)
+    ]
+    return " || ".join(chars)
+
+
+_VALID_POINTS = "lng IS NOT NULL AND lat IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lng) AND lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180"
+
+GEOHASH_CELLS_SQL = f"""
+SELECT lng, lat, {_geohash_sql('lat', 'lng', 5)} AS geo5, {_geohash_sql('lat', 'lng', 6)} AS geo6
+FROM area_points WHERE {_VALID_POINTS}
+"""
+
+AREA_DICTIONARY_SQL = f"""
+SELECT {_geohash_sql('lat', 'lng', 5)} AS geo,
+       COALESCE(province, '') AS province, COALESCE(city, '') AS city, COALESCE(district, '') AS district
+FROM area_points WHERE {_VALID_POINTS}
+"""
+
+AREA_DICTIONARY_CONFLICTS_SQL = f"""
+WITH d AS ({AREA_DICTIONARY_SQL})
+SELECT geo, COUNT(DISTINCT (province, city, district)) AS variants,
+       MAX((province, city, district))[1] AS province,
+       MAX((province, city, district))[2] AS city,
+       MAX((province, city, district))[3] AS district
+FROM d GROUP BY geo HAVING COUNT(DISTINCT (province, city, district)) >= 2
+"""
+
+TABLE_PREVIEW_SQL = f"""
+SELECT * FROM ({AREA_DICTIONARY_SQL}) ORDER BY geo, province, city, district LIMIT 10
+"""
+
+BIZ_DICTIONARY_SQL = """
+SELECT geo,
+       MAX((COALESCE(province, ''), COALESCE(city, ''), COALESCE(district, ''), COALESCE(biz, '')))[1] AS province,
+       MAX((COALESCE(province, ''), COALESCE(city, ''), COALESCE(district, ''), COALESCE(biz, '')))[2] AS city,
+       MAX((COALESCE(province, ''), COALESCE(city, ''), COALESCE(district, ''), COALESCE(biz, '')))[3] AS district,
+       MAX((COALESCE(province, ''), COALESCE(city, ''), COALESCE(district, ''), COALESCE(biz, '')))[4] AS biz
+FROM biz_districts WHERE geo IS NOT NULL GROUP BY geo
+"""
+
+AREA_DUMP_STATEMENTS_SQL = r"""
+SELECT CASE
+         WHEN NOT regexp_matches(line, '\S') THEN 'blank'
+         WHEN regexp_matches(line, '^\s*--') THEN 'comment'
+         WHEN regexp_matches(line, '(?i)^\s*INSERT\s+INTO\b') AND regexp_matches(line, '\((.*)\)\s*;?\s*$')
+              AND len(regexp_extract_all(regexp_extract(line, '\((.*)\)\s*;?\s*$', 1),
+                                         '''(?:[^''\\]|\\.|'''')*''|[^,''\s][^,'']*')) = 12 THEN 'insert'
+         ELSE 'other'
+       END AS kind,
+       COUNT(*) AS lines
+FROM area_dump_lines
+GROUP BY kind
+"""

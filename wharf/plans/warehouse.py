@@ -366,3 +366,24 @@ def table_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+
+ROW_FREQUENCY_SQL = """
+SELECT log_day, source_file, value, COUNT(*) AS copies
+FROM event_log_lines
+GROUP BY log_day, source_file, value
+"""
+
+STOP_WORD_SET_SQL = """
+SELECT DISTINCT word FROM stop_words WHERE word IS NOT NULL
+"""
+
+URL_RULE_DICTIONARY_SQL = """
+SELECT prefix, MAX(ct) AS ct FROM url_rules WHERE prefix IS NOT NULL GROUP BY prefix
+"""
+
+TABLE_ROW_COUNT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, COUNT(*) AS rows FROM {name}" for name in T.INPUT_TABLES
+)
