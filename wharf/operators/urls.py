@@ -29,24 +29,27 @@ def rule_dictionary(rules: DataFrame) -> DataFrame:
 def with_winning_rule(df: DataFrame, url_col: str, rule_dict: DataFrame) -> DataFrame:
     """Add ``_rule_prefix`` and ``_rule_ct``: the longest rule prefix that ``url_col`` starts with.
 
-    Both are NULL when no rule matches.
+    Both are NULL when no rule matches.  Every join probes the same broadcast
+    relation keyed by (prefix, length), so Spark ships the rules once and
+    reuses the exchange for all lengths.
     """
-    sized = rule_dict.withColumn("_len", F.char_length("prefix"))
+    sized = rule_dict.select("prefix", "ct", F.char_length("prefix").alias("_len"))
     lengths = small_values(sized, "_len", MAX_PREFIX_LENGTHS)
+    rules = broadcast_if_small(sized)
     url = F.col(url_col)
     out = df
     matched_prefix: Column = F.lit(None).cast("string")
     matched_ct: Column = F.lit(None).cast("string")
     for i, length in enumerate(sorted(lengths)):
-        right = sized.filter(F.col("_len") == length).select(
-            F.col("prefix").alias(f"_p{i}"), F.col("ct").alias(f"_c{i}")
+        r = rules.alias(f"_r{i}")
+        key = (F.substr(url, F.lit(1), F.lit(length)) == F.col(f"_r{i}.prefix")) & (
+            F.col(f"_r{i}._len") == F.lit(length)
         )
-        out = out.join(broadcast_if_small(right), F.substr(url, F.lit(1), F.lit(length)) == F.col(f"_p{i}"), "left")
-        hit = F.col(f"_p{i}").isNotNull() & (F.char_length(url) >= length)
-        matched_prefix = F.when(hit, F.col(f"_p{i}")).otherwise(matched_prefix)
-        matched_ct = F.when(hit, F.col(f"_c{i}")).otherwise(matched_ct)
-    helpers = [f"_p{i}" for i in range(len(lengths))] + [f"_c{i}" for i in range(len(lengths))]
-    return out.withColumn("_rule_prefix", matched_prefix).withColumn("_rule_ct", matched_ct).drop(*helpers)
+        out = out.join(r, key, "left")
+        hit = F.col(f"_r{i}.prefix").isNotNull()
+        matched_prefix = F.when(hit, F.col(f"_r{i}.prefix")).otherwise(matched_prefix)
+        matched_ct = F.when(hit, F.col(f"_r{i}.ct")).otherwise(matched_ct)
+    return out.select(*[F.col(c) for c in df.columns], matched_prefix.alias("_rule_prefix"), matched_ct.alias("_rule_ct"))
 
 
 def categorise(df: DataFrame, url_col: str, rule_dict: DataFrame, out_col: str = "urlct") -> DataFrame:
