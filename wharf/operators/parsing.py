@@ -64,7 +64,7 @@ def _last_key_wins(event: Column) -> Column:
     return F.when(event.isNotNull(), F.map_from_entries(kept))
 
 
-def has_identity(df: DataFrame | None = None) -> Column:
+def has_identity() -> Column:
     """Row predicate: some identifier survives the ``null``-deletion rule."""
     return has_visible_char(identity_text([F.col(c) for c in IDENTITY_COLUMNS]))
 

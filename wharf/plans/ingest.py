@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wharf.functions.strings import is_blank
 from wharf.operators import geo, keywords, parsing
-from wharf.schemas import EVENT_COLUMNS, ODS_COLUMNS, ODS_SCHEMA, REJECT_SCHEMA
+from wharf.schemas import ODS_COLUMNS, ODS_SCHEMA, REJECT_SCHEMA
 from wharf.sources import tables as T
 
 
@@ -137,15 +137,3 @@ def compact_partition(spark: SparkSession, ods_path: str, staging_path: str, day
     staged = read_ods(spark, staging_path).coalesce(max_files)
     write_partitions(staged, ods_path, "dt")
 
-
-__all__ = [
-    "Dimensions",
-    "IngestPaths",
-    "compact_partition",
-    "load_dimensions",
-    "ods_events",
-    "read_lines",
-    "read_ods",
-    "run_ingest",
-    "EVENT_COLUMNS",
-]
