@@ -1,5 +1,6 @@
 from wharf.operators import dump
 
+# A made-up dump line in the shape of the area dump.
 SAMPLE = ("INSERT INTO `md_region` VALUES (621224204, '迷坝乡', 621224, '迷坝', 4, 0, 105.78, 33.52, "
           "105.79, 33.53, 105.7897757892442, 33.5256544949124);")
 

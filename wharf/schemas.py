@@ -3,7 +3,7 @@
 The payload is always parsed with ``PAYLOAD_SCHEMA``, never inferred.  Numeric
 leaves are declared as strings so quoted numbers survive the parse; they are
 converted afterwards.  Column spellings such as ``longtitude`` and
-``manufacture`` are part of the data contract and kept as delivered.
+``manufacture`` are part of the log format and kept as delivered.
 """
 
 from __future__ import annotations
