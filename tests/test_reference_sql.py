@@ -19,6 +19,21 @@ CASES = [
     (areas.table_preview, areas.TABLE_PREVIEW_SQL),
     (areas.biz_dictionary, areas.BIZ_DICTIONARY_SQL),
     (areas.area_dump_statements, areas.AREA_DUMP_STATEMENTS_SQL),
+    (warehouse.reject_summary_daily, warehouse.REJECT_SUMMARY_DAILY_SQL),
+    (warehouse.event_type_daily_counts, warehouse.EVENT_TYPE_DAILY_COUNTS_SQL),
+    (warehouse.daily_active_cookies, warehouse.DAILY_ACTIVE_COOKIES_SQL),
+    (warehouse.device_mix_daily, warehouse.DEVICE_MIX_DAILY_SQL),
+    (warehouse.late_event_report, warehouse.LATE_EVENT_REPORT_SQL),
+    (warehouse.geo_resolution_rate, warehouse.GEO_RESOLUTION_RATE_SQL),
+    (warehouse.daily_traffic_by_category, warehouse.DAILY_TRAFFIC_BY_CATEGORY_SQL),
+    (warehouse.daily_page_views_by_province, warehouse.DAILY_PAGE_VIEWS_BY_PROVINCE_SQL),
+    (warehouse.daily_traffic_by_biz_district, warehouse.DAILY_TRAFFIC_BY_BIZ_DISTRICT_SQL),
+    (warehouse.channel_daily_traffic, warehouse.CHANNEL_DAILY_TRAFFIC_SQL),
+    (warehouse.page_view_filter, warehouse.PAGE_VIEW_FILTER_SQL),
+    (warehouse.url_category, warehouse.URL_CATEGORY_SQL),
+    (warehouse.url_rule_coverage, warehouse.URL_RULE_COVERAGE_SQL),
+    (warehouse.unresolved_gps, warehouse.UNRESOLVED_GPS_SQL),
+    (warehouse.session_summary, warehouse.SESSION_SUMMARY_SQL),
 ]
 
 
@@ -27,12 +42,12 @@ def norm(row):
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_matches_reference_sql(spark, data_root, query, sql, scale):
     folder = f"{data_root}/{scale}"
     con = duckdb.connect()
     for name in T.INPUT_TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{T.table_path(folder, name)}')")
-    expect = sorted(norm(r) for r in con.execute(sql).fetchall())
-    got = sorted(norm(tuple(r)) for r in query(spark, folder).collect())
+    expect = sorted((norm(r) for r in con.execute(sql).fetchall()), key=repr)
+    got = sorted((norm(tuple(r)) for r in query(spark, folder).collect()), key=repr)
     assert got == expect

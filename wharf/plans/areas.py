@@ -122,7 +122,7 @@ def area_dictionary_from_dump(spark: SparkSession, tables_dir: str) -> DataFrame
 # ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
 
 
-def _geohash_sql(lat: str, lng: str, precision: int) -> str:
+def geohash_sql(lat: str, lng: str, precision: int) -> str:
     """Geohash of (lat, lng) as a DuckDB expression, by the same quantise-and-interleave rule."""
     total = 5 * precision
     lng_bits, lat_bits = (total + 1) // 2, total // 2
@@ -143,12 +143,12 @@ def _geohash_sql(lat: str, lng: str, precision: int) -> str:
 _VALID_POINTS = "lng IS NOT NULL AND lat IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lng) AND lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180"
 
 GEOHASH_CELLS_SQL = f"""
-SELECT lng, lat, {_geohash_sql('lat', 'lng', 5)} AS geo5, {_geohash_sql('lat', 'lng', 6)} AS geo6
+SELECT lng, lat, {geohash_sql('lat', 'lng', 5)} AS geo5, {geohash_sql('lat', 'lng', 6)} AS geo6
 FROM area_points WHERE {_VALID_POINTS}
 """
 
 AREA_DICTIONARY_SQL = f"""
-SELECT {_geohash_sql('lat', 'lng', 5)} AS geo,
+SELECT {geohash_sql('lat', 'lng', 5)} AS geo,
        COALESCE(province, '') AS province, COALESCE(city, '') AS city, COALESCE(district, '') AS district
 FROM area_points WHERE {_VALID_POINTS}
 """

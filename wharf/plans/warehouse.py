@@ -387,3 +387,167 @@ SELECT prefix, MAX(ct) AS ct FROM url_rules WHERE prefix IS NOT NULL GROUP BY pr
 TABLE_ROW_COUNT_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, COUNT(*) AS rows FROM {name}" for name in T.INPUT_TABLES
 )
+
+
+# The ingest restated in DuckDB SQL over the raw tables, for the reports below.
+# Asia/Shanghai has kept UTC+8 without daylight saving since 1991, so local
+# dates of these events are the UTC date of commit_time + 8 hours.
+_JAVA_NON_SPACE = r"[^\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def _num_ok(path: str) -> str:
+    return (
+        f"(json_type(p, '{path}') IN ('UBIGINT', 'BIGINT', 'DOUBLE') OR (json_type(p, '{path}') = 'VARCHAR' "
+        f"AND (regexp_matches(json_extract_string(p, '{path}'), '{_DECIMAL}') OR json_extract_string(p, '{path}') = 'NaN')))"
+    )
+
+
+_ODS_CTE = rf"""
+lines AS (
+  SELECT row_number() OVER () AS rid, log_day, source_file, value,
+         CASE WHEN strpos(value, ' --> ') > 0 THEN substr(value, strpos(value, ' --> ') + 5) END AS payload
+  FROM event_log_lines
+),
+checked AS (
+  SELECT *, payload IS NOT NULL AS has_delim,
+         CASE WHEN payload IS NOT NULL AND json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END AS is_object
+  FROM lines
+),
+parsed AS (
+  SELECT *,
+    COALESCE(json_type(p, '$.u') = 'OBJECT' AND json_type(p, '$.u.phone') = 'OBJECT'
+      AND json_type(p, '$.u.app') = 'OBJECT' AND json_type(p, '$.u.loc') = 'OBJECT'
+      AND json_type(p, '$.event') = 'OBJECT'
+      AND {_num_ok('$.commit_time')} AND {_num_ok('$.u.loc.longtitude')} AND {_num_ok('$.u.loc.latitude')}, false) AS fields_ok,
+    json_extract_string(p, '$.u.cookieid') AS cookieid,
+    json_extract_string(p, '$.u.account') AS account,
+    json_extract_string(p, '$.u.sessionId') AS sessionId,
+    json_extract_string(p, '$.u.phone.imei') AS imei,
+    json_extract_string(p, '$.u.phone.osName') AS osName,
+    json_extract_string(p, '$.u.phone.androidId') AS androidId,
+    json_extract_string(p, '$.u.phone.manufacture') AS manufacture,
+    json_extract_string(p, '$.u.phone.deviceId') AS deviceId,
+    json_extract_string(p, '$.u.app.appVer') AS appVer,
+    json_extract_string(p, '$.u.app.release_ch') AS release_ch,
+    json_extract_string(p, '$.u.app.promotion_ch') AS promotion_ch,
+    json_extract_string(p, '$.logType') AS eventType,
+    TRY_CAST(json_extract_string(p, '$.commit_time') AS BIGINT) AS commit_time,
+    TRY_CAST(json_extract_string(p, '$.u.loc.longtitude') AS DOUBLE) AS lng,
+    TRY_CAST(json_extract_string(p, '$.u.loc.latitude') AS DOUBLE) AS lat
+  FROM (SELECT *, CASE WHEN is_object THEN payload END AS p FROM checked)
+),
+classified AS (
+  SELECT *,
+    CASE
+      WHEN NOT has_delim THEN 'no_delimiter'
+      WHEN NOT is_object THEN 'bad_json'
+      WHEN NOT fields_ok THEN 'missing_field'
+      WHEN NOT regexp_matches(replace(concat(COALESCE(account, 'null'), COALESCE(androidId, 'null'),
+             COALESCE(cookieid, 'null'), COALESCE(imei, 'null'), COALESCE(sessionId, 'null'),
+             COALESCE(deviceId, 'null')), 'null', ''), '{_JAVA_NON_SPACE}') THEN 'no_identity'
+      WHEN isnan(lat) OR isnan(lng) OR lat NOT BETWEEN -90 AND 90 OR lng NOT BETWEEN -180 AND 180 THEN 'bad_coordinate'
+    END AS reject_reason
+  FROM parsed
+),
+event_entries AS (
+  SELECT c.rid, e.key, e.value, e.type, row_number() OVER (PARTITION BY c.rid, e.key ORDER BY e.id DESC) AS last
+  FROM classified c, json_each(json_extract(c.p, '$.event')) e
+  WHERE c.reject_reason IS NULL
+),
+event_fields AS (
+  SELECT rid,
+    MAX(CASE WHEN key = 'url' AND type <> 'NULL' THEN CASE WHEN type = 'VARCHAR' THEN json_extract_string(value, '$') ELSE CAST(value AS VARCHAR) END END) AS url,
+    MAX(CASE WHEN key = 'title' AND type <> 'NULL' THEN CASE WHEN type = 'VARCHAR' THEN json_extract_string(value, '$') ELSE CAST(value AS VARCHAR) END END) AS title,
+    BOOL_OR(key = 'url' AND type <> 'NULL') AS has_url
+  FROM event_entries WHERE last = 1 GROUP BY rid
+),
+biz AS ({{biz_dictionary}}),
+area AS (
+  SELECT geo, MAX((province, city, district))[1] AS province, MAX((province, city, district))[2] AS city,
+         MAX((province, city, district))[3] AS district
+  FROM ({{area_dictionary}}) GROUP BY geo
+),
+cells AS (
+  SELECT c.*, {{geohash6}} AS geo6 FROM classified c WHERE reject_reason IS NULL
+),
+ods AS (
+  SELECT c.rid, c.log_day AS dt, c.cookieid, c.account, c.sessionId, c.osName, c.manufacture, c.appVer,
+         c.release_ch, c.promotion_ch, c.eventType, c.commit_time, c.lng AS longtitude, c.lat AS latitude,
+         ef.url, ef.title, COALESCE(ef.has_url, false) AS has_url,
+         CASE WHEN b.geo IS NOT NULL AND b.province <> '' THEN 'biz' WHEN b.geo IS NOT NULL AND a.geo IS NOT NULL THEN 'biz_area'
+              WHEN b.geo IS NOT NULL THEN 'biz_only' WHEN a.geo IS NOT NULL THEN 'area' ELSE 'none' END AS placement,
+         CASE WHEN b.geo IS NOT NULL AND b.province <> '' THEN b.province WHEN a.geo IS NOT NULL THEN a.province ELSE '' END AS province,
+         CASE WHEN b.geo IS NOT NULL AND b.province <> '' THEN b.city WHEN a.geo IS NOT NULL THEN a.city ELSE '' END AS city,
+         CASE WHEN b.geo IS NOT NULL AND b.province <> '' THEN b.district WHEN a.geo IS NOT NULL THEN a.district ELSE '' END AS district,
+         CASE WHEN b.geo IS NOT NULL THEN b.biz ELSE '' END AS biz,
+         strftime(epoch_ms(c.commit_time + 28800000), '%Y-%m-%d') AS dateStr
+  FROM cells c
+  LEFT JOIN event_fields ef ON ef.rid = c.rid
+  LEFT JOIN biz b ON b.geo = c.geo6
+  LEFT JOIN area a ON a.geo = substr(c.geo6, 1, 5)
+),
+rules AS (SELECT prefix, MAX(ct) AS ct FROM url_rules WHERE prefix IS NOT NULL GROUP BY prefix),
+views AS (SELECT * FROM ods WHERE eventType = 'pg_view' AND has_url),
+view_rules AS (
+  SELECT v.rid, arg_max(r.prefix, length(r.prefix)) AS rule_prefix
+  FROM views v JOIN rules r ON starts_with(v.url, r.prefix) GROUP BY v.rid
+),
+dwd AS (
+  SELECT v.*, vr.rule_prefix, COALESCE(r.ct, '其他') AS urlct
+  FROM views v LEFT JOIN view_rules vr ON vr.rid = v.rid LEFT JOIN rules r ON r.prefix = vr.rule_prefix
+)
+"""
+
+
+def _with_ods(select: str) -> str:
+    from wharf.plans import areas as _areas
+
+    cte = (
+        _ODS_CTE.replace("{biz_dictionary}", _areas.BIZ_DICTIONARY_SQL)
+        .replace("{area_dictionary}", _areas.AREA_DICTIONARY_SQL)
+        .replace("{geohash6}", _areas.geohash_sql("c.lat", "c.lng", 6))
+    )
+    return "WITH " + cte + select
+
+
+REJECT_SUMMARY_DAILY_SQL = _with_ods(
+    "SELECT log_day, COALESCE(reject_reason, 'accepted') AS reason, COUNT(*) AS lines FROM classified GROUP BY ALL"
+)
+EVENT_TYPE_DAILY_COUNTS_SQL = _with_ods("SELECT dateStr, eventType, COUNT(*) AS events FROM ods GROUP BY ALL")
+DAILY_ACTIVE_COOKIES_SQL = _with_ods(
+    "SELECT dateStr, COUNT(*) AS events, COUNT(DISTINCT cookieid) AS cookies, COUNT(DISTINCT account) AS accounts FROM ods GROUP BY ALL"
+)
+DEVICE_MIX_DAILY_SQL = _with_ods(
+    "SELECT dateStr, osName, manufacture, appVer, COUNT(*) AS events, COUNT(DISTINCT cookieid) AS cookies FROM ods GROUP BY ALL"
+)
+LATE_EVENT_REPORT_SQL = _with_ods(
+    "SELECT dt AS log_day, CAST(date_diff('day', CAST(dateStr AS DATE), CAST(dt AS DATE)) AS INTEGER) AS lag_days, "
+    "COUNT(*) AS rows FROM ods GROUP BY ALL"
+)
+GEO_RESOLUTION_RATE_SQL = _with_ods("SELECT dt AS log_day, placement, COUNT(*) AS rows FROM ods GROUP BY ALL")
+DAILY_TRAFFIC_BY_CATEGORY_SQL = _with_ods(
+    "SELECT dateStr, urlct, province, COUNT(*) AS page_views FROM dwd GROUP BY ALL"
+)
+DAILY_PAGE_VIEWS_BY_PROVINCE_SQL = _with_ods(
+    "SELECT dateStr, province, city, COUNT(*) AS page_views, COUNT(DISTINCT cookieid) AS cookies FROM dwd GROUP BY ALL"
+)
+DAILY_TRAFFIC_BY_BIZ_DISTRICT_SQL = _with_ods(
+    "SELECT dateStr, biz, COUNT(*) AS page_views, COUNT(DISTINCT cookieid) AS cookies FROM dwd WHERE biz <> '' GROUP BY ALL"
+)
+CHANNEL_DAILY_TRAFFIC_SQL = _with_ods(
+    "SELECT dateStr, release_ch, promotion_ch, COUNT(*) AS page_views, COUNT(DISTINCT cookieid) AS cookies FROM dwd GROUP BY ALL"
+)
+PAGE_VIEW_FILTER_SQL = _with_ods("SELECT cookieid, commit_time, url, title FROM views")
+URL_CATEGORY_SQL = _with_ods("SELECT DISTINCT url, urlct FROM dwd")
+URL_RULE_COVERAGE_SQL = _with_ods(
+    "SELECT r.prefix, r.ct, COUNT(d.rid) AS page_views FROM rules r LEFT JOIN dwd d ON d.rule_prefix = r.prefix GROUP BY ALL"
+)
+UNRESOLVED_GPS_SQL = _with_ods(
+    f"SELECT longtitude AS lng, latitude AS lat FROM ods WHERE NOT regexp_matches(province, '{_JAVA_NON_SPACE}')"
+)
+SESSION_SUMMARY_SQL = _with_ods(
+    "SELECT sessionId, COUNT(*) AS events, COUNT(*) FILTER (WHERE eventType = 'pg_view') AS page_views, "
+    "MIN(commit_time) AS first_ms, MAX(commit_time) AS last_ms, MAX(commit_time) - MIN(commit_time) AS duration_ms, "
+    f"COUNT(DISTINCT cookieid) AS cookies FROM ods WHERE regexp_matches(COALESCE(sessionId, ''), '{_JAVA_NON_SPACE}') GROUP BY ALL"
+)
