@@ -81,7 +81,7 @@ def unresolved_gps_nearest_area(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def _dump_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return T.read_table(spark, tables_dir, T.AREA_DUMP_LINES)
+    return T.read_spread(spark, tables_dir, T.AREA_DUMP_LINES)
 
 
 def _areas(spark: SparkSession, tables_dir: str) -> DataFrame:

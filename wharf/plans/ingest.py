@@ -37,13 +37,19 @@ class Dimensions:
 
 
 def load_dimensions(spark: SparkSession, tables_dir: str, with_lexicon: bool = False) -> Dimensions:
+    """Read and reduce the lookup dimensions.
+
+    The reduced dictionaries are cached: they are a few thousand rows at any
+    event volume, and every broadcast built from them then reads memory
+    instead of re-running their aggregation.
+    """
     area_dict = geo.area_dictionary(T.read_table(spark, tables_dir, T.AREA_POINTS))
     pattern = None
     if with_lexicon:
         pattern = keywords.lexicon_regex(T.read_table(spark, tables_dir, T.LEXICON_WORDS))
     return Dimensions(
-        biz=geo.biz_dictionary(T.read_table(spark, tables_dir, T.BIZ_DISTRICTS)),
-        area=geo.area_lookup_table(area_dict),
+        biz=geo.biz_dictionary(T.read_table(spark, tables_dir, T.BIZ_DISTRICTS)).cache(),
+        area=geo.area_lookup_table(area_dict).cache(),
         stops=keywords.stop_list(T.read_table(spark, tables_dir, T.STOP_WORDS)),
         lexicon_pattern=pattern,
     )
@@ -66,7 +72,7 @@ def read_lines(spark: SparkSession, tables_dir: str, days: list[str] | None = No
     lines = T.read_table(spark, tables_dir, T.LOG_LINES)
     if days is not None:
         lines = lines.filter(F.col("log_day").isin(*days))
-    return lines
+    return T.spread_over_cores(lines)
 
 
 def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:

@@ -12,7 +12,7 @@ from wharf.sources import tables as T
 
 
 def _articles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return T.read_table(spark, tables_dir, T.ARTICLES).select("doc_id", "body")
+    return T.read_spread(spark, tables_dir, T.ARTICLES).select("doc_id", "body")
 
 
 def _pattern(spark: SparkSession, tables_dir: str) -> str:

@@ -35,7 +35,8 @@ def page_views(ods: DataFrame) -> DataFrame:
 
 
 def load_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return urls.rule_dictionary(T.read_table(spark, tables_dir, T.URL_RULES))
+    """The URL rule dictionary, cached (a fixed table of rules, probed once per prefix length)."""
+    return urls.rule_dictionary(T.read_table(spark, tables_dir, T.URL_RULES)).cache()
 
 
 def traffic_detail(ods: DataFrame, rule_dict: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:

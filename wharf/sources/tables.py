@@ -32,3 +32,24 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read input table ``name`` stored under ``root``."""
     return spark.read.parquet(table_path(root, name))
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """``df`` redistributed round-robin when it has fewer partitions than the cluster has cores.
+
+    CPU-heavy row work (JSON parsing, regex tokenising) on an input that
+    arrives in a few large splits would otherwise use only a few cores.  A
+    large input already has at least as many splits as cores and is returned
+    untouched, so no shuffle is added at scale.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(2 * cores)
+    return df
+
+
+def read_spread(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read input table ``name`` and spread it over the cores if it arrives in too few splits."""
+    return spread_over_cores(read_table(spark, root, name))
