@@ -34,6 +34,15 @@ CASES = [
     (warehouse.url_rule_coverage, warehouse.URL_RULE_COVERAGE_SQL),
     (warehouse.unresolved_gps, warehouse.UNRESOLVED_GPS_SQL),
     (warehouse.session_summary, warehouse.SESSION_SUMMARY_SQL),
+    (warehouse.hot_cookie_report, warehouse.HOT_COOKIE_REPORT_SQL),
+    (warehouse.event_date, warehouse.EVENT_DATE_SQL),
+    (warehouse.identity_filter, warehouse.IDENTITY_FILTER_SQL),
+    (warehouse.unresolved_gps_cells, warehouse.UNRESOLVED_GPS_CELLS_SQL),
+    (warehouse.top_urls_per_category_day, warehouse.TOP_URLS_PER_CATEGORY_DAY_SQL),
+    (warehouse.title_keywords, warehouse.TITLE_KEYWORDS_SQL),
+    (warehouse.keyword_trends_daily, warehouse.KEYWORD_TRENDS_DAILY_SQL),
+    (warehouse.title_keywords_by_category, warehouse.TITLE_KEYWORDS_BY_CATEGORY_SQL),
+    (warehouse.cookie_retention_cohorts, warehouse.COOKIE_RETENTION_COHORTS_SQL),
 ]
 
 

@@ -18,6 +18,7 @@ from wharf.operators.bounded import broadcast_if_small
 from wharf.operators.keywords import split_keywords
 from wharf.operators.topk import top_k, top_k_per_group
 from wharf.plans.traffic import PAGE_VIEW
+from wharf.plans.workspace import materialize
 
 SHANGHAI = "Asia/Shanghai"
 
@@ -111,10 +112,16 @@ def cookie_retention_cohorts(ods: DataFrame, tz: str = SHANGHAI) -> DataFrame:
 
 
 def hot_cookie_report(ods: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` cookies with most events and their share of all ODS rows."""
-    total = ods.count()
-    per_cookie = ods.filter(F.col("cookieid").isNotNull()).groupBy("cookieid").agg(F.count(F.lit(1)).alias("events"))
-    ranked = top_k(per_cookie, [F.col("events").desc(), F.col("cookieid").asc()], k)
+    """The ``k`` cookies with most events and their share of all ODS rows.
+
+    ODS is scanned once: events per cookie (NULL cookies as one group) are
+    written to the shared folder, then both the total and the ranking read
+    that much smaller table.
+    """
+    per_cookie = materialize(ods.groupBy("cookieid").agg(F.count(F.lit(1)).alias("events")), "per_cookie")
+    total = per_cookie.agg(F.sum("events")).collect()[0][0] or 0
+    named = per_cookie.filter(F.col("cookieid").isNotNull())
+    ranked = top_k(named, [F.col("events").desc(), F.col("cookieid").asc()], k)
     share = F.col("events") / F.lit(float(total)) if total else F.lit(None).cast("double")
     return ranked.select(F.col("rank").cast("int"), "cookieid", "events", share.alias("share"))
 

@@ -459,9 +459,17 @@ event_fields AS (
   SELECT rid,
     MAX(CASE WHEN key = 'url' AND type <> 'NULL' THEN CASE WHEN type = 'VARCHAR' THEN json_extract_string(value, '$') ELSE CAST(value AS VARCHAR) END END) AS url,
     MAX(CASE WHEN key = 'title' AND type <> 'NULL' THEN CASE WHEN type = 'VARCHAR' THEN json_extract_string(value, '$') ELSE CAST(value AS VARCHAR) END END) AS title,
+    MAX(CASE WHEN key = 'title_kwds' AND type <> 'NULL' THEN CASE WHEN type = 'VARCHAR' THEN json_extract_string(value, '$') ELSE CAST(value AS VARCHAR) END END) AS old_kwds,
     BOOL_OR(key = 'url' AND type <> 'NULL') AS has_url
   FROM event_entries WHERE last = 1 GROUP BY rid
 ),
+stop_list AS (SELECT list(DISTINCT word) AS stops FROM stop_words WHERE word IS NOT NULL),
+event_kwds AS (
+  SELECT ef.*, CASE WHEN ef.title IS NOT NULL THEN array_to_string(list_filter(
+           regexp_extract_all(ef.title, '[\p{{L}}\p{{Nd}}]+'), lambda t: length(t) > 1 AND NOT list_contains(sl.stops, t)), ' ')
+         ELSE ef.old_kwds END AS title_kwds
+  FROM event_fields ef, stop_list sl
+),
 biz AS ({{biz_dictionary}}),
 area AS (
   SELECT geo, MAX((province, city, district))[1] AS province, MAX((province, city, district))[2] AS city,
@@ -474,7 +482,7 @@ cells AS (
 ods AS (
   SELECT c.rid, c.log_day AS dt, c.cookieid, c.account, c.sessionId, c.osName, c.manufacture, c.appVer,
          c.release_ch, c.promotion_ch, c.eventType, c.commit_time, c.lng AS longtitude, c.lat AS latitude,
-         ef.url, ef.title, COALESCE(ef.has_url, false) AS has_url,
+         ef.url, ef.title, ef.title_kwds, COALESCE(ef.has_url, false) AS has_url,
          CASE WHEN b.geo IS NOT NULL AND b.province <> '' THEN 'biz' WHEN b.geo IS NOT NULL AND a.geo IS NOT NULL THEN 'biz_area'
               WHEN b.geo IS NOT NULL THEN 'biz_only' WHEN a.geo IS NOT NULL THEN 'area' ELSE 'none' END AS placement,
          CASE WHEN b.geo IS NOT NULL AND b.province <> '' THEN b.province WHEN a.geo IS NOT NULL THEN a.province ELSE '' END AS province,
@@ -483,7 +491,7 @@ ods AS (
          CASE WHEN b.geo IS NOT NULL THEN b.biz ELSE '' END AS biz,
          strftime(epoch_ms(c.commit_time + 28800000), '%Y-%m-%d') AS dateStr
   FROM cells c
-  LEFT JOIN event_fields ef ON ef.rid = c.rid
+  LEFT JOIN event_kwds ef ON ef.rid = c.rid
   LEFT JOIN biz b ON b.geo = c.geo6
   LEFT JOIN area a ON a.geo = substr(c.geo6, 1, 5)
 ),
@@ -551,3 +559,47 @@ SESSION_SUMMARY_SQL = _with_ods(
     "MIN(commit_time) AS first_ms, MAX(commit_time) AS last_ms, MAX(commit_time) - MIN(commit_time) AS duration_ms, "
     f"COUNT(DISTINCT cookieid) AS cookies FROM ods WHERE regexp_matches(COALESCE(sessionId, ''), '{_JAVA_NON_SPACE}') GROUP BY ALL"
 )
+HOT_COOKIE_REPORT_SQL = _with_ods(
+    "SELECT CAST(row_number() OVER (ORDER BY events DESC, cookieid) AS INTEGER) AS rank, cookieid, events, "
+    "events / (SELECT COUNT(*) FROM ods) AS share "
+    "FROM (SELECT cookieid, COUNT(*) AS events FROM ods WHERE cookieid IS NOT NULL GROUP BY cookieid) QUALIFY rank <= 20"
+)
+EVENT_DATE_SQL = _with_ods(
+    "SELECT DISTINCT commit_time, strftime(epoch_ms(commit_time), '%Y-%m-%d') AS date_utc, dateStr AS date_shanghai FROM ods"
+)
+IDENTITY_FILTER_SQL = _with_ods(
+    "SELECT log_day, account, androidId, cookieid, imei, sessionId, deviceId, commit_time FROM classified "
+    "WHERE reject_reason IS NULL OR reject_reason = 'bad_coordinate'"
+)
+UNRESOLVED_GPS_CELLS_SQL = _with_ods(
+    "SELECT geo5, COUNT(*) AS points, COUNT(DISTINCT (lng, lat)) AS distinct_points FROM ("
+    f"SELECT longtitude AS lng, latitude AS lat, substr(geo6, 1, 5) AS geo5 FROM ods JOIN cells USING (rid) "
+    f"WHERE NOT regexp_matches(province, '{_JAVA_NON_SPACE}')) GROUP BY geo5"
+)
+TOP_URLS_PER_CATEGORY_DAY_SQL = _with_ods(
+    "SELECT dateStr, urlct, CAST(row_number() OVER (PARTITION BY dateStr, urlct ORDER BY page_views DESC, url) AS INTEGER) AS rank, "
+    "url, page_views FROM (SELECT dateStr, urlct, url, COUNT(*) AS page_views FROM dwd GROUP BY ALL) QUALIFY rank <= 10"
+)
+TITLE_KEYWORDS_SQL = _with_ods(
+    "SELECT DISTINCT ef.title, array_to_string(list_filter(regexp_extract_all(ef.title, '[\\p{L}\\p{Nd}]+'), "
+    "lambda t: length(t) > 1 AND NOT list_contains(sl.stops, t)), ' ') AS title_kwds "
+    "FROM event_fields ef, stop_list sl WHERE ef.title IS NOT NULL"
+)
+KEYWORD_TRENDS_DAILY_SQL = _with_ods(
+    "SELECT dateStr, CAST(row_number() OVER (PARTITION BY dateStr ORDER BY occurrences DESC, keyword) AS INTEGER) AS rank, "
+    "keyword, occurrences FROM (SELECT dateStr, keyword, COUNT(*) AS occurrences FROM "
+    "(SELECT dateStr, unnest(string_split(title_kwds, ' ')) AS keyword FROM ods "
+    "WHERE eventType = 'pg_view' AND title_kwds IS NOT NULL AND title_kwds <> '') GROUP BY ALL) QUALIFY rank <= 20"
+)
+TITLE_KEYWORDS_BY_CATEGORY_SQL = _with_ods(
+    "SELECT urlct, CAST(row_number() OVER (PARTITION BY urlct ORDER BY occurrences DESC, keyword) AS INTEGER) AS rank, "
+    "keyword, occurrences FROM (SELECT urlct, keyword, COUNT(*) AS occurrences FROM "
+    "(SELECT urlct, unnest(string_split(title_kwds, ' ')) AS keyword FROM dwd "
+    "WHERE title_kwds IS NOT NULL AND title_kwds <> '') GROUP BY ALL) QUALIFY rank <= 10"
+)
+COOKIE_RETENTION_COHORTS_SQL = _with_ods(
+    "SELECT cohort_date, CAST(date_diff('day', CAST(cohort_date AS DATE), CAST(day AS DATE)) AS INTEGER) AS day_offset, "
+    "COUNT(*) AS cookies FROM (SELECT DISTINCT cookieid, dateStr AS day FROM ods WHERE cookieid IS NOT NULL) active "
+    "JOIN (SELECT cookieid, MIN(dateStr) AS cohort_date FROM ods WHERE cookieid IS NOT NULL GROUP BY cookieid) first "
+    "USING (cookieid) GROUP BY ALL"
+)
