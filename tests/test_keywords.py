@@ -56,3 +56,25 @@ def test_lexicon_matches_brute_force(spark, medium):
     assert got
     for r in got:
         assert r.title_kwds == brute_fmm(r.title, lexicon, stops), r.title
+
+
+def test_join_paths_match_inline_paths(spark, medium):
+    """Word lists past the inline bound take the join paths; results must not change."""
+    from wharf.operators import segmentation
+    from wharf.plans import ingest
+
+    lines = ingest.read_lines(spark, medium)
+    inline = ingest.ods_events(lines, ingest.load_dimensions(spark, medium, with_lexicon=True))
+    joined_dims = ingest.load_dimensions(spark, medium, with_lexicon=True, inline_limit=1)
+    assert not joined_dims.inline_keywords
+    joined = ingest.ods_events(lines, joined_dims)
+    pick = F.col("event").getItem("title_kwds")
+    a = sorted((r[0] or "") for r in inline.select(pick).collect())
+    b = sorted((r[0] or "") for r in joined.select(pick).collect())
+    assert a == b
+    lex = spark.read.parquet(f"{medium}/lexicon_words.parquet")
+    texts = spark.read.parquet(f"{medium}/articles.parquet").select("doc_id", "body")
+    pattern = keywords.lexicon_regex(lex)
+    regex_tokens = {r.doc_id: r.t for r in texts.select("doc_id", keywords.tokenize(F.col("body"), pattern).alias("t")).collect()}
+    join_tokens = {r.doc_id: r.tokens for r in segmentation.segment_by_join(texts, lex, "doc_id", "body").collect()}
+    assert join_tokens == regex_tokens

@@ -18,3 +18,19 @@ def test_coverage_lists_every_rule(spark):
     views = spark.createDataFrame([("/a/b/1",), ("/a/b/1",), ("/a/c",)], "url string")
     got = {r.prefix: r.page_views for r in urls.rule_coverage(views, urls.rule_dictionary(rules)).collect()}
     assert got == {"/a": 1, "/a/b": 2, "/q": 0}
+
+
+def test_join_path_matches_length_joins(spark, medium):
+    """Rule tables past the prefix-length bound take the join path; categories must not change."""
+
+    from wharf.plans import traffic, warehouse
+
+    views = traffic.page_views(warehouse._ods(spark, medium)).select("url")
+    rules = traffic.load_rules(spark, medium)
+    a = sorted(tuple(r) for r in urls.categorise(views, "url", rules).collect())
+    b = sorted(tuple(r) for r in urls.categorise(views, "url", rules, max_lengths=1).collect())
+    assert a == b and len(a) == views.count()
+    empty = spark.createDataFrame([("", "E"), ("/a", "A")], "prefix string, ct string")
+    small = spark.createDataFrame([("/a/1",), ("x",), ("",)], "url string")
+    got = {r.url: r.urlct for r in urls.categorise(small, "url", urls.rule_dictionary(empty), max_lengths=1).collect()}
+    assert got == {"/a/1": "A", "x": "E", "": "E"}

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wharf.functions.tokens import ALL_HAN_PATTERN, keep_keywords, lexicon_pattern, lexicon_tokens, word_tokens
-from wharf.operators.bounded import small_values
+from wharf.operators.bounded import INLINE_MAX_VALUES, broadcast_if_small, small_values
+from wharf.operators.segmentation import segment_by_join
 
 TITLE_KWDS = "title_kwds"
 
@@ -24,15 +25,21 @@ def stop_word_set(stop_words: DataFrame) -> DataFrame:
     return stop_words.select("word").filter(F.col("word").isNotNull()).distinct()
 
 
-def stop_list(stop_words: DataFrame) -> list[str]:
-    """The stop words as a size-checked Python list, for inlining into expressions."""
-    return small_values(stop_word_set(stop_words), "word")
+def stop_list(stop_words: DataFrame, max_values: int = INLINE_MAX_VALUES) -> list[str]:
+    """The stop words as a size-checked Python list, for inlining into expressions.
+
+    Raises ``TooLarge`` beyond ``max_values``; use ``keyword_table_by_join`` then.
+    """
+    return small_values(stop_word_set(stop_words), "word", max_values)
 
 
-def lexicon_regex(lexicon: DataFrame) -> str:
-    """Segmentation pattern built from the all-Han entries of ``lexicon``."""
+def lexicon_regex(lexicon: DataFrame, max_values: int = INLINE_MAX_VALUES) -> str:
+    """Segmentation pattern built from the all-Han entries of ``lexicon``.
+
+    Raises ``TooLarge`` beyond ``max_values`` entries; use ``segment_by_join`` then.
+    """
     han = lexicon.select("word").filter(F.col("word").rlike(ALL_HAN_PATTERN))
-    return lexicon_pattern(small_values(han, "word"))
+    return lexicon_pattern(small_values(han, "word", max_values))
 
 
 def tokenize(text: Column, pattern: str | None = None) -> Column:
@@ -65,6 +72,40 @@ def title_keyword_table(events: DataFrame, stops: list[str], pattern: str | None
     return titles.distinct().select("title", keywords_of(F.col("title"), stops, pattern).alias("title_kwds"))
 
 
+def keyword_table_by_join(titles: DataFrame, stop_words: DataFrame, lexicon: DataFrame | None = None) -> DataFrame:
+    """``title, title_kwds`` for each distinct non-NULL title, with joins instead of inlined lists.
+
+    For stop lists or lexicons too large to compile into an expression: tokens
+    of distinct titles (segmented with ``segment_by_join`` when a lexicon is
+    given) are anti-joined with the stop words and reassembled in order.
+    """
+    distinct = titles.select("title").filter(F.col("title").isNotNull()).distinct()
+    if lexicon is None:
+        tokens = distinct.select("title", word_tokens(F.col("title")).alias("tokens"))
+    else:
+        tokens = segment_by_join(distinct, lexicon, "title", "title")
+    exploded = tokens.select("title", F.posexplode("tokens").alias("pos", "token")).filter(F.char_length("token") > 1)
+    stops = broadcast_if_small(stop_word_set(stop_words).withColumnRenamed("word", "token"))
+    kept = exploded.join(stops, "token", "left_anti")
+    joined = kept.groupBy("title").agg(F.array_sort(F.collect_list(F.struct("pos", "token"))).alias("_k"))
+    joined = joined.select("title", F.array_join(F.transform("_k", lambda x: x["token"]), " ").alias("title_kwds"))
+    return distinct.join(joined, "title", "left").select("title", F.coalesce(F.col("title_kwds"), F.lit("")).alias("title_kwds"))
+
+
+def tag_event_titles_from_table(events: DataFrame, table: DataFrame) -> DataFrame:
+    """Set ``event['title_kwds']`` from a ``title, title_kwds`` table (see ``tag_event_titles``)."""
+    lookup = broadcast_if_small(table.select(F.col("title").alias("_title"), F.col("title_kwds").alias("_kwds")))
+    title = F.col("event").getItem("title")
+    joined = events.join(lookup, title == F.col("_title"), "left")
+    replaced = F.map_concat(
+        F.map_filter(F.col("event"), lambda k, v: k != F.lit(TITLE_KWDS)),
+        F.create_map(F.lit(TITLE_KWDS), F.col("_kwds")),
+    )
+    return joined.withColumn("event", F.when(title.isNotNull(), replaced).otherwise(F.col("event"))).drop(
+        "_title", "_kwds"
+    )
+
+
 def split_keywords(kwds: Column) -> Column:
     """Keywords of a ``title_kwds`` value, split at single spaces."""
     return F.split(kwds, " ")

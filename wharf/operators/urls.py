@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wharf.operators.bounded import broadcast_if_small, small_values
+from wharf.operators.bounded import TooLarge, broadcast_if_small, small_values
 
 OTHER = "其他"  # the default category, "other"
 # More distinct prefix lengths than this would make the join chain too long.
@@ -26,15 +26,20 @@ def rule_dictionary(rules: DataFrame) -> DataFrame:
     return rules.filter(F.col("prefix").isNotNull()).groupBy("prefix").agg(F.max("ct").alias("ct"))
 
 
-def with_winning_rule(df: DataFrame, url_col: str, rule_dict: DataFrame) -> DataFrame:
+def with_winning_rule(
+    df: DataFrame, url_col: str, rule_dict: DataFrame, max_lengths: int = MAX_PREFIX_LENGTHS
+) -> DataFrame:
     """Add ``_rule_prefix`` and ``_rule_ct``: the longest rule prefix that ``url_col`` starts with.
 
-    Both are NULL when no rule matches.  Every join probes the same broadcast
-    relation keyed by (prefix, length), so Spark ships the rules once and
-    reuses the exchange for all lengths.
+    Both are NULL when no rule matches.  With at most ``max_lengths`` distinct
+    prefix lengths, each length is one broadcast hash join on
+    ``substr(url, 1, L)``; beyond that, ``_winning_rule_by_join`` is used.
     """
     sized = rule_dict.select("prefix", "ct", F.char_length("prefix").alias("_len"))
-    lengths = small_values(sized, "_len", MAX_PREFIX_LENGTHS)
+    try:
+        lengths = small_values(sized, "_len", max_lengths)
+    except TooLarge:
+        return _winning_rule_by_join(df, url_col, rule_dict)
     rules = broadcast_if_small(sized)
     url = F.col(url_col)
     out = df
@@ -52,9 +57,30 @@ def with_winning_rule(df: DataFrame, url_col: str, rule_dict: DataFrame) -> Data
     return out.select(*[F.col(c) for c in df.columns], matched_prefix.alias("_rule_prefix"), matched_ct.alias("_rule_ct"))
 
 
-def categorise(df: DataFrame, url_col: str, rule_dict: DataFrame, out_col: str = "urlct") -> DataFrame:
+def _winning_rule_by_join(df: DataFrame, url_col: str, rule_dict: DataFrame) -> DataFrame:
+    """Longest matching rule for rule tables with very many prefix lengths.
+
+    Each distinct URL proposes all of its prefixes (lengths 0..n), an
+    equi-join with the rules keeps those that are rules, the longest wins per
+    URL, and the result is joined back to the rows by URL.
+    """
+    distinct = df.select(F.col(url_col).alias("_u")).filter(F.col("_u").isNotNull()).distinct()
+    cands = distinct.select("_u", F.explode(F.sequence(F.lit(0), F.char_length("_u"))).alias("_l")).select(
+        "_u", "_l", F.substr(F.col("_u"), F.lit(1), F.col("_l")).alias("_cand")
+    )
+    hits = cands.join(broadcast_if_small(rule_dict), F.col("_cand") == F.col("prefix"))
+    best = hits.groupBy("_u").agg(F.max_by(F.struct("prefix", "ct"), F.col("_l")).alias("_w"))
+    lookup = broadcast_if_small(
+        best.select("_u", F.col("_w.prefix").alias("_rule_prefix"), F.col("_w.ct").alias("_rule_ct"))
+    )
+    return df.join(lookup, F.col(url_col) == F.col("_u"), "left").drop("_u")
+
+
+def categorise(
+    df: DataFrame, url_col: str, rule_dict: DataFrame, out_col: str = "urlct", max_lengths: int = MAX_PREFIX_LENGTHS
+) -> DataFrame:
     """Add ``out_col``: the category of the longest matching prefix, else ``其他``."""
-    matched = with_winning_rule(df, url_col, rule_dict)
+    matched = with_winning_rule(df, url_col, rule_dict, max_lengths)
     ct = F.when(F.col("_rule_prefix").isNotNull(), F.coalesce(F.col("_rule_ct"), F.lit(OTHER))).otherwise(F.lit(OTHER))
     return matched.withColumn(out_col, ct).drop("_rule_prefix", "_rule_ct")
 

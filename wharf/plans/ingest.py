@@ -22,21 +22,35 @@ from pyspark.sql import functions as F
 
 from wharf.functions.strings import is_blank
 from wharf.operators import geo, keywords, parsing
+from wharf.operators.bounded import INLINE_MAX_VALUES, TooLarge
 from wharf.schemas import ODS_COLUMNS, ODS_SCHEMA, REJECT_SCHEMA
 from wharf.sources import tables as T
 
 
 @dataclass
 class Dimensions:
-    """Lookup inputs of the ingest, already reduced to their lookup form."""
+    """Lookup inputs of the ingest, already reduced to their lookup form.
+
+    ``stops`` and ``lexicon_pattern`` are the inlined forms; they are None
+    when the word lists exceed the inline bound, and keywords then come from
+    joins against ``stop_words`` / ``lexicon``.
+    """
 
     biz: DataFrame
     area: DataFrame
-    stops: list[str]
+    stops: list[str] | None
+    stop_words: DataFrame
     lexicon_pattern: str | None = None
+    lexicon: DataFrame | None = None
 
+    @property
+    def inline_keywords(self) -> bool:
+        return self.stops is not None and (self.lexicon is None or self.lexicon_pattern is not None)
 
-def load_dimensions(spark: SparkSession, tables_dir: str, with_lexicon: bool = False) -> Dimensions:
+
+def load_dimensions(
+    spark: SparkSession, tables_dir: str, with_lexicon: bool = False, inline_limit: int = INLINE_MAX_VALUES
+) -> Dimensions:
     """Read and reduce the lookup dimensions.
 
     The reduced dictionaries are cached: they are a few thousand rows at any
@@ -44,21 +58,37 @@ def load_dimensions(spark: SparkSession, tables_dir: str, with_lexicon: bool = F
     instead of re-running their aggregation.
     """
     area_dict = geo.area_dictionary(T.read_table(spark, tables_dir, T.AREA_POINTS))
-    pattern = None
+    stop_words = T.read_table(spark, tables_dir, T.STOP_WORDS)
+    try:
+        stops = keywords.stop_list(stop_words, inline_limit)
+    except TooLarge:
+        stops = None
+    lexicon = pattern = None
     if with_lexicon:
-        pattern = keywords.lexicon_regex(T.read_table(spark, tables_dir, T.LEXICON_WORDS))
+        lexicon = T.read_table(spark, tables_dir, T.LEXICON_WORDS)
+        try:
+            pattern = keywords.lexicon_regex(lexicon, inline_limit)
+        except TooLarge:
+            pattern = None
     return Dimensions(
         biz=geo.biz_dictionary(T.read_table(spark, tables_dir, T.BIZ_DISTRICTS)).cache(),
         area=geo.area_lookup_table(area_dict).cache(),
-        stops=keywords.stop_list(T.read_table(spark, tables_dir, T.STOP_WORDS)),
+        stops=stops,
+        stop_words=stop_words,
         lexicon_pattern=pattern,
+        lexicon=lexicon,
     )
 
 
 def ods_from_accepted(accepted: DataFrame, dims: Dimensions) -> DataFrame:
     """Enrich and tag accepted events (``log_day`` + event columns) into ODS rows."""
     placed = geo.enrich(accepted, dims.biz, dims.area)
-    tagged = keywords.tag_event_titles(placed, dims.stops, dims.lexicon_pattern)
+    if dims.inline_keywords:
+        tagged = keywords.tag_event_titles(placed, dims.stops, dims.lexicon_pattern)
+    else:
+        titles = placed.select(F.col("event").getItem("title").alias("title"))
+        table = keywords.keyword_table_by_join(titles, dims.stop_words, dims.lexicon)
+        tagged = keywords.tag_event_titles_from_table(placed, table)
     return tagged.withColumn("dt", F.col("log_day")).select(*ODS_COLUMNS)
 
 
