@@ -85,6 +85,8 @@ def ods_from_accepted(accepted: DataFrame, dims: Dimensions) -> DataFrame:
     placed = geo.enrich(accepted, dims.biz, dims.area)
     if dims.inline_keywords:
         tagged = keywords.tag_event_titles(placed, dims.stops, dims.lexicon_pattern)
+    elif accepted.isStreaming:
+        raise ValueError("streaming ingest needs stop words and lexicon within the inline bound")
     else:
         titles = placed.select(F.col("event").getItem("title").alias("title"))
         table = keywords.keyword_table_by_join(titles, dims.stop_words, dims.lexicon)
