@@ -43,6 +43,14 @@ CASES = [
     (warehouse.keyword_trends_daily, warehouse.KEYWORD_TRENDS_DAILY_SQL),
     (warehouse.title_keywords_by_category, warehouse.TITLE_KEYWORDS_BY_CATEGORY_SQL),
     (warehouse.cookie_retention_cohorts, warehouse.COOKIE_RETENTION_COHORTS_SQL),
+    (warehouse.event_log_rejects, warehouse.EVENT_LOG_REJECTS_SQL),
+    (warehouse.geo_biz_lookup, warehouse.GEO_BIZ_LOOKUP_SQL),
+    (warehouse.geo_area_lookup, warehouse.GEO_AREA_LOOKUP_SQL),
+    (warehouse.geo_enrich, warehouse.GEO_ENRICH_SQL),
+    (areas.unresolved_gps_nearest_area, areas.UNRESOLVED_GPS_NEAREST_AREA_SQL),
+    (areas.area_dump_ingest, areas.AREA_DUMP_INGEST_SQL),
+    (areas.dump_number_parse, areas.DUMP_NUMBER_PARSE_SQL),
+    (areas.area_orphans, areas.AREA_ORPHANS_SQL),
 ]
 
 

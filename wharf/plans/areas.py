@@ -188,3 +188,86 @@ SELECT CASE
 FROM area_dump_lines
 GROUP BY kind
 """
+
+
+def _unresolved_points_sql() -> str:
+    from wharf.plans import warehouse
+
+    return warehouse._with_ods(
+        "SELECT DISTINCT longtitude AS lng, latitude AS lat FROM ods "
+        f"WHERE NOT regexp_matches(province, '{warehouse._JAVA_NON_SPACE}')"
+    )
+
+
+_HAVERSINE = (
+    "2 * 6371.0088 * asin(sqrt(least(1.0, pow(sin((radians(p.lat) - radians(u.lat)) / 2), 2) "
+    "+ cos(radians(u.lat)) * cos(radians(p.lat)) * pow(sin((radians(p.lng) - radians(u.lng)) / 2), 2))))"
+)
+
+UNRESOLVED_GPS_NEAREST_AREA_SQL = f"""
+WITH u AS ({_unresolved_points_sql()}),
+p AS (SELECT lng, lat, COALESCE(province, '') AS province, COALESCE(city, '') AS city,
+             COALESCE(district, '') AS district FROM area_points WHERE {_VALID_POINTS}),
+near AS (
+  SELECT u.lng, u.lat, MIN(({_HAVERSINE}, p.province, p.city, p.district)) AS b
+  FROM u, p WHERE {_HAVERSINE} <= 50.0 GROUP BY u.lng, u.lat
+)
+SELECT u.lng, u.lat, near.b[2] AS province, near.b[3] AS city, near.b[4] AS district, near.b[1] AS distance_km
+FROM u LEFT JOIN near ON near.lng = u.lng AND near.lat = u.lat
+"""
+
+_DUMP_VALUE = r"""'(?:[^'\\]|\\.|'')*'|[^,'\s][^,']*"""
+_DUMP_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def _unquoted(v: str) -> str:
+    return f"regexp_replace({v}, '^''(.*)''$', '\\1')"
+
+
+def _dump_int(v: str) -> str:
+    u = _unquoted(v)
+    return (
+        f"CASE WHEN regexp_matches({u}, '^[+-]?[0-9]+$') THEN TRY_CAST({u} AS BIGINT) "
+        f"WHEN regexp_matches({u}, '{_DUMP_DECIMAL}') THEN TRY_CAST(trunc(TRY_CAST({u} AS DOUBLE)) AS BIGINT) END"
+    )
+
+
+def _dump_double(v: str) -> str:
+    u = _unquoted(v)
+    return f"CASE WHEN regexp_matches({u}, '{_DUMP_DECIMAL}') THEN TRY_CAST({u} AS DOUBLE) END"
+
+
+_DUMP_INSERTS = (
+    "SELECT list_transform(regexp_extract_all(regexp_extract(line, '\\((.*)\\)\\s*;?\\s*$', 1), "
+    f"'{_DUMP_VALUE.replace(chr(39), chr(39) * 2)}'), lambda v: trim(v)) AS vals FROM area_dump_lines "
+    "WHERE regexp_matches(line, '(?i)^\\s*INSERT\\s+INTO\\b') AND regexp_matches(line, '\\((.*)\\)\\s*;?\\s*$')"
+)
+
+AREA_DUMP_INGEST_SQL = f"""
+SELECT {_dump_int('vals[1]')} AS id,
+       CASE WHEN vals[2] <> 'NULL' THEN replace(replace({_unquoted('vals[2]')}, '\\''', ''''), '''''', '''') END AS name,
+       {_dump_int('vals[3]')} AS parent_id,
+       CAST({_dump_int('vals[5]')} AS INTEGER) AS level,
+       {_dump_double('vals[11]')} AS lng,
+       {_dump_double('vals[12]')} AS lat
+FROM ({_DUMP_INSERTS}) WHERE len(vals) = 12
+"""
+
+DUMP_NUMBER_PARSE_SQL = f"""
+SELECT raw, {_dump_double('raw')} AS value
+FROM (SELECT DISTINCT unnest(vals[7:12]) AS raw FROM ({_DUMP_INSERTS}) WHERE len(vals) = 12)
+"""
+
+_DISTINCT_AREAS = f"""
+SELECT id, arg_max(struct_pack(name := name, parent_id := parent_id, level := level),
+                   (name IS NOT NULL, COALESCE(name, ''), parent_id IS NOT NULL, COALESCE(parent_id, 0),
+                    level IS NOT NULL, COALESCE(level, 0), lng IS NOT NULL, COALESCE(lng, 0), lat IS NOT NULL,
+                    COALESCE(lat, 0))) AS a
+FROM ({AREA_DUMP_INGEST_SQL}) WHERE id IS NOT NULL GROUP BY id
+"""
+
+AREA_ORPHANS_SQL = f"""
+WITH areas AS (SELECT id, a.name AS name, a.parent_id AS parent_id, a.level AS level FROM ({_DISTINCT_AREAS}))
+SELECT id, name, parent_id, level FROM areas
+WHERE parent_id IS NOT NULL AND parent_id <> 0 AND parent_id NOT IN (SELECT id FROM areas)
+"""

@@ -603,3 +603,15 @@ COOKIE_RETENTION_COHORTS_SQL = _with_ods(
     "JOIN (SELECT cookieid, MIN(dateStr) AS cohort_date FROM ods WHERE cookieid IS NOT NULL GROUP BY cookieid) first "
     "USING (cookieid) GROUP BY ALL"
 )
+EVENT_LOG_REJECTS_SQL = _with_ods(
+    "SELECT log_day, source_file, value, reject_reason FROM classified WHERE reject_reason IS NOT NULL"
+)
+GEO_BIZ_LOOKUP_SQL = _with_ods(
+    "SELECT c.lng, c.lat, c.geo6, b.province AS biz_province, b.city AS biz_city, b.district AS biz_district, b.biz "
+    "FROM cells c LEFT JOIN biz b ON b.geo = c.geo6"
+)
+GEO_AREA_LOOKUP_SQL = _with_ods(
+    "SELECT c.lng, c.lat, substr(c.geo6, 1, 5) AS geo5, a.province AS area_province, a.city AS area_city, "
+    "a.district AS area_district FROM cells c LEFT JOIN area a ON a.geo = substr(c.geo6, 1, 5)"
+)
+GEO_ENRICH_SQL = _with_ods("SELECT longtitude AS lng, latitude AS lat, province, city, district, biz FROM ods")
