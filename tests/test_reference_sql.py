@@ -51,6 +51,7 @@ CASES = [
     (areas.area_dump_ingest, areas.AREA_DUMP_INGEST_SQL),
     (areas.dump_number_parse, areas.DUMP_NUMBER_PARSE_SQL),
     (areas.area_orphans, areas.AREA_ORPHANS_SQL),
+    (warehouse.traffic_detail, warehouse.TRAFFIC_DETAIL_SQL),
 ]
 
 

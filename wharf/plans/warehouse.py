@@ -425,6 +425,12 @@ parsed AS (
     json_extract_string(p, '$.u.sessionId') AS sessionId,
     json_extract_string(p, '$.u.phone.imei') AS imei,
     json_extract_string(p, '$.u.phone.osName') AS osName,
+    json_extract_string(p, '$.u.phone.osVer') AS osVer,
+    json_extract_string(p, '$.u.phone.resolution') AS resolution,
+    json_extract_string(p, '$.u.app.appid') AS appid,
+    json_extract_string(p, '$.u.loc.areacode') AS areacode,
+    json_extract_string(p, '$.u.loc.carrier') AS carrier,
+    json_extract_string(p, '$.u.loc.netType') AS netType,
     json_extract_string(p, '$.u.phone.androidId') AS androidId,
     json_extract_string(p, '$.u.phone.manufacture') AS manufacture,
     json_extract_string(p, '$.u.phone.deviceId') AS deviceId,
@@ -480,8 +486,9 @@ cells AS (
   SELECT c.*, {{geohash6}} AS geo6 FROM classified c WHERE reject_reason IS NULL
 ),
 ods AS (
-  SELECT c.rid, c.log_day AS dt, c.cookieid, c.account, c.sessionId, c.osName, c.manufacture, c.appVer,
-         c.release_ch, c.promotion_ch, c.eventType, c.commit_time, c.lng AS longtitude, c.lat AS latitude,
+  SELECT c.rid, c.log_day AS dt, c.cookieid, c.account, c.imei, c.osName, c.osVer, c.resolution, c.androidId,
+         c.manufacture, c.deviceId, c.appid, c.appVer, c.release_ch, c.promotion_ch, c.areacode,
+         c.lng AS longtitude, c.lat AS latitude, c.carrier, c.netType, c.sessionId, c.eventType, c.commit_time,
          ef.url, ef.title, ef.title_kwds, COALESCE(ef.has_url, false) AS has_url,
          CASE WHEN b.geo IS NOT NULL AND b.province <> '' THEN 'biz' WHEN b.geo IS NOT NULL AND a.geo IS NOT NULL THEN 'biz_area'
               WHEN b.geo IS NOT NULL THEN 'biz_only' WHEN a.geo IS NOT NULL THEN 'area' ELSE 'none' END AS placement,
@@ -615,3 +622,34 @@ GEO_AREA_LOOKUP_SQL = _with_ods(
     "a.district AS area_district FROM cells c LEFT JOIN area a ON a.geo = substr(c.geo6, 1, 5)"
 )
 GEO_ENRICH_SQL = _with_ods("SELECT longtitude AS lng, latitude AS lat, province, city, district, biz FROM ods")
+
+_DWD_COLUMNS_SQL = (
+    "cookieid, account, imei, osName, osVer, resolution, androidId, manufacture, deviceId, appid, appVer, "
+    "release_ch, promotion_ch, areacode, longtitude, latitude, carrier, netType, sessionId, eventType, commit_time, "
+    "province, city, district, biz, urlct, dateStr, dt"
+)
+TRAFFIC_DETAIL_SQL = _with_ods(f"SELECT {_DWD_COLUMNS_SQL} FROM dwd")
+HOURLY_PAGE_VIEWS_SQL = _with_ods(
+    "SELECT strftime(epoch_ms(commit_time + 28800000), '%Y-%m-%d %H:00') AS hour, urlct, COUNT(*) AS page_views "
+    "FROM dwd GROUP BY ALL"
+)
+UNRESOLVED_GPS_COUNTS_SQL = _with_ods(
+    "SELECT longtitude AS lng, latitude AS lat, COUNT(*) AS points FROM ods "
+    f"WHERE NOT regexp_matches(province, '{_JAVA_NON_SPACE}') GROUP BY ALL"
+)
+SESSION_WINDOWS_SQL = _with_ods(
+    "SELECT cookieid, MIN(commit_time) AS session_start, MAX(commit_time) AS session_end, COUNT(*) AS events FROM ("
+    "SELECT cookieid, commit_time, SUM(CASE WHEN gap IS NULL OR gap > 1800000 THEN 1 ELSE 0 END) "
+    "OVER (PARTITION BY cookieid ORDER BY commit_time ROWS UNBOUNDED PRECEDING) AS session FROM ("
+    "SELECT cookieid, commit_time, commit_time - lag(commit_time) OVER (PARTITION BY cookieid ORDER BY commit_time) AS gap "
+    "FROM ods WHERE cookieid IS NOT NULL)) GROUP BY cookieid, session"
+)
+LINE_DEDUP_SQL = """
+SELECT value, MIN(log_day) AS log_day, COUNT(*) AS copies FROM event_log_lines GROUP BY value
+"""
+LOG_TEXT_SCAN_SQL = """
+SELECT log_day, value FROM event_log_lines
+"""
+AREA_JDBC_SCAN_SQL = """
+SELECT lng, lat, province, city, district FROM area_points WHERE lng IS NOT NULL AND lat IS NOT NULL
+"""
