@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from wharf.plans import areas, warehouse
+from wharf.plans import areas, text, warehouse
 from wharf.sources import tables as T
 
 CASES = [
@@ -52,6 +52,14 @@ CASES = [
     (areas.dump_number_parse, areas.DUMP_NUMBER_PARSE_SQL),
     (areas.area_orphans, areas.AREA_ORPHANS_SQL),
     (warehouse.traffic_detail, warehouse.TRAFFIC_DETAIL_SQL),
+    (text.document_word_tokens, text.DOCUMENT_WORD_TOKENS_SQL),
+    (text.word_count, text.WORD_COUNT_REFERENCE_SQL),
+    (text.word_count_sql, text.WORD_COUNT_REFERENCE_SQL),
+    (text.document_sentences, text.DOCUMENT_SENTENCES_SQL),
+    (warehouse.title_keywords_lexicon, warehouse.TITLE_KEYWORDS_LEXICON_SQL),
+    (warehouse.keyword_cooccurrence, warehouse.KEYWORD_COOCCURRENCE_SQL),
+    (areas.area_hierarchy_paths, areas.AREA_HIERARCHY_PATHS_SQL),
+    (areas.area_dictionary_from_dump, areas.AREA_DICTIONARY_FROM_DUMP_SQL),
 ]
 
 

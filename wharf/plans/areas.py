@@ -271,3 +271,43 @@ WITH areas AS (SELECT id, a.name AS name, a.parent_id AS parent_id, a.level AS l
 SELECT id, name, parent_id, level FROM areas
 WHERE parent_id IS NOT NULL AND parent_id <> 0 AND parent_id NOT IN (SELECT id FROM areas)
 """
+
+_ANCESTOR_WALK = f"""
+WITH RECURSIVE areas AS (
+  SELECT id, a.name AS name, a.parent_id AS parent_id, a.level AS level FROM ({_DISTINCT_AREAS})
+),
+walk AS (
+  SELECT id, id AS cur, 0 AS depth, [id] AS seen, name, level, parent_id FROM areas
+  UNION ALL
+  SELECT w.id, a.id, w.depth + 1, list_append(w.seen, a.id), a.name, a.level, a.parent_id
+  FROM walk w JOIN areas a ON a.id = w.parent_id WHERE NOT list_contains(w.seen, a.id)
+)
+"""
+
+AREA_HIERARCHY_PATHS_SQL = _ANCESTOR_WALK + """
+SELECT id, arg_max(cur, depth) AS root_id, CAST(MAX(depth) AS INTEGER) AS depth,
+       string_agg(COALESCE(name, ''), '/' ORDER BY depth DESC) AS path,
+       COALESCE(arg_max(parent_id, depth) = 0, false) AS complete
+FROM walk GROUP BY id
+"""
+
+AREA_DICTIONARY_FROM_DUMP_SQL = _ANCESTOR_WALK + f"""
+, named AS (
+  SELECT id, COALESCE(arg_min(name, depth) FILTER (WHERE level = 1), '') AS province,
+         COALESCE(arg_min(name, depth) FILTER (WHERE level = 2), '') AS city,
+         COALESCE(arg_min(name, depth) FILTER (WHERE level = 3), '') AS district
+  FROM walk GROUP BY id
+),
+placed AS (
+  SELECT id, a.lng AS lng, a.lat AS lat FROM (
+    SELECT id, arg_max(struct_pack(level := level, lng := lng, lat := lat),
+                       (name IS NOT NULL, COALESCE(name, ''), parent_id IS NOT NULL, COALESCE(parent_id, 0),
+                        level IS NOT NULL, COALESCE(level, 0), lng IS NOT NULL, COALESCE(lng, 0), lat IS NOT NULL,
+                        COALESCE(lat, 0))) AS a
+    FROM ({AREA_DUMP_INGEST_SQL}) WHERE id IS NOT NULL GROUP BY id)
+  WHERE a.level IN (3, 4) AND a.lng IS NOT NULL AND a.lat IS NOT NULL AND NOT isnan(a.lat) AND NOT isnan(a.lng)
+    AND a.lat BETWEEN -90 AND 90 AND a.lng BETWEEN -180 AND 180
+)
+SELECT p.id, {geohash_sql('p.lat', 'p.lng', 5)} AS geo, n.province, n.city, n.district
+FROM placed p JOIN named n USING (id)
+"""

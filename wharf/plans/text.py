@@ -53,3 +53,32 @@ def document_summary(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFr
     """Each article's ``k`` most central sentences by TextRank over sentence similarity."""
     docs = documents.summary_input(_articles(spark, tables_dir), _pattern(spark, tables_dir), _stops(spark, tables_dir))
     return documents.summary_ranks(docs, k)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+
+# Forward maximum matching as a leftmost-first alternation: lexicon entries
+# longest first, then one Han character, then a run of non-Han letters/digits.
+_FMM_PATTERN_SQL = (
+    "(SELECT '(?:' || COALESCE(string_agg(word, '|' ORDER BY length(word) DESC, word) || '|', '') "
+    "|| '\\p{Han}|(?:[^\\P{L}\\p{Han}]|\\p{Nd})+)' "
+    "FROM (SELECT DISTINCT word FROM lexicon_words WHERE regexp_full_match(word, '\\p{Han}+') AND length(word) > 1))"
+)
+
+DOCUMENT_WORD_TOKENS_SQL = f"""
+SELECT doc_id, CAST(generate_subscripts(t, 1) - 1 AS INTEGER) AS position, unnest(t) AS token
+FROM (SELECT doc_id, regexp_extract_all(body, {_FMM_PATTERN_SQL}) AS t FROM articles WHERE body IS NOT NULL)
+"""
+
+WORD_COUNT_REFERENCE_SQL = f"""
+SELECT token AS word, COUNT(*) AS occurrences FROM ({DOCUMENT_WORD_TOKENS_SQL}) GROUP BY token
+"""
+
+DOCUMENT_SENTENCES_SQL = r"""
+SELECT doc_id, CAST(generate_subscripts(s, 1) - 1 AS INTEGER) AS position, unnest(s) AS sentence
+FROM (
+  SELECT doc_id, list_filter(list_transform(regexp_extract_all(body, '[^。！？.!?]*[。！？.!?]|[^。！？.!?]+'),
+           lambda x: regexp_replace(x, '^[\t\n\x0B\f\r\p{Z}]+|[\t\n\x0B\f\r\p{Z}]+$', '', 'g')), lambda x: x <> '') AS s
+  FROM articles WHERE body IS NOT NULL
+)
+"""

@@ -653,3 +653,23 @@ SELECT log_day, value FROM event_log_lines
 AREA_JDBC_SCAN_SQL = """
 SELECT lng, lat, province, city, district FROM area_points WHERE lng IS NOT NULL AND lat IS NOT NULL
 """
+
+
+def _title_keywords_lexicon_sql() -> str:
+    from wharf.plans import text as _text
+
+    return _with_ods(
+        "SELECT DISTINCT ef.title, array_to_string(list_filter(regexp_extract_all(ef.title, "
+        f"{_text._FMM_PATTERN_SQL}), lambda t: length(t) > 1 AND NOT list_contains(sl.stops, t)), ' ') AS title_kwds "
+        "FROM event_fields ef, stop_list sl WHERE ef.title IS NOT NULL"
+    )
+
+
+TITLE_KEYWORDS_LEXICON_SQL = _title_keywords_lexicon_sql()
+KEYWORD_COOCCURRENCE_SQL = _with_ods(
+    "SELECT w[i] AS word_a, w[j] AS word_b, COUNT(*) AS titles FROM ("
+    "SELECT list_sort(list_distinct(string_split(title_kwds, ' '))) AS w FROM ods "
+    "WHERE eventType = 'pg_view' AND title_kwds IS NOT NULL AND title_kwds <> '') t, "
+    "range(1, len(w) + 1) a(i), range(1, len(w) + 1) b(j) WHERE i < j "
+    "GROUP BY ALL ORDER BY titles DESC, word_a, word_b LIMIT 100"
+)
