@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows above which a dimension is no longer broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
+# Rows above which a dimension is no longer broadcast: the dictionaries here
+# hold a few thousand short rows at any event volume, so half a million rows
+# (tens of MB) is a generous ceiling that still fits every executor.
+BROADCAST_MAX_ROWS = 500_000
 # Values above which a word list is no longer inlined into an expression.
 INLINE_MAX_VALUES = 100_000
 
