@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 _DAY_FOLDER = r"/(?:log_day=)?([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+$"
 
 
-def read_log_folders(spark: SparkSession, root: str) -> DataFrame:
-    """Lines of every file under ``root`` as ``log_day, value``."""
+def read_log_folders(spark: SparkSession, root: str, with_file: bool = False) -> DataFrame:
+    """Lines of every file under ``root`` as ``log_day, value`` (and ``source_file`` if asked)."""
     raw = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(root)
-    day = F.regexp_extract(F.col("_metadata.file_path"), _DAY_FOLDER, 1)
+    path = F.col("_metadata.file_path")
+    day = F.regexp_extract(path, _DAY_FOLDER, 1)
+    if with_file:
+        return raw.select(day.alias("log_day"), path.alias("source_file"), "value")
     return raw.select(day.alias("log_day"), "value")
 
 
