@@ -60,6 +60,8 @@ CASES = [
     (warehouse.keyword_cooccurrence, warehouse.KEYWORD_COOCCURRENCE_SQL),
     (areas.area_hierarchy_paths, areas.AREA_HIERARCHY_PATHS_SQL),
     (areas.area_dictionary_from_dump, areas.AREA_DICTIONARY_FROM_DUMP_SQL),
+    (areas.area_level_mismatches, areas.AREA_LEVEL_MISMATCHES_SQL),
+    (warehouse.traffic_detail_utc, warehouse.TRAFFIC_DETAIL_UTC_SQL),
 ]
 
 

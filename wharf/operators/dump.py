@@ -98,6 +98,14 @@ def orphans(areas: DataFrame) -> DataFrame:
     return candidates.join(ids, "parent_id", "left_anti").select("id", "name", "parent_id", "level")
 
 
+def level_mismatches(areas: DataFrame) -> DataFrame:
+    """Areas whose parent exists but whose level is not the parent's level + 1."""
+    parents = areas.select(F.col("id").alias("parent_id"), F.col("level").alias("parent_level"))
+    joined = areas.join(parents, "parent_id")
+    bad = ~F.coalesce(F.col("level") == F.col("parent_level") + 1, F.lit(False))
+    return joined.filter(bad).select("id", "name", "level", "parent_id", "parent_level")
+
+
 _CHAIN_TYPE = "array<struct<id:bigint,name:string,level:int,parent_id:bigint>>"
 
 

@@ -113,6 +113,11 @@ def area_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dump.orphans(_areas(spark, tables_dir))
 
 
+def area_level_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Areas of the dump whose level does not follow their parent's (an audit of the hierarchy)."""
+    return dump.level_mismatches(_areas(spark, tables_dir))
+
+
 def area_dictionary_from_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Geohash-5 dictionary of districts and townships named by their ancestors."""
     return dump.dictionary_from_dump(_areas(spark, tables_dir))
@@ -311,3 +316,10 @@ placed AS (
 SELECT p.id, {geohash_sql('p.lat', 'p.lng', 5)} AS geo, n.province, n.city, n.district
 FROM placed p JOIN named n USING (id)
 """
+
+AREA_LEVEL_MISMATCHES_SQL = f"""
+WITH areas AS (SELECT id, a.name AS name, a.parent_id AS parent_id, a.level AS level FROM ({_DISTINCT_AREAS}))
+SELECT c.id, c.name, c.level, c.parent_id, p.level AS parent_level
+FROM areas c JOIN areas p ON p.id = c.parent_id
+WHERE NOT COALESCE(c.level = p.level + 1, false)
+"""

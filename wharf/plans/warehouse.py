@@ -263,6 +263,11 @@ def traffic_detail(spark: SparkSession, tables_dir: str, tz: str = SHANGHAI) ->
     return traffic.read_traffic(spark, path)
 
 
+def traffic_detail_utc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The page-view detail table with local dates in the job's default zone, UTC."""
+    return _dwd(spark, tables_dir, "UTC")
+
+
 def traffic_parquet_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write DWD partitioned by dt and read it back with its declared schema."""
     path = fresh_dir(spark, "dwd")
@@ -673,3 +678,7 @@ KEYWORD_COOCCURRENCE_SQL = _with_ods(
     "range(1, len(w) + 1) a(i), range(1, len(w) + 1) b(j) WHERE i < j "
     "GROUP BY ALL ORDER BY titles DESC, word_a, word_b LIMIT 100"
 )
+TRAFFIC_DETAIL_UTC_SQL = TRAFFIC_DETAIL_SQL.replace(
+    "strftime(epoch_ms(c.commit_time + 28800000), '%Y-%m-%d') AS dateStr",
+    "strftime(epoch_ms(c.commit_time), '%Y-%m-%d') AS dateStr",
+)
