@@ -145,22 +145,19 @@ class IngestPaths:
 def run_ingest(lines: DataFrame, dims: Dimensions, paths: IngestPaths) -> None:
     """Ingest a batch of lines: ODS, quarantine and unresolved export.
 
-    Rerunning the same batch replaces exactly its own partitions, so a rerun
-    changes nothing.  The parse is kept on disk for the two writes and
-    released afterwards.
+    Each output replaces exactly the partitions of the batch's days, so a
+    rerun changes nothing.  The parse is kept on disk for the three writes
+    (recomputed from the input if an executor holding it is lost) and
+    released afterwards; the broadcast lookups are cheap to repeat.
     """
     classified = parsing.classify_lines(lines).persist(StorageLevel.DISK_ONLY)
     try:
         ods = ods_from_accepted(parsing.accepted_events(classified), dims)
         write_partitions(ods, paths.ods, "dt")
         write_partitions(parsing.rejected_lines(classified), paths.quarantine, "log_day")
+        export_unresolved(ods, paths.unresolved)
     finally:
         classified.unpersist()
-    batch_days = lines.select("log_day").distinct()
-    written = read_ods(lines.sparkSession, paths.ods).join(
-        F.broadcast(batch_days.withColumnRenamed("log_day", "dt")), "dt", "left_semi"
-    )
-    export_unresolved(written, paths.unresolved)
 
 
 def compact_partition(spark: SparkSession, ods_path: str, staging_path: str, day: str, max_files: int) -> None:
