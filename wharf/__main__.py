@@ -42,12 +42,14 @@ def _lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def run_ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Ingest log lines into ODS, quarantine and the unresolved export."""
     dims = ingest.load_dimensions(spark, args.tables, with_lexicon=args.lexicon)
     paths = ingest.IngestPaths(ods=args.ods, quarantine=args.quarantine, unresolved=args.unresolved)
     ingest.run_ingest(_lines(spark, args), dims, paths)
 
 
 def run_area_dictionary(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build and overwrite the geohash-5 area dictionary from Parquet or JDBC points."""
     if args.jdbc_url:
         props = {"driver": args.jdbc_driver} if args.jdbc_driver else {}
         if args.jdbc_user:
@@ -62,6 +64,7 @@ def run_area_dictionary(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def run_traffic(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build the page-view detail table from an ODS folder."""
     ods = ingest.read_ods(spark, args.ods)
     if args.day:
         ods = ods.filter(F.col("dt").isin(*args.day))
@@ -71,6 +74,7 @@ def run_traffic(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def run_area_dump(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load typed areas from a SQL dump file."""
     rows = dump.area_rows(T.spread_over_cores(files.read_dump_file(spark, args.dump)))
     rows.write.mode("overwrite").parquet(args.out)
 
@@ -84,6 +88,7 @@ def _query(name: str):
 
 
 def run_query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a named query over a folder of tables; write it or show it."""
     result = _query(args.name)(spark, args.tables)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
@@ -92,6 +97,7 @@ def run_query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def parser() -> argparse.ArgumentParser:
+    """Argument parser for the job subcommands."""
     p = argparse.ArgumentParser(prog="wharf", description="PySpark clickstream warehouse jobs")
     sub = p.add_subparsers(dest="job", required=True)
 
@@ -140,6 +146,7 @@ def parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Run the job named on the command line in the active (or a new) Spark session."""
     args = parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"wharf-{args.job}").getOrCreate()
     args.run(spark, args)

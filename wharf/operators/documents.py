@@ -83,10 +83,12 @@ def summary_ranks(docs: DataFrame, k: int = 3) -> DataFrame:
 
 
 def keyword_input(articles: DataFrame, pattern: str, stops: list[str]) -> DataFrame:
+    """Per article, ``doc_id`` and its candidate words in order, for ``keyword_ranks``."""
     return articles.select("doc_id", candidates(F.col("body"), pattern, stops).alias("words"))
 
 
 def summary_input(articles: DataFrame, pattern: str, stops: list[str]) -> DataFrame:
+    """Per article, its sentences and each sentence's distinct candidate words, for ``summary_ranks``."""
     sents = sentence_array(F.col("body"))
     return articles.select(
         "doc_id",

@@ -123,6 +123,7 @@ def read_ods(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Read a quarantine folder back with its declared schema."""
     return spark.read.schema(REJECT_SCHEMA).parquet(path).select("log_day", "source_file", "value", "reject_reason")
 
 

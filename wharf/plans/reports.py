@@ -51,6 +51,7 @@ def channel_daily_traffic(dwd: DataFrame) -> DataFrame:
 
 
 def with_local_day(ods: DataFrame, tz: str = SHANGHAI, name: str = "dateStr") -> DataFrame:
+    """Add the ``yyyy-MM-dd`` local date of ``commit_time`` in zone ``tz`` as ``name``."""
     return ods.withColumn(name, local_date(F.col("commit_time"), tz))
 
 

@@ -281,14 +281,17 @@ def daily_traffic_by_category(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def daily_page_views_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page views and distinct visitors per local day, province and city."""
     return reports.daily_page_views_by_province(_dwd(spark, tables_dir))
 
 
 def daily_traffic_by_biz_district(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page views and distinct visitors per local day and business district."""
     return reports.daily_traffic_by_biz_district(_dwd(spark, tables_dir))
 
 
 def channel_daily_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page views and distinct visitors per local day, release channel and promotion channel."""
     return reports.channel_daily_traffic(_dwd(spark, tables_dir))
 
 
@@ -312,6 +315,7 @@ def approx_top_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_views_per_cookie_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of page views per visitor per local day."""
     return reports.approx_views_per_cookie_quantiles(_dwd(spark, tables_dir))
 
 
@@ -319,34 +323,42 @@ def approx_views_per_cookie_quantiles(spark: SparkSession, tables_dir: str) -> D
 
 
 def daily_active_cookies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events, distinct visitors and distinct signed-in accounts per local day."""
     return reports.daily_active_cookies(_ods(spark, tables_dir))
 
 
 def approx_daily_active_cookies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct visitors per local day and province."""
     return reports.approx_daily_active_cookies(_ods(spark, tables_dir))
 
 
 def event_type_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted events per local day and exact event type."""
     return reports.event_type_daily_counts(_ods(spark, tables_dir))
 
 
 def device_mix_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and distinct visitors per local day, operating system, maker and app version."""
     return reports.device_mix_daily(_ods(spark, tables_dir))
 
 
 def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per app session: events, page views, first and last time, duration and visitors."""
     return reports.session_summary(_ods(spark, tables_dir))
 
 
 def cookie_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visitors of each first-seen day who are active again a given number of days later."""
     return reports.cookie_retention_cohorts(_ods(spark, tables_dir))
 
 
 def hot_cookie_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty busiest visitors and their share of all accepted events."""
     return reports.hot_cookie_report(_ods(spark, tables_dir))
 
 
 def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted events per folder day and days of lag behind their local event day."""
     return reports.late_event_report(_ods(spark, tables_dir))
 
 

@@ -26,6 +26,7 @@ INPUT_TABLES = (
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of input table ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
