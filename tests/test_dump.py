@@ -41,3 +41,18 @@ def test_hierarchy_with_cycle_and_orphan(spark):
     assert got[5] == (6, 1, "Y/X", False)
     assert got[7] == (7, 0, "O", False)
     assert [r.id for r in dump.orphans(areas).collect()] == [7]
+
+
+def test_long_chain_converges(spark):
+    # a made-up chain of 21 areas, each the parent of the next
+    rows = [(i, f"n{i}", i - 1 if i > 1 else 0, min(i, 4)) for i in range(1, 22)]
+    areas = spark.createDataFrame(rows, "id long, name string, parent_id long, level int").selectExpr(
+        "id", "name", "parent_id", "level", "cast(null as double) lng", "cast(null as double) lat"
+    )
+    got = {r.id: (r.root_id, r.depth, r.complete) for r in dump.hierarchy_paths(areas).collect()}
+    assert all(got[i] == (1, i - 1, True) for i in range(1, 22))
+    assert got_path(spark, areas, 21) == "/".join(f"n{i}" for i in range(1, 22))
+
+
+def got_path(spark, areas, area_id):
+    return [r.path for r in dump.hierarchy_paths(areas).filter(f"id = {area_id}").collect()][0]
