@@ -33,8 +33,11 @@ def _values(line: Column) -> Column:
 
 
 def _unescape(text: Column) -> Column:
-    inner = unquote(text)
-    return F.regexp_replace(F.regexp_replace(inner, r"\\'", "'"), "''", "'")
+    """Unquote, then turn each escaped quote (backslash-quote or doubled quote) into one quote.
+
+    One left-to-right pass, so an escape produced by undoing another is never undone again.
+    """
+    return F.regexp_replace(unquote(text), r"\\'|''", "'")
 
 
 def insert_values(lines: DataFrame) -> DataFrame:

@@ -250,7 +250,7 @@ _DUMP_INSERTS = (
 
 AREA_DUMP_INGEST_SQL = f"""
 SELECT {_dump_int('vals[1]')} AS id,
-       CASE WHEN vals[2] <> 'NULL' THEN replace(replace({_unquoted('vals[2]')}, '\\''', ''''), '''''', '''') END AS name,
+       CASE WHEN vals[2] <> 'NULL' THEN regexp_replace({_unquoted('vals[2]')}, '\\\\''|''''', '''', 'g') END AS name,
        {_dump_int('vals[3]')} AS parent_id,
        CAST({_dump_int('vals[5]')} AS INTEGER) AS level,
        {_dump_double('vals[11]')} AS lng,
