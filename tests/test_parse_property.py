@@ -61,3 +61,51 @@ def test_dump_round_trip(spark, rows):
     df = spark.createDataFrame(lines, "line string")
     got = sorted(tuple(r) for r in dump.area_rows(df).collect())
     assert got == sorted((a, n, i, 3, lng, lat) for i, (a, n, _, lng, lat) in enumerate(rows))
+
+
+piece = st.text(alphabet=st.sampled_from(list("ab/%_.:")), min_size=0, max_size=5)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(piece, st.one_of(st.none(), st.sampled_from(["X", "Y", "Z"]))), min_size=1, max_size=8),
+       st.lists(piece, min_size=1, max_size=25))
+def test_longest_prefix_matches_brute_force(spark, rules, url_list):
+    from wharf.operators import urls
+
+    best = {}
+    for prefix, ct in rules:
+        if ct is not None:
+            best[prefix] = max(best.get(prefix) or ct, ct)
+        else:
+            best.setdefault(prefix, None)
+
+    def expect(url):
+        hits = [p for p in best if url.startswith(p)]
+        if not hits:
+            return "其他"
+        return best[max(hits, key=len)] or "其他"
+
+    rule_df = urls.rule_dictionary(spark.createDataFrame(rules, "prefix string, ct string"))
+    views = spark.createDataFrame([(u,) for u in url_list], "url string")
+    for limit in (256, 1):
+        got = sorted((r.url, r.urlct) for r in urls.categorise(views, "url", rule_df, max_lengths=limit).collect())
+        assert got == sorted((u, expect(u)) for u in url_list)
+
+
+# Java's Character.isWhitespace: space separators except no-break ones, plus the ASCII controls listed.
+JAVA_SPACE = set("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f               　")
+id_text = st.one_of(st.none(), st.text(alphabet=st.sampled_from(list("nul lNUL\t　 x")), max_size=8))
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(id_text, id_text, id_text, id_text, id_text, id_text), min_size=30, max_size=30))
+def test_identity_rule_matches_brute_force(spark, rows):
+    from wharf.functions.strings import has_visible_char, identity_text
+
+    df = spark.createDataFrame(rows, "a string, b string, c string, d string, e string, f string")
+    got = [r[0] for r in df.select(has_visible_char(identity_text([F.col(c) for c in "abcdef"]))).collect()]
+    expect = []
+    for row in rows:
+        joined = "".join("null" if v is None else v for v in row).replace("null", "")
+        expect.append(any(ch not in JAVA_SPACE for ch in joined))
+    assert got == expect
