@@ -109,3 +109,41 @@ def test_identity_rule_matches_brute_force(spark, rows):
         joined = "".join("null" if v is None else v for v in row).replace("null", "")
         expect.append(any(ch not in JAVA_SPACE for ch in joined))
     assert got == expect
+
+
+body = st.text(alphabet=st.sampled_from(list("ab 数据。！？.!?\t　 x")), max_size=30)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(body, min_size=20, max_size=20))
+def test_sentences_match_brute_force(spark, bodies):
+    import unicodedata
+
+    from wharf.operators import documents
+
+    def strip(s):
+        def space(ch):
+            return ch in "\t\n\x0b\x0c\r" or unicodedata.category(ch).startswith("Z")
+
+        i, j = 0, len(s)
+        while i < j and space(s[i]):
+            i += 1
+        while j > i and space(s[j - 1]):
+            j -= 1
+        return s[i:j]
+
+    def split(text):
+        out, cur = [], ""
+        for ch in text:
+            cur += ch
+            if ch in "。！？.!?":
+                out.append(cur)
+                cur = ""
+        if cur:
+            out.append(cur)
+        return [t for t in (strip(s) for s in out) if t]
+
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "doc_id long, body string")
+    got = sorted(tuple(r) for r in documents.sentences(df).collect())
+    expect = sorted((i, p, s) for i, b in enumerate(bodies) for p, s in enumerate(split(b)))
+    assert got == expect
