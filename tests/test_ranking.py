@@ -59,3 +59,53 @@ def test_sentence_rank_matches_brute_force():
             assert math.isclose(score, expect[pos], rel_tol=1e-9, abs_tol=1e-12)
         ordered = sorted(range(len(sets)), key=lambda i: (-round(expect[i], 9), i))[:3]
         assert [p for _, p, _ in got] == ordered
+
+
+import pytest
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_document_queries_match_brute_force(spark, data_root, scale):
+    """The keyword and summary queries over real articles, against brute force from the raw tables."""
+    small = f"{data_root}/{scale}"
+    import regex
+
+    from tests.test_keywords import brute_fmm
+    from wharf.plans import text
+
+    lexicon = [r.word for r in spark.read.parquet(f"{small}/lexicon_words.parquet").collect()]
+    stops = set(r.word for r in spark.read.parquet(f"{small}/stop_words.parquet").collect())
+    articles = [(r.doc_id, r.body) for r in spark.read.parquet(f"{small}/articles.parquet").collect()]
+
+    def candidates(s):
+        kept = brute_fmm(s, lexicon, stops)
+        return kept.split(" ") if kept else []
+
+    def sentences(b):
+        parts = regex.findall(r"[^。！？.!?]*[。！？.!?]|[^。！？.!?]+", b)
+        return [t for t in (regex.sub(r"^[\s\p{Z}]+|[\s\p{Z}]+$", "", p) for p in parts) if t]
+
+    kw = {}
+    for r in text.document_keywords(spark, small).collect():
+        kw.setdefault(r.doc_id, []).append((r.rank, r.word, r.score))
+    sm = {}
+    for r in text.document_summary(spark, small).collect():
+        sm.setdefault(r.doc_id, []).append((r.rank, r.position, r.score))
+    checked = 0
+    for doc_id, body in articles:
+        if not body:
+            assert doc_id not in sm
+            continue
+        words = candidates(body)
+        scores = brute_words(words)
+        expect = sorted(scores, key=lambda w: (-round(scores[w], 9), w))[:10]
+        assert [w for _, w, _ in sorted(kw.get(doc_id, []))] == expect
+        for _, w, s in kw.get(doc_id, []):
+            assert math.isclose(s, scores[w], rel_tol=1e-9)
+        sents = sentences(body)
+        sets = [sorted(set(candidates(s))) for s in sents]
+        ss = brute_sentences(sets) if sets else []
+        best = sorted(range(len(sents)), key=lambda i: (-round(ss[i], 9), i))[:3]
+        assert [p for _, p, _ in sorted(sm.get(doc_id, []))] == best
+        checked += 1
+    assert checked > 10

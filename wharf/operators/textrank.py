@@ -27,6 +27,7 @@ WINDOW = 4
 # Scores are compared after rounding so that exact ties survive float summation order.
 _TIE_DIGITS = 9
 
+
 def rank_words(words: list[str], k: int) -> list[tuple[int, str, float]]:
     """TextRank over co-occurrence of ``words`` (candidates in order); best ``k`` as (rank, word, score)."""
     if not words:
@@ -55,8 +56,6 @@ def rank_words(words: list[str], k: int) -> list[tuple[int, str, float]]:
     return [(r + 1, str(vocab[i]), float(score[i])) for r, i in enumerate(order[:k])]
 
 
-
-
 def rank_sentences(word_sets: list[list[str]], k: int) -> list[tuple[int, int, float]]:
     """TextRank over sentence overlap; best ``k`` as (rank, position, score).
 
@@ -84,16 +83,19 @@ def rank_sentences(word_sets: list[list[str]], k: int) -> list[tuple[int, int, f
         log_class = np.where(classes > 0, np.log(np.maximum(classes, 1)), -np.inf)
     denom = log_size[:, None] + log_class[None, :]
     factor = np.where(denom > 0, 1.0 / np.where(denom > 0, denom, 1.0), 0.0)  # (sentences, classes)
-    self_factor = factor[np.arange(n), cls]
     n_words = len(vocab)
+    rows = np.arange(len(inc_s))
 
     def overlap_sum(x: np.ndarray) -> np.ndarray:
-        # sum over j != i of |W_i & W_j| * factor(i, j) * x_j
+        # sum over j != i of |W_i & W_j| * factor(i, j) * x_j.  Sentence i's own share is
+        # removed per (word, size class), where it is exactly zero when no other sentence
+        # holds the word, so unrelated sentences never gain a spurious rounding-error link.
         a = np.zeros((n_words, len(classes)))
         np.add.at(a, (inc_w, cls[inc_s]), x[inc_s])
-        per_incidence = np.einsum("ij,ij->i", a[inc_w], factor[inc_s])
-        total = np.bincount(inc_s, weights=per_incidence, minlength=n)
-        return total - sizes * self_factor * x
+        others = a[inc_w]
+        others[rows, cls[inc_s]] -= x[inc_s]
+        per_incidence = np.einsum("ij,ij->i", others, factor[inc_s])
+        return np.bincount(inc_s, weights=per_incidence, minlength=n)
 
     out_weight = overlap_sum(np.ones(n))
     active = out_weight > 0
@@ -104,8 +106,6 @@ def rank_sentences(word_sets: list[list[str]], k: int) -> list[tuple[int, int, f
     return [(r + 1, i, float(score[i])) for r, i in enumerate(order[:k])]
 
 
-
-
 def keyword_batches(k: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """``mapInPandas`` function: (doc_id, words) batches to top-``k`` word rows."""
 
