@@ -104,7 +104,7 @@ def read_lines(spark: SparkSession, tables_dir: str, days: list[str] | None = No
     lines = T.read_table(spark, tables_dir, T.LOG_LINES)
     if days is not None:
         lines = lines.filter(F.col("log_day").isin(*days))
-    return T.spread_over_cores(lines)
+    return T.spread_over_cores(lines, cluster_by=["log_day"], spread_by=["value"])
 
 
 def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:

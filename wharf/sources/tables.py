@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LOG_LINES = "event_log_lines"
 AREA_POINTS = "area_points"
@@ -35,20 +36,30 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """``df`` redistributed round-robin when it has fewer partitions than the cluster has cores.
+def spread_over_cores(
+    df: DataFrame, cluster_by: list[str] | None = None, spread_by: list[str] | None = None
+) -> DataFrame:
+    """``df`` redistributed when it has fewer partitions than the cluster has cores.
 
     CPU-heavy row work (JSON parsing, regex tokenising) on an input that
     arrives in a few large splits would otherwise use only a few cores.  A
     large input already has at least as many splits as cores and is returned
-    untouched, so no shuffle is added at scale.
+    untouched, so no shuffle is added at scale.  With ``cluster_by``, rows are
+    range-partitioned on those columns plus a row hash: rows of one day stay
+    together (few output files per partitioned write) while a hot day is still
+    cut evenly across tasks; the hash covers ``spread_by`` (default: all
+    columns), so name columns every consumer reads to keep column pruning.
+    Without ``cluster_by``, rows are dealt round-robin.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(2 * cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    if cluster_by:
+        spread = F.xxhash64(*[F.col(c) for c in (spread_by or df.columns)])
+        return df.repartitionByRange(2 * cores, *[F.col(c) for c in cluster_by], spread)
+    return df.repartition(2 * cores)
 
 
 def read_spread(spark: SparkSession, root: str, name: str) -> DataFrame:
