@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharf.llm import byte_bpe, token_counts
+from wharf.llm import byte_bpe, language, licenses, packing, quality, sharding, token_counts, toxicity
 from wharf.llm.batches import tokenizer_file
 
 
@@ -28,3 +28,48 @@ def byte_bpe_digests(spark: SparkSession, tables: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Bytes and word-level BPE tokens of every document."""
     return token_counts.token_counts(read(spark, tables, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def remainder(parts: int):
+    """Which part of a fixed split by document id a row belongs to."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity of every document; every fifth one is held out of training."""
+    documents = read(spark, tables, "documents")
+    model = toxicity.fit(documents, read(spark, tables, "labels").where(remainder(5) != 0))
+    scored = toxicity.score(documents, model, {"doc_id": "doc_id"})
+    return scored.select("doc_id", F.coalesce(remainder(5) == 0, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Language of every document; every third one is held out of the profiles."""
+    documents = read(spark, tables, "documents")
+    profiles = language.learn_profiles(documents.where(remainder(3) != 1))
+    found = language.identify(documents, profiles)
+    return found.select("doc_id", F.coalesce(remainder(3) == 1, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def document_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """Forty shards of near equal bytes."""
+    placed = sharding.shard(sharding.records(read(spark, tables, "documents")), 40)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Sequences of at most 4096 tokens that hold all documents."""
+    pieces = packing.tokenize(read(spark, tables, "documents"), tokenizer_file("word_bpe_49k.json"))
+    rows = pieces.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"))
+    return packing.pack(rows, order=("doc_id", "piece", "ids_crc32"))
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Measures of every document, and whether the quality rules keep it."""
+    judged = quality.judge(read(spark, tables, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lang", "source")
+
+
+def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
+    """Licenses that documents name, state or contain."""
+    return licenses.scan_licenses(read(spark, tables, "documents"))
