@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharf.llm import byte_bpe, language, licenses, packing, quality, sharding, token_counts, toxicity
+from wharf.llm import byte_bpe, language, licenses, near_duplicates, packing, quality, sharding, token_counts, toxicity
 from wharf.llm.batches import tokenizer_file
 
 
@@ -73,3 +73,8 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
     """Licenses that documents name, state or contain."""
     return licenses.scan_licenses(read(spark, tables, "documents"))
+
+
+def near_duplicate_classes(spark: SparkSession, tables: str) -> DataFrame:
+    """Classes of documents whose sets of four-word shingles are at least 85 % similar."""
+    return near_duplicates.classes(read(spark, tables, "documents"), words=4, percent=85)
