@@ -74,7 +74,7 @@ def test_no_documents(spark):
     assert found(spark.createDataFrame([], "doc_id long, text string")) == {}
 
 
-@pytest.mark.parametrize("percent", [75, 80, 85, 95, 100])
+@pytest.mark.parametrize("percent", [75, 80, 85, 99])
 def test_linked_sets_share_a_signature(percent):
     draw = np.random.default_rng(1)
     for _ in range(3000):

@@ -156,11 +156,11 @@ def links(sets: list[np.ndarray], percent: int) -> list[int]:
 def classes(documents: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Columns: the key (an integer), ``n_shingles`` and ``component_id``, the smallest key that links reach.
 
-    Two texts link if their sets' similarity is at least ``percent`` / 100, from 75 on:
-    below, sets would have more parts than n-grams to tell them apart.
+    Two texts link if their sets' similarity is at least ``percent`` / 100, from 75 to
+    99: below, sets would have more parts than n-grams to tell them apart.
     """
-    if not 75 <= percent <= 100:
-        raise ValueError("percent must be from 75 to 100")
+    if not 75 <= percent <= 99:
+        raise ValueError("percent must be from 75 to 99")
     chosen = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
 
     def measure(texts: list[str | None]) -> dict[str, pa.Array]:

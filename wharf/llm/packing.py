@@ -28,7 +28,7 @@ from wharf.llm.batches import portions, shared_bytes
 from wharf.plans.workspace import materialize
 
 #: Ids of words that a task's process keeps before it starts anew.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_000_000
 #: Pieces of one length that are ranked in one task.
 RANKED_TOGETHER = 1_000_000
 
@@ -39,6 +39,16 @@ class WordIds(dict):
     def __init__(self, rules: bytes) -> None:
         super().__init__()
         self.tokenizer = Tokenizer.from_buffer(rules)
+        self.special = [t.content.encode("utf-8") for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.any_case = self.tokenizer.encode("WORD").ids == self.tokenizer.encode("word").ids
+
+    def encode(self, text: bytes) -> bytes:
+        """All ids of a text.  If case does not matter, words share their lower-case ids,
+        unless that would make a special string of one."""
+        lower = text.lower() if self.any_case else text
+        if any(lower.count(s) > text.count(s) for s in self.special):
+            lower = text
+        return b"".join(map(self.__getitem__, lower.split()))
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= CACHED_WORDS:
@@ -66,7 +76,7 @@ def tokenize(documents: DataFrame, rules_path: str, capacity: int = 4096, closin
             for part in portions(batch, "text"):
                 rows, pieces, starts, ids = [], [], [], []
                 for row, value in enumerate(part.column("text").to_pylist()):
-                    tokens = b"".join(map(known.__getitem__, (value or "").encode("utf-8").split())) + end
+                    tokens = known.encode((value or "").encode("utf-8")) + end
                     for piece, start in enumerate(range(0, len(tokens), width)):
                         rows.append(row)
                         pieces.append(piece)
