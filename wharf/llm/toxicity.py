@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from wharf.llm.batches import map_texts
 
 #: Labelled documents of each class to train on.
-SAMPLE_PER_CLASS = 1500
+SAMPLE_PER_CLASS = 1000
 BUCKETS = 1 << 16
 DIMENSIONS = 4
 GRAM_LENGTHS = (3, 4, 5, 6)
@@ -38,13 +40,13 @@ CACHED_WORDS = 400_000
 _MARKS = re.compile(r"[\W_]+")
 
 
-def subwords(word: str) -> list[int]:
+def subwords(word: str) -> array:
     """Buckets of a word's character n-grams; letters and digits count, case does not."""
     framed = f"<{_MARKS.sub('', word.lower())}>"
     if len(framed) == 2:
-        return []
+        return array("H")
     found = {framed} | {framed[i : i + n] for n in GRAM_LENGTHS for i in range(len(framed) - n + 1)}
-    return [zlib.crc32(gram.encode("utf-8", "replace")) % BUCKETS for gram in sorted(found)]
+    return array("H", (zlib.crc32(gram.encode("utf-8", "replace")) % BUCKETS for gram in sorted(found)))
 
 
 class Bags:
@@ -92,15 +94,13 @@ class Model:
         return self.__dict__ | {"words": {}}
 
 
-def telling_buckets(documents: list[set[int]], toxic: np.ndarray) -> np.ndarray:
+def telling_buckets(documents: Iterator[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     """Whether each bucket is clearly more common among documents of one class."""
-    shares = []
-    for side in (0, 1):
-        found = Counter(g for grams, y in zip(documents, toxic, strict=True) if y == side for g in grams)
-        counts = np.zeros(BUCKETS)
-        counts[list(found)] = list(found.values())
-        shares.append((counts, (toxic == side).sum()))
-    (clean, n_clean), (bad, n_bad) = shares
+    counts = np.zeros((2, BUCKETS))
+    for found, side in zip(documents, toxic.astype(int).tolist(), strict=True):
+        counts[side, found] += 1
+    (clean, bad), n_bad = counts, toxic.sum()
+    n_clean = len(toxic) - n_bad
     share = (clean + bad + 1) / (n_clean + n_bad + 2)
     error = np.sqrt(share * (1 - share) * (1 / n_clean + 1 / n_bad))
     return np.abs(bad / n_bad - clean / n_clean) > LEAST_DIFFERENCE * error
@@ -114,7 +114,7 @@ def train(texts: list[str], toxic: list[int], steps: int = 60, rate: float = 0.1
         return Model(np.zeros(BUCKETS, np.float32), float(np.log(share / (1 - share))))
     split = [text.split() for text in texts]
     grams = {word: subwords(word) for word in {w for words in split for w in words}}
-    telling = telling_buckets([{g for w in set(words) for g in grams[w]} for words in split], y)
+    telling = telling_buckets((np.unique(np.concatenate([array("H"), *(grams[w] for w in set(words))]).astype(int)) for words in split), y)
     kept = {word: k for word, found in grams.items() if (k := [g for g in found if telling[g]])}
     numbers = {word: i for i, word in enumerate(sorted(kept))}
     counts = [Counter(numbers[w] for w in words if w in numbers) for words in split]
