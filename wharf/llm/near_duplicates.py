@@ -221,3 +221,14 @@ def linked(documents: DataFrame, members: DataFrame, words: int, percent: int) -
         nodes = (found := materialize(found, "links")).select(F.explode(F.array("src", "dst")).alias("node")).distinct()
         found = components(nodes, found).select(F.col("node").alias("src"), F.col("component").alias("dst"))
     return found.select(F.col("src").alias("member"), F.col("dst").alias("root"))
+
+
+def keep_first(documents: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row of each class, the one with the smallest key, with the columns it came with."""
+    found = materialize(classes(documents, words, percent, key, text).select(key, "component_id"), "classes")
+    others = materialize(found.where(F.col(key) != F.col("component_id")).select(key).distinct(), "copies")
+    left = documents.join(others, key, "left_anti")
+    repeated = materialize(found.groupBy(key).count().where("count > 1").select(key), "repeated")
+    if not repeated.isEmpty():  # rows that share a key are of one class
+        left = left.join(repeated, key, "left_anti").union(left.join(repeated, key, "left_semi").dropDuplicates([key]))
+    return left.select(documents.columns)

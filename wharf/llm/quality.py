@@ -113,12 +113,29 @@ def thresholds(shared: DataFrame) -> DataFrame:
     return both.select("lang", "source", *map(fence, MARGINS))
 
 
-def judge(documents: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
-    """The measures of every document with ``kept``, the verdict of all rules."""
-    shared = shares(materialize(measures(documents, key, text, lang, source), "measures"))
-    limits = thresholds(shared).withColumnsRenamed({"lang": "__lang", "source": "__source"})
+def verdicts(shared: DataFrame, limits: DataFrame) -> DataFrame:
+    """Adds ``kept``: whether the fixed rules and the group's thresholds all hold."""
+    limits = materialize(limits, "thresholds").withColumnsRenamed({"lang": "__lang", "source": "__source"})
     same = F.col("lang").eqNullSafe(F.col("__lang")) & F.col("source").eqNullSafe(F.col("__source"))
     within = ~F.col("base_failed")
     for name in MARGINS:
         within = within & F.coalesce(F.col(name) <= F.col(f"most_{name}"), F.lit(True))
     return shared.join(limits, same, "left").withColumn("kept", within).drop("__lang", "__source")
+
+
+def judge(documents: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
+    """The measures of every document with ``kept``, the verdict of all rules."""
+    shared = shares(materialize(measures(documents, key, text, lang, source), "measures"))
+    return verdicts(shared, thresholds(shared))
+
+
+def keep_good(documents: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
+    """The rows that all rules keep, with the columns they came with.
+
+    Texts are measured once for the thresholds and once more for the verdict, which costs
+    less than shuffling them to join it.
+    """
+    limits = thresholds(shares(measures(documents, text, text, lang, source).drop(text)))
+    rows = documents.select(F.struct("*").alias("__row"), F.col(text).alias("__text"), F.col(lang).alias("__lang"), F.col(source).alias("__source"))
+    judged = verdicts(shares(measures(rows, "__row", "__text", "__lang", "__source")), limits)
+    return judged.where("kept").select("__row.*")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharf.llm import byte_bpe, language, licenses, near_duplicates, packing, quality, sharding, token_counts, toxicity
+from wharf.llm import byte_bpe, language, licenses, near_duplicates, neighbours, packing, quality, sharding, token_counts, toxicity
 from wharf.llm.batches import tokenizer_file
 
 
@@ -78,3 +78,9 @@ def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, tables: str) -> DataFrame:
     """Classes of documents whose sets of four-word shingles are at least 85 % similar."""
     return near_duplicates.classes(read(spark, tables, "documents"), words=4, percent=85)
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    embeddings = read(spark, tables, "embeddings")
+    return neighbours.neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), 20)

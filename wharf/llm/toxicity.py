@@ -168,3 +168,10 @@ def score(documents: DataFrame, model: Model, kept: dict[str, str], text: str =
         return {"score": pa.array([shared.value.score(t or "") for t in texts], pa.float64())}
 
     return map_texts(documents, kept, text, "score double", work)
+
+
+def keep_clean(documents: DataFrame, model: Model, text: str = "text", limit: float = 0.5) -> DataFrame:
+    """The rows that score below the limit, with the columns they came with."""
+    names = {f"__{i}": c for i, c in enumerate(documents.columns)}
+    clean = score(documents, model, names, text).where(F.col("score") < limit)
+    return clean.select(*(F.col(n).alias(c) for n, c in names.items()))
