@@ -1,8 +1,8 @@
 from wharf.operators import dump
 
 # A made-up dump line in the shape of the area dump.
-SAMPLE = ("INSERT INTO `md_region` VALUES (621224204, '迷坝乡', 621224, '迷坝', 4, 0, 105.78, 33.52, "
-          "105.79, 33.53, 105.7897757892442, 33.5256544949124);")
+SAMPLE = ("INSERT INTO `areas` VALUES (77001002, '云溪镇', 77001, '云溪', 4, 1, 111.5, 22.25, "
+          "111.75, 22.5, 111.625, 22.375);")
 
 
 def lines(spark, values):
@@ -19,10 +19,22 @@ def test_insert_line(spark):
         (1, "a, b", 0, 1, None, 1.0),
         (2, "Xi'an", 1, 2, 5.0, 6.0),
         (3, "Xi'an", 1, 2, 5.0, 6.0),
-        (621224204, "迷坝乡", 621224, 4, 105.7897757892442, 33.5256544949124),
+        (77001002, "云溪镇", 77001, 4, 111.625, 22.375),
     ]
 
 
+def test_odd_values_keep_the_line(spark):
+    # made-up lines: empty values, a very long name, a level beyond 32 bits
+    long = "名" * 100_000
+    values = [
+        "INSERT INTO t VALUES (1, '', 0, , 1, 0, , , , , , 6);",
+        f"INSERT INTO t VALUES (2, '{long}', 0, 's', 123456789012, 0, 1, 2, 3, 4, 5, 6);",
+        "INSERT INTO t VALUES (, 'x', 0, 's', 1, 0, 1, 2, 3, 4, 5, );",
+    ]
+    got = [tuple(r) for r in dump.area_rows(lines(spark, values)).collect()]
+    assert got == [(1, "", 0, 1, None, 6.0), (2, long, 0, None, 5.0, 6.0), (None, "x", 0, 1, 5.0, None)]
+
+
 def test_statement_kinds_match_ingest(spark, medium):
     df = spark.read.parquet(f"{medium}/area_dump_lines.parquet")
     kinds = {r.kind: r.lines for r in dump.statement_kinds(df).collect()}

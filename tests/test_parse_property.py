@@ -56,7 +56,7 @@ def test_dump_round_trip(spark, rows):
     lines = []
     for i, (area_id, name, doubled, lng, lat) in enumerate(rows):
         quoted = name.replace("'", "''") if doubled else name.replace("'", "\\'")
-        lines.append((f"INSERT INTO `md_region` VALUES ({area_id}, '{quoted}', {i}, 'short', 3, 0, "
+        lines.append((f"INSERT INTO `areas` VALUES ({area_id}, '{quoted}', {i}, 'short', 3, 0, "
                       f"1.5, 2.5, 3.5, 4.5, {lng!r}, {lat!r});",))
     df = spark.createDataFrame(lines, "line string")
     got = sorted(tuple(r) for r in dump.area_rows(df).collect())

@@ -2,6 +2,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from wharf.functions.dates import local_date
 from wharf.operators import parsing
 
 
@@ -108,3 +109,31 @@ def test_single_json_parse_in_plan(spark, small):
     lines = spark.read.parquet(f"{small}/event_log_lines.parquet")
     plan = parsing.classify_lines(lines)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+def test_one_complete_object_only(spark):
+    whole = json.dumps(payload())
+    broken = [whole + " garbage", whole + whole, whole + "," + whole, whole + "}", whole + "]", whole[:-1], "{", '"x"', "5"]
+    rows = classify(spark, [line(raw=p) for p in [*broken, f"  {whole} ", "{}"]]).collect()
+    assert [r.reject_reason for r in rows] == ["bad_json"] * len(broken) + [None, "missing_field"]
+
+
+def test_commit_time_must_be_a_whole_time(spark):
+    times = ["NaN", "abc", 1e30, "1e12", 1773.5, 10**18]
+    rows = classify(spark, [line(payload(commit_time=t)) for t in times]).collect()
+    assert [(r.reject_reason, r.commit_time) for r in rows[:3]] == [("missing_field", None)] * 3
+    assert [(r.reject_reason, r.commit_time) for r in rows[3:]] == [(None, 10**12), (None, 1773), (None, 10**18)]
+
+
+def test_numbers_keep_their_text(spark):
+    raw = json.dumps(payload()).replace('"appVer": "1.0"', '"appVer": 1.10').replace('"carrier": "x"', '"carrier" : 1e3')
+    raw = raw.replace('"title": "phones are a bargain"', '"p": 1.50, "q": {"r": 2.50, "s": "2.50"}, "t": "\\"k\\": 1.50, x", "n": 7')
+    row = classify(spark, [line(raw=raw)]).collect()[0]
+    assert (row.appVer, row.carrier) == ("1.10", "1e3")
+    kept = {k: row.event[k] for k in "pqtn"}
+    assert kept == {"p": "1.50", "q": '{"r":2.50,"s":"2.50"}', "t": '"k": 1.50, x', "n": "7"}
+
+
+def test_far_times_have_no_date(spark):
+    times = spark.createDataFrame([(10**18,), (-(10**18),), (0,)], "t long")
+    assert [r[0] for r in times.select(local_date(F.col("t"), "Asia/Shanghai")).collect()] == [None, None, "1970-01-01"]

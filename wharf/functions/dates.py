@@ -12,9 +12,14 @@ from pyspark.sql import functions as F
 DEFAULT_TZ = "UTC"
 
 
+# The years 1 to 9999, less a day at each end for the zones.
+_FIRST_MS, _LAST_MS = -62_135_510_400_000, 253_402_214_400_000
+
+
 def local_timestamp(epoch_ms: Column, tz: str) -> Column:
-    """Wall-clock TIMESTAMP_NTZ of ``epoch_ms`` in zone ``tz``."""
-    utc = F.timestamp_add("MILLISECOND", epoch_ms, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    """Wall-clock TIMESTAMP_NTZ of ``epoch_ms`` in zone ``tz``; NULL outside the years 1 to 9999."""
+    known = F.when(epoch_ms.between(_FIRST_MS, _LAST_MS), epoch_ms)
+    utc = F.timestamp_add("MILLISECOND", known, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
 
 

@@ -21,15 +21,16 @@ from wharf.functions.numbers import decimal_or_null, integer_or_null, unquote
 from wharf.plans.workspace import materialize
 
 VALUE_COUNT = 12
-# One value of a VALUES list: a quoted string (with \' or '' escapes) or bare text.
-_VALUE = r"'(?:[^'\\]|\\.|'')*'|[^,'\s][^,']*"
+# A comma and the value after it: a quoted string (with \' or '' escapes), bare text or nothing.
+# Possessive repeats keep the matcher's stack flat for names of any length.
+_VALUE = r",\s*+('(?:[^'\\]|\\.|'')*+'|[^,']*+)"
 _INSERT = r"(?i)^\s*INSERT\s+INTO\b"
 _LIST = r"\((.*)\)\s*;?\s*$"
 
 
 def _values(line: Column) -> Column:
     body = F.regexp_extract(line, _LIST, 1)
-    return F.transform(F.regexp_extract_all(body, F.lit(_VALUE), 0), lambda v: F.trim(v))
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), body), F.lit(_VALUE), 1), lambda v: F.trim(v))
 
 
 def _unescape(text: Column) -> Column:
@@ -62,7 +63,7 @@ def area_rows(lines: DataFrame) -> DataFrame:
         _integer_value(F.get(v, 0)).alias("id"),
         F.when(F.get(v, 1) != "NULL", _unescape(F.get(v, 1))).alias("name"),
         _integer_value(F.get(v, 2)).alias("parent_id"),
-        _integer_value(F.get(v, 4)).cast("int").alias("level"),
+        _integer_value(F.get(v, 4)).try_cast("int").alias("level"),
         _number_value(F.get(v, 10)).alias("lng"),
         _number_value(F.get(v, 11)).alias("lat"),
     )

@@ -8,7 +8,7 @@ first failing check wins:
 ``missing_field``  u, u.phone, u.app, u.loc or event is absent or not an object,
                    or commit_time / longitude / latitude is absent, null or not
                    a number (JSON number or text holding a decimal number;
-                   ``"NaN"`` counts as a number);
+                   ``"NaN"`` counts as a coordinate, and a time must fit a bigint);
 ``no_identity``    every identifier is empty (see ``has_identity``);
 ``bad_coordinate`` latitude or longitude out of range, or NaN.
 
@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wharf.functions.numbers import decimal_or_null, integer_or_null, is_decimal_text
 from wharf.functions.strings import has_visible_char, identity_text
@@ -43,6 +44,35 @@ def payload_text(value: Column) -> Column:
     return F.when(pos > 0, F.substr(value, pos + F.lit(len(DELIMITER))))
 
 
+# The parser rewrites fractions and exponents (1.10 becomes 1.1).  Those that follow a key
+# are passed to it as text instead, behind a private-use character that marks them.
+_MARK = "\ue000"
+_WRITTEN_NUMBER = (
+    r'("[^"\\]*+(?:\\.[^"\\]*+)*+"\s*+:\s*+)'
+    r"(-?\d++(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++))(?=\s*[,}])"
+)
+# Parsed only if nothing but the payload stands before it.
+_END = "payload_end"
+_ENVELOPE_SCHEMA = T.StructType([T.StructField("j", PAYLOAD_SCHEMA), T.StructField(_END, T.IntegerType())])
+
+
+def _parsed(payload: Column) -> Column:
+    """The payload and, if it is one complete JSON value without more text, its end marker."""
+    marked = F.regexp_replace(payload, _WRITTEN_NUMBER, f'$1"{_MARK}$2"')
+    return F.from_json(F.concat(F.lit('{"j":'), marked, F.lit(f',"{_END}":1}}')), _ENVELOPE_SCHEMA)
+
+
+def _as_written(text: Column) -> Column:
+    """A string leaf without the mark of a number."""
+    return F.replace(text, F.lit(_MARK), F.lit(""))
+
+
+def _nested_as_written(text: Column) -> Column:
+    """An event value whose numbers, also those inside nested JSON, are bare again."""
+    bare = F.regexp_replace(text, f'"?{_MARK}([-+.0-9eE]+)"?', "$1")
+    return F.when(F.contains(text, F.lit(_MARK)), bare).otherwise(text)
+
+
 def _number_text_ok(text: Column) -> Column:
     return is_decimal_text(text) | (text == F.lit("NaN"))
 
@@ -61,7 +91,8 @@ def _last_key_wins(event: Column) -> Column:
             lambda x: x["key"] == e["key"],
         ),
     )
-    return F.when(event.isNotNull(), F.map_from_entries(kept))
+    last = F.transform_values(F.map_from_entries(kept), lambda k, v: _nested_as_written(v))
+    return F.when(event.isNotNull(), last)
 
 
 def has_identity() -> Column:
@@ -88,31 +119,26 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         "value",
         (F.col("_payload").isNotNull()).alias("_has_delim"),
         F.inline(
-            F.array(
-                F.struct(
-                    F.json_object_keys("_payload").isNotNull().alias("_is_object"),
-                    F.from_json("_payload", PAYLOAD_SCHEMA).alias("j"),
-                )
-            )
+            F.array(_parsed(F.col("_payload")))
         ),
     )
     j = F.col("j")
     u = j["u"]
-    lng_text = u["loc"]["longtitude"]
-    lat_text = u["loc"]["latitude"]
-    time_text = j["commit_time"]
+    lng_text = _as_written(u["loc"]["longtitude"])
+    lat_text = _as_written(u["loc"]["latitude"])
+    time_text = _as_written(j["commit_time"])
     columns = {
-        "cookieid": u["cookieid"],
-        "account": u["account"],
-        **{f: u["phone"][f] for f in PHONE_FIELDS},
-        **{f: u["app"][f] for f in APP_FIELDS},
-        "areacode": u["loc"]["areacode"],
+        "cookieid": _as_written(u["cookieid"]),
+        "account": _as_written(u["account"]),
+        **{f: _as_written(u["phone"][f]) for f in PHONE_FIELDS},
+        **{f: _as_written(u["app"][f]) for f in APP_FIELDS},
+        "areacode": _as_written(u["loc"]["areacode"]),
         "longtitude": _number(lng_text),
         "latitude": _number(lat_text),
-        "carrier": u["loc"]["carrier"],
-        "netType": u["loc"]["netType"],
-        "sessionId": u["sessionId"],
-        "eventType": j["logType"],
+        "carrier": _as_written(u["loc"]["carrier"]),
+        "netType": _as_written(u["loc"]["netType"]),
+        "sessionId": _as_written(u["sessionId"]),
+        "eventType": _as_written(j["logType"]),
         "commit_time": integer_or_null(time_text),
         "event": _last_key_wins(j["event"]),
     }
@@ -122,7 +148,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         & u["app"].isNotNull()
         & u["loc"].isNotNull()
         & j["event"].isNotNull()
-        & _number_text_ok(time_text)
+        & integer_or_null(time_text).isNotNull()
         & _number_text_ok(lng_text)
         & _number_text_ok(lat_text)
     )
@@ -131,7 +157,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         "source_file",
         "value",
         "_has_delim",
-        "_is_object",
+        (F.col(_END).isNotNull() & j.isNotNull()).alias("_is_object"),
         F.coalesce(fields_ok, F.lit(False)).alias("_fields_ok"),
         *[expr.alias(name) for name, expr in columns.items()],
     )
