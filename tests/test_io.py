@@ -2,6 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from wharf.operators import parsing
 from wharf.plans import areas, ingest, traffic, warehouse
 from wharf.plans.workspace import fresh_dir
 from wharf.schemas import ODS_COLUMNS
@@ -44,6 +45,23 @@ def test_ods_job_rerun_and_compaction(spark, small):
     assert exported == expected.filter(~F.col("province").rlike(r"\P{javaWhitespace}")).count()
 
 
+def test_corrected_rerun_leaves_no_old_rows(spark, small):
+    dims = ingest.load_dimensions(spark, small)
+    root = fresh_dir(spark, "test-rerun")
+    paths = ingest.IngestPaths(f"{root}/ods", f"{root}/q", f"{root}/u")
+    day, other = "2026-03-05", "2026-03-06"
+    lines = ingest.read_lines(spark, small, [day, other])
+    ingest.run_ingest(lines, dims, paths)
+    bad = lines.withColumn("value", F.lit("not an event"))
+    ods_before = ingest.read_ods(spark, paths.ods).filter(f"dt = '{other}'").count()
+    ingest.run_ingest(bad.filter(f"log_day = '{day}'"), dims, paths)
+    assert {r.dt: r["count"] for r in ingest.read_ods(spark, paths.ods).groupBy("dt").count().collect()} == {other: ods_before}
+    assert spark.read.text(paths.unresolved).filter(f"dt = '{day}'").count() == 0
+    good = parsing.classify_lines(lines).filter("reject_reason IS NULL").select("log_day", "source_file", "value")
+    ingest.run_ingest(good, dims, paths)
+    assert ingest.read_quarantine(spark, paths.quarantine).count() == 0
+
+
 def test_traffic_roundtrip(spark, small):
     built = traffic.traffic_detail(warehouse._ods(spark, small), traffic.load_rules(spark, small), "Asia/Shanghai")
     assert same_rows(warehouse.traffic_parquet_roundtrip(spark, small), built)

@@ -1,8 +1,9 @@
+import pytest
 import regex
 from pyspark.sql import functions as F
 
-from wharf.operators import keywords
-from wharf.plans import warehouse
+from wharf.operators import bounded, keywords
+from wharf.plans import text, warehouse
 
 
 def test_title_keyword_examples(spark):
@@ -78,3 +79,22 @@ def test_join_paths_match_inline_paths(spark, medium):
     regex_tokens = {r.doc_id: r.t for r in texts.select("doc_id", keywords.tokenize(F.col("body"), pattern).alias("t")).collect()}
     join_tokens = {r.doc_id: r.tokens for r in segmentation.segment_by_join(texts, lex, "doc_id", "body").collect()}
     assert join_tokens == regex_tokens
+
+
+@pytest.mark.parametrize(
+    "query",
+    [warehouse.title_keywords, warehouse.title_keywords_lexicon, text.document_word_tokens, text.word_count,
+     text.word_count_sql, text.document_keywords, text.document_summary],
+)
+def test_queries_do_not_depend_on_word_list_size(spark, small, monkeypatch, query):
+    expected = sorted(map(tuple, query(spark, small).collect()))
+    monkeypatch.setattr(bounded, "INLINE_MAX_VALUES", 1)
+    assert sorted(map(tuple, query(spark, small).collect())) == expected
+
+
+def test_han_numerals_end_a_token_with_any_lexicon_size(spark, monkeypatch):
+    lexicon = spark.createDataFrame([("二〇",), ("数据",)], "word string")
+    texts = spark.createDataFrame([(1, "二〇二六年数据")], "id long, t string")
+    for limit in (100, 0):
+        monkeypatch.setattr(bounded, "INLINE_MAX_VALUES", limit)
+        assert keywords.tokens_of(texts, lexicon, "id", "t").first().tokens == ["二", "二", "六", "年", "数据"]

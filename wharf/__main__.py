@@ -70,7 +70,7 @@ def run_traffic(spark: SparkSession, args: argparse.Namespace) -> None:
         ods = ods.filter(F.col("dt").isin(*args.day))
     raw_rules = files.read_url_rules_csv(spark, args.rules_csv) if args.rules_csv else spark.read.parquet(args.rules)
     rule_dict = urls.rule_dictionary(raw_rules).cache()
-    traffic.write_traffic(traffic.traffic_detail(ods, rule_dict, args.tz), args.out)
+    traffic.write_traffic(traffic.traffic_detail(ods, rule_dict, args.tz), args.out, args.day)
 
 
 def run_area_dump(spark: SparkSession, args: argparse.Namespace) -> None:

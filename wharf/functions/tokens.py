@@ -19,11 +19,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD_PATTERN = r"[\p{L}\p{Nd}]+"
-_HAN = r"\p{IsHan}"
+# Han characters that are letters; others, such as the ideographic zero, end a token.
+_HAN = r"[\p{IsHan}&&[\p{L}\p{Nd}]]"
 # Letters and digits that are not Han: the non-Han parts of a token stay whole.
 _NON_HAN_WORD = r"[\p{L}\p{Nd}&&[^\p{IsHan}]]+"
-# Lexicon entries usable for matching: made only of Han characters.
-ALL_HAN_PATTERN = r"^\p{IsHan}+$"
+# Lexicon entries usable for matching: made only of Han letters.
+ALL_HAN_PATTERN = rf"^{_HAN}+$"
 
 
 def word_tokens(text: Column) -> Column:

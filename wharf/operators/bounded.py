@@ -31,8 +31,9 @@ class TooLarge(ValueError):
     """A dimension exceeded the bound for being inlined into an expression."""
 
 
-def small_values(df: DataFrame, column: str, max_values: int = INLINE_MAX_VALUES) -> list:
-    """Distinct values of ``column``, refusing more than ``max_values`` of them."""
+def small_values(df: DataFrame, column: str, max_values: int | None = None) -> list:
+    """Distinct values of ``column``, refusing more than ``max_values`` (the inline bound) of them."""
+    max_values = INLINE_MAX_VALUES if max_values is None else max_values
     rows = df.select(column).distinct().limit(max_values + 1).collect()
     if len(rows) > max_values:
         raise TooLarge(f"{column}: more than {max_values} distinct values")

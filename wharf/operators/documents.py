@@ -13,18 +13,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharf.functions.tokens import keep_keywords, lexicon_tokens
 from wharf.operators import textrank
+from wharf.operators.keywords import candidate_words, tokens_of
 
 SENTENCE_MARKS = "。！？.!?"
 _SENTENCE = f"[^{SENTENCE_MARKS}]*[{SENTENCE_MARKS}]|[^{SENTENCE_MARKS}]+"
 _EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
 
 
-def word_tokens(articles: DataFrame, pattern: str) -> DataFrame:
+def word_tokens(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
     """One row per token of each body: ``doc_id, position, token`` (position from 0)."""
-    tokens = lexicon_tokens(F.col("body"), pattern)
-    return articles.select("doc_id", F.posexplode(tokens).alias("position", "token")).select(
+    tokens = tokens_of(articles, lexicon, "doc_id", "body")
+    return tokens.select("doc_id", F.posexplode("tokens").alias("position", "token")).select(
         "doc_id", F.col("position").cast("int"), "token"
     )
 
@@ -61,11 +61,6 @@ def sentences(articles: DataFrame) -> DataFrame:
     )
 
 
-def candidates(text: Column, pattern: str, stops: list[str]) -> Column:
-    """Candidate words of ``text``: tokens longer than one code point that are no stop word."""
-    return keep_keywords(lexicon_tokens(text, pattern), stops)
-
-
 def keyword_ranks(docs: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` words per document; ``docs`` has ``doc_id`` and ``words`` (candidate array)."""
     schema = "doc_id bigint, rank int, word string, score double"
@@ -82,16 +77,23 @@ def summary_ranks(docs: DataFrame, k: int = 3) -> DataFrame:
     return docs.select("doc_id", "sentences", "word_sets").mapInPandas(textrank.summary_batches(k), schema)
 
 
-def keyword_input(articles: DataFrame, pattern: str, stops: list[str]) -> DataFrame:
+def keyword_input(articles: DataFrame, lexicon: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Per article, ``doc_id`` and its candidate words in order, for ``keyword_ranks``."""
-    return articles.select("doc_id", candidates(F.col("body"), pattern, stops).alias("words"))
+    return candidate_words(articles, stop_words, lexicon, "doc_id", "body")
 
 
-def summary_input(articles: DataFrame, pattern: str, stops: list[str]) -> DataFrame:
-    """Per article, its sentences and each sentence's distinct candidate words, for ``summary_ranks``."""
-    sents = sentence_array(F.col("body"))
-    return articles.select(
+def summary_input(articles: DataFrame, lexicon: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Per article, its sentences and each sentence's distinct candidate words, for ``summary_ranks``.
+
+    Sentences are rows while their words are found, so word lists of any size work.
+    """
+    rows = articles.select("doc_id", F.posexplode(sentence_array(F.col("body"))).alias("position", "sentence"))
+    keyed = rows.select(F.struct("doc_id", "position", "sentence").alias("key"), "sentence")
+    words = candidate_words(keyed, stop_words, lexicon, "key", "sentence")
+    found = F.struct("key.position", "key.sentence", F.array_distinct("words").alias("words"))
+    ordered = words.groupBy("key.doc_id").agg(F.array_sort(F.collect_list(found)).alias("s"))
+    return ordered.select(
         "doc_id",
-        sents.alias("sentences"),
-        F.transform(sents, lambda s: F.array_distinct(candidates(s, pattern, stops))).alias("word_sets"),
+        F.transform("s", lambda x: x["sentence"]).alias("sentences"),
+        F.transform("s", lambda x: x["words"]).alias("word_sets"),
     )

@@ -16,17 +16,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wharf.functions.strings import is_blank
 from wharf.operators import geo, keywords, parsing
-from wharf.operators.bounded import INLINE_MAX_VALUES, TooLarge
+from wharf.operators.bounded import TooLarge
 from wharf.schemas import ODS_COLUMNS, ODS_SCHEMA, REJECT_SCHEMA
 from wharf.sources import tables as T
 
 
+# More words than a list can have here.
+UNBOUNDED = 2**31 - 2
+
+
 @dataclass
 class Dimensions:
     """Lookup inputs of the ingest, already reduced to their lookup form.
@@ -49,7 +52,7 @@ class Dimensions:
 
 
 def load_dimensions(
-    spark: SparkSession, tables_dir: str, with_lexicon: bool = False, inline_limit: int = INLINE_MAX_VALUES
+    spark: SparkSession, tables_dir: str, with_lexicon: bool = False, inline_limit: int | None = None
 ) -> Dimensions:
     """Read and reduce the lookup dimensions.
 
@@ -80,13 +83,19 @@ def load_dimensions(
     )
 
 
+def inlined_word_lists(dims: Dimensions) -> tuple[list[str], str | None]:
+    """Stop words and lexicon pattern of any size, for streams: they cannot join title tables."""
+    if dims.inline_keywords:
+        return dims.stops, dims.lexicon_pattern
+    stops = keywords.stop_list(dims.stop_words, UNBOUNDED)
+    return stops, None if dims.lexicon is None else keywords.lexicon_regex(dims.lexicon, UNBOUNDED)
+
+
 def ods_from_accepted(accepted: DataFrame, dims: Dimensions) -> DataFrame:
     """Enrich and tag accepted events (``log_day`` + event columns) into ODS rows."""
     placed = geo.enrich(accepted, dims.biz, dims.area)
-    if dims.inline_keywords:
-        tagged = keywords.tag_event_titles(placed, dims.stops, dims.lexicon_pattern)
-    elif accepted.isStreaming:
-        raise ValueError("streaming ingest needs stop words and lexicon within the inline bound")
+    if dims.inline_keywords or accepted.isStreaming:
+        tagged = keywords.tag_event_titles(placed, *inlined_word_lists(dims))
     else:
         titles = placed.select(F.col("event").getItem("title").alias("title"))
         table = keywords.keyword_table_by_join(titles, dims.stop_words, dims.lexicon)
@@ -107,14 +116,31 @@ def read_lines(spark: SparkSession, tables_dir: str, days: list[str] | None = No
     return T.spread_over_cores(lines, cluster_by=["log_day"], spread_by=["value"])
 
 
-def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Write ``df`` as Parquet partitioned by ``partition_col``, replacing only the partitions it holds."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+def write_partitions(
+    df: DataFrame, path: str, partition_col: str, days: list[str] | None = None, file_format: str = "parquet"
+) -> None:
+    """Write ``df`` partitioned by ``partition_col``, replacing the partitions it holds and no others.
+
+    With ``days``, each of those days is replaced: one that holds rows from an
+    earlier run but receives none now becomes empty.
+    """
+    spark = df.sparkSession
+    written = Observation()
+    seen = df.observe(written, F.collect_set(F.col(partition_col)).alias("days"))
+    writer = seen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(partition_col).format(file_format).save(path)
+    if days is None:
+        return
+    nothing = spark.createDataFrame([], df.drop(partition_col).schema)
+    for day in sorted(set(days) - set(written.get["days"])):
+        folder = f"{path}/{partition_col}={day}"
+        if _exists(spark, folder):
+            nothing.write.mode("overwrite").format(file_format).save(folder)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(where)
 
 
 def read_ods(spark: SparkSession, path: str) -> DataFrame:
@@ -127,13 +153,13 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(REJECT_SCHEMA).parquet(path).select("log_day", "source_file", "value", "reject_reason")
 
 
-def export_unresolved(ods: DataFrame, path: str) -> None:
+def export_unresolved(ods: DataFrame, path: str, days: list[str] | None = None) -> None:
     """Write unresolved coordinates as ``lng,lat`` text lines, one folder per batch day."""
     points = ods.filter(is_blank(F.col("province"))).select(
         F.concat_ws(",", F.col("longtitude").cast("string"), F.col("latitude").cast("string")).alias("value"),
         "dt",
     )
-    points.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").text(path)
+    write_partitions(points, path, "dt", days, "text")
 
 
 @dataclass
@@ -147,18 +173,16 @@ def run_ingest(lines: DataFrame, dims: Dimensions, paths: IngestPaths) -> None:
     """Ingest a batch of lines: ODS, quarantine and unresolved export.
 
     Each output replaces exactly the partitions of the batch's days, so a
-    rerun changes nothing.  The parse is kept on disk for the three writes
-    (recomputed from the input if an executor holding it is lost) and
-    released afterwards; the broadcast lookups are cheap to repeat.
+    rerun changes nothing and a corrected rerun leaves no old rows.  ODS rows
+    and rejects are written in one pass each, without a copy of the log in
+    between; unresolved points are read back from the written ODS.
     """
-    classified = parsing.classify_lines(lines).persist(StorageLevel.DISK_ONLY)
-    try:
-        ods = ods_from_accepted(parsing.accepted_events(classified), dims)
-        write_partitions(ods, paths.ods, "dt")
-        write_partitions(parsing.rejected_lines(classified), paths.quarantine, "log_day")
-        export_unresolved(ods, paths.unresolved)
-    finally:
-        classified.unpersist()
+    days = [r["log_day"] for r in lines.select("log_day").distinct().collect()]
+    classified = parsing.classify_lines(lines)
+    write_partitions(ods_from_accepted(parsing.accepted_events(classified), dims), paths.ods, "dt", days)
+    write_partitions(parsing.rejected_lines(classified), paths.quarantine, "log_day", days)
+    written = read_ods(lines.sparkSession, paths.ods).filter(F.col("dt").isin(days))
+    export_unresolved(written, paths.unresolved, days)
 
 
 def compact_partition(spark: SparkSession, ods_path: str, staging_path: str, day: str, max_files: int) -> None:

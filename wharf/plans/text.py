@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wharf.operators import documents, keywords
+from wharf.operators import documents
 from wharf.sources import tables as T
 
 
@@ -15,17 +15,13 @@ def _articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.read_spread(spark, tables_dir, T.ARTICLES).select("doc_id", "body")
 
 
-def _pattern(spark: SparkSession, tables_dir: str) -> str:
-    return keywords.lexicon_regex(T.read_table(spark, tables_dir, T.LEXICON_WORDS))
-
-
-def _stops(spark: SparkSession, tables_dir: str) -> list[str]:
-    return keywords.stop_list(T.read_table(spark, tables_dir, T.STOP_WORDS))
+def _word_lists(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    return T.read_table(spark, tables_dir, T.LEXICON_WORDS), T.read_table(spark, tables_dir, T.STOP_WORDS)
 
 
 def document_word_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every article body with positions, Han runs segmented by the lexicon."""
-    return documents.word_tokens(_articles(spark, tables_dir), _pattern(spark, tables_dir))
+    return documents.word_tokens(_articles(spark, tables_dir), T.read_table(spark, tables_dir, T.LEXICON_WORDS))
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,13 +41,13 @@ def document_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Each article's ``k`` most central words by TextRank over word co-occurrence."""
-    docs = documents.keyword_input(_articles(spark, tables_dir), _pattern(spark, tables_dir), _stops(spark, tables_dir))
+    docs = documents.keyword_input(_articles(spark, tables_dir), *_word_lists(spark, tables_dir))
     return documents.keyword_ranks(docs, k)
 
 
 def document_summary(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """Each article's ``k`` most central sentences by TextRank over sentence similarity."""
-    docs = documents.summary_input(_articles(spark, tables_dir), _pattern(spark, tables_dir), _stops(spark, tables_dir))
+    docs = documents.summary_input(_articles(spark, tables_dir), *_word_lists(spark, tables_dir))
     return documents.summary_ranks(docs, k)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wharf.functions.dates import DEFAULT_TZ, local_date
 from wharf.operators import urls
+from wharf.plans.ingest import write_partitions
 from wharf.schemas import DWD_COLUMNS, DWD_SCHEMA
 from wharf.sources import tables as T
 
@@ -46,9 +47,9 @@ def traffic_detail(ods: DataFrame, rule_dict: DataFrame, tz: str = DEFAULT_TZ) -
     return categorised.withColumn("dateStr", local_date(F.col("commit_time"), tz)).select(*DWD_COLUMNS)
 
 
-def write_traffic(dwd: DataFrame, path: str) -> None:
-    """Write DWD partitioned by ``dt``, replacing only the batch's partitions."""
-    dwd.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(path)
+def write_traffic(dwd: DataFrame, path: str, days: list[str] | None = None) -> None:
+    """Write DWD partitioned by ``dt``; with ``days``, each of them is replaced, also by nothing."""
+    write_partitions(dwd, path, "dt", days)
 
 
 def read_traffic(spark: SparkSession, path: str) -> DataFrame:

@@ -203,15 +203,14 @@ def _titles_of_accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def title_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keywords of each distinct title of accepted events."""
-    stops = keywords.stop_list(T.read_table(spark, tables_dir, T.STOP_WORDS))
-    return keywords.title_keyword_table(_titles_of_accepted(spark, tables_dir), stops)
+    stop_words = T.read_table(spark, tables_dir, T.STOP_WORDS)
+    return keywords.title_keyword_table(_titles_of_accepted(spark, tables_dir), stop_words)
 
 
 def title_keywords_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keywords of each distinct title, with Han runs segmented by the lexicon."""
-    stops = keywords.stop_list(T.read_table(spark, tables_dir, T.STOP_WORDS))
-    pattern = keywords.lexicon_regex(T.read_table(spark, tables_dir, T.LEXICON_WORDS))
-    return keywords.title_keyword_table(_titles_of_accepted(spark, tables_dir), stops, pattern)
+    stop_words, lexicon = (T.read_table(spark, tables_dir, t) for t in (T.STOP_WORDS, T.LEXICON_WORDS))
+    return keywords.title_keyword_table(_titles_of_accepted(spark, tables_dir), stop_words, lexicon)
 
 
 def keyword_trends_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
