@@ -35,18 +35,21 @@ LEAST_DIFFERENCE = 4.5
 #: A mean over hundreds of words is small; this brings it to the scale of one.
 SCALE = 30.0
 #: Word scores that a task's process keeps before it starts anew.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
 _MARKS = re.compile(r"[\W_]+")
 
 
-def subwords(word: str) -> array:
-    """Buckets of a word's character n-grams; letters and digits count, case does not."""
+def grams_of(word: str) -> set[str]:
+    """A word's character n-grams and itself; letters and digits count, case does not."""
     framed = f"<{_MARKS.sub('', word.lower())}>"
     if len(framed) == 2:
-        return array("H")
-    found = {framed} | {framed[i : i + n] for n in GRAM_LENGTHS for i in range(len(framed) - n + 1)}
-    return array("H", (zlib.crc32(gram.encode("utf-8", "replace")) % BUCKETS for gram in sorted(found)))
+        return set()
+    return {framed, *(framed[i : i + n] for n in GRAM_LENGTHS for i in range(len(framed) - n + 1))}
+
+
+def bucket(gram: str) -> int:
+    return zlib.crc32(gram.encode("utf-8", "replace")) % BUCKETS
 
 
 class Bags:
@@ -71,27 +74,31 @@ class Bags:
         return out
 
 
-class Model:
-    """What training leaves: one number for each subword bucket, and a bias."""
+class Model(dict):
+    """What training leaves: one number for each telling n-gram, and a bias.
+
+    As a dictionary it holds the scores of the words met so far.
+    """
 
-    def __init__(self, weights: np.ndarray, bias: float) -> None:
-        self.weights, self.bias, self.words = weights, bias, {}
+    def __init__(self, weights: dict[str, float], bias: float) -> None:
+        super().__init__()
+        self.weights, self.bias = weights, bias
 
-    def word(self, word: str) -> float:
-        if len(self.words) >= CACHED_WORDS:
-            self.words.clear()
-        buckets = subwords(word)
-        score = self.words[word] = float(self.weights[buckets].mean()) if buckets else 0.0
+    def __missing__(self, word: str) -> float:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        grams, known = grams_of(word), self.weights
+        score = self[word] = sum(known[g] for g in grams if g in known) / max(1, len(grams))
         return score
 
     def score(self, text: str) -> float:
         """The probability of the toxic class."""
-        words, known = text.split(), self.words
-        total = sum(known[w] if w in known else self.word(w) for w in words)
-        return float(1 / (1 + np.exp(-np.clip(self.bias + SCALE * total / max(1, len(words)), -500, 500))))
+        words = text.lower().split()
+        mean = sum(map(self.__getitem__, words)) / max(1, len(words))
+        return float(1 / (1 + np.exp(-np.clip(self.bias + SCALE * mean, -500, 500))))
 
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"words": {}}
+    def __reduce__(self) -> tuple:
+        return Model, (self.weights, self.bias)
 
 
 def telling_buckets(documents: Iterator[np.ndarray], toxic: np.ndarray) -> np.ndarray:
@@ -111,9 +118,9 @@ def train(texts: list[str], toxic: list[int], steps: int = 60, rate: float = 0.1
     y = np.asarray(toxic, np.float32)
     if len(y) == 0 or y.min() == y.max():
         share = float(np.clip(y.mean() if len(y) else 0, 1e-9, 1 - 1e-9))
-        return Model(np.zeros(BUCKETS, np.float32), float(np.log(share / (1 - share))))
-    split = [text.split() for text in texts]
-    grams = {word: subwords(word) for word in {w for words in split for w in words}}
+        return Model({}, float(np.log(share / (1 - share))))
+    split = [text.lower().split() for text in texts]
+    grams = {word: array("H", map(bucket, sorted(grams_of(word)))) for word in {w for words in split for w in words}}
     telling = telling_buckets((np.unique(np.concatenate([array("H"), *(grams[w] for w in set(words))]).astype(int)) for words in split), y)
     kept = {word: k for word, found in grams.items() if (k := [g for g in found if telling[g]])}
     numbers = {word: i for i, word in enumerate(sorted(kept))}
@@ -143,7 +150,9 @@ def train(texts: list[str], toxic: list[int], steps: int = 60, rate: float = 0.1
             second += 0.001 * (slope**2 - second)
             value -= rate * (first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8) + decay * value)
     towards = values["softmax"][:, 1] - values["softmax"][:, 0]
-    return Model(values["embeddings"] @ towards, float(values["bias"][1] - values["bias"][0]))
+    weights = values["embeddings"] @ towards
+    learned = {g: float(weights[bucket(g)]) for word in kept for g in grams_of(word) if telling[bucket(g)]}
+    return Model(learned, float(values["bias"][1] - values["bias"][0]))
 
 
 def fit(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", per_class: int = SAMPLE_PER_CLASS) -> Model:
