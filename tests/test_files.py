@@ -1,4 +1,5 @@
 from wharf.plans.workspace import fresh_dir
+from wharf.plans import warehouse
 from wharf.sources import files, logs
 
 
@@ -28,3 +29,17 @@ def test_log_lines_carry_their_file(spark, small):
     back = files.read_log_lines(spark, root)
     assert back.count() == lines.count()
     assert all(r.source_file.endswith(".gz") and f"log_day={r.log_day}/" in r.source_file for r in back.limit(50).collect())
+
+
+def test_rules_survive_a_csv_file(spark, tmp_path):
+    values = [None, "", " a ", "a,b", 'say "x"', "back\\slash", "two\nlines", "cr\r\nlf", "#", "\\", '"', "NULL"]
+    rules = spark.createDataFrame([(a, b) for a in values for b in values] * 2, "prefix string, ct string")
+    files.write_url_rules_csv(rules, str(tmp_path / "rules"))
+    back = files.read_url_rules_csv(spark, str(tmp_path / "rules"))
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, rules.collect()))
+
+
+def test_categories_from_a_csv_file(spark, small):
+    rows = warehouse.url_category_csv_scan(spark, small).collect()
+    assert sorted((r.url, r.urlct) for r in rows) == sorted(map(tuple, warehouse.url_category(spark, small).collect()))
+    assert all(r.prefix is None or r.url.startswith(r.prefix) for r in rows)

@@ -40,6 +40,7 @@ def identifiers(events: DataFrame) -> DataFrame:
 def star_edges(id_sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct nodes and distinct edges (``src > dst``) linking each identifier to its row's least one."""
     sets = id_sets.filter(F.size("ids") >= 1).select(F.array_distinct("ids").alias("ids")).distinct()
+    sets = materialize(sets, "id-sets")  # read for nodes and for edges
     nodes = sets.select(F.explode("ids").alias("node")).distinct()
     least = F.array_min("ids")
     edges = (
@@ -66,10 +67,10 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return rewired.union(to_min).filter(F.col("src") != F.col("dst")).distinct()
 
 
-def components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, component`` for every node; component = least node name of its component."""
     current = materialize(edges, "edges")
-    for _ in range(max_rounds):
+    while True:
         after = materialize(_small_star(_large_star(current)), "edges")
         changed = (
             after.join(current, ["src", "dst"], "left_anti").limit(1).count()
@@ -78,8 +79,6 @@ def components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> Dat
         current = after
         if changed == 0:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     # After convergence every non-root node points straight at its component's least node.
     labels = current.groupBy("src").agg(F.min("dst").alias("component"))
     return nodes.join(labels, nodes["node"] == labels["src"], "left").select(

@@ -70,9 +70,7 @@ def _winning_rule_by_join(df: DataFrame, url_col: str, rule_dict: DataFrame) ->
     )
     hits = cands.join(broadcast_if_small(rule_dict), F.col("_cand") == F.col("prefix"))
     best = hits.groupBy("_u").agg(F.max_by(F.struct("prefix", "ct"), F.col("_l")).alias("_w"))
-    lookup = broadcast_if_small(
-        best.select("_u", F.col("_w.prefix").alias("_rule_prefix"), F.col("_w.ct").alias("_rule_ct"))
-    )
+    lookup = best.select("_u", F.col("_w.prefix").alias("_rule_prefix"), F.col("_w.ct").alias("_rule_ct"))
     return df.join(lookup, F.col(url_col) == F.col("_u"), "left").drop("_u")
 
 
@@ -81,8 +79,17 @@ def categorise(
 ) -> DataFrame:
     """Add ``out_col``: the category of the longest matching prefix, else ``其他``."""
     matched = with_winning_rule(df, url_col, rule_dict, max_lengths)
-    ct = F.when(F.col("_rule_prefix").isNotNull(), F.coalesce(F.col("_rule_ct"), F.lit(OTHER))).otherwise(F.lit(OTHER))
-    return matched.withColumn(out_col, ct).drop("_rule_prefix", "_rule_ct")
+    return matched.withColumn(out_col, _category()).drop("_rule_prefix", "_rule_ct")
+
+
+def _category() -> Column:
+    return F.when(F.col("_rule_prefix").isNotNull(), F.coalesce(F.col("_rule_ct"), F.lit(OTHER))).otherwise(F.lit(OTHER))
+
+
+def winning_rules(page_views: DataFrame, rule_dict: DataFrame) -> DataFrame:
+    """Each distinct page-view URL with its longest matching rule prefix (or NULL) and category."""
+    matched = with_winning_rule(page_views.select("url").distinct(), "url", rule_dict)
+    return matched.select("url", F.col("_rule_prefix").alias("prefix"), _category().alias("urlct"))
 
 
 def url_categories(page_views: DataFrame, rule_dict: DataFrame) -> DataFrame:
@@ -98,6 +105,6 @@ def rule_coverage(page_views: DataFrame, rule_dict: DataFrame) -> DataFrame:
         .groupBy(F.col("_rule_prefix").alias("prefix"))
         .agg(F.count(F.lit(1)).alias("page_views"))
     )
-    return rule_dict.join(broadcast_if_small(won), "prefix", "left").select(
+    return rule_dict.join(won, "prefix", "left").select(
         "prefix", "ct", F.coalesce(F.col("page_views"), F.lit(0)).cast("bigint").alias("page_views")
     )

@@ -103,6 +103,12 @@ def ods_from_accepted(accepted: DataFrame, dims: Dimensions) -> DataFrame:
     return tagged.withColumn("dt", F.col("log_day")).select(*ODS_COLUMNS)
 
 
+def placed_events(lines: DataFrame, dims: Dimensions) -> DataFrame:
+    """Accepted events with their places, for reports that use no title keywords."""
+    placed = geo.enrich(parsing.accepted_events(parsing.classify_lines(lines)), dims.biz, dims.area)
+    return placed.withColumn("dt", F.col("log_day")).select(*ODS_COLUMNS)
+
+
 def ods_events(lines: DataFrame, dims: Dimensions) -> DataFrame:
     """ODS rows of ``lines`` (lazy; nothing is written)."""
     return ods_from_accepted(parsing.accepted_events(parsing.classify_lines(lines)), dims)
@@ -162,6 +168,13 @@ def export_unresolved(ods: DataFrame, path: str, days: list[str] | None = None)
     write_partitions(points, path, "dt", days, "text")
 
 
+def read_unresolved(spark: SparkSession, path: str) -> DataFrame:
+    """The exported coordinates as numbers: ``lng, lat``."""
+    parts = F.split("value", ",")
+    points = spark.read.schema("value string, dt string").text(path)
+    return points.select(parts[0].cast("double").alias("lng"), parts[1].cast("double").alias("lat"))
+
+
 @dataclass
 class IngestPaths:
     ods: str

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from wharf.functions.dates import day_difference, local_date
 from wharf.functions.strings import has_visible_char
-from wharf.operators.bounded import broadcast_if_small
 from wharf.operators.keywords import split_keywords
 from wharf.operators.topk import top_k, top_k_per_group
 from wharf.plans.traffic import PAGE_VIEW
@@ -241,17 +240,15 @@ def approx_views_per_cookie_quantiles(dwd: DataFrame, accuracy: int = 10_000) ->
     )
 
 
-def heavy_urls(views: DataFrame, k: int = 20, min_share: float = 0.01) -> DataFrame:
+def heavy_urls(views: DataFrame, k: int = 20, min_share: float = 0.01, counters: int = 10_000) -> DataFrame:
     """Per local day, up to ``k`` most viewed URLs holding at least ``min_share`` of the day's views.
 
-    Input: ``dateStr, url``.  Counts come from partial aggregation, so each
-    task holds one counter per URL it sees and the hot URL costs nothing
-    extra; the URLs below the share floor are cut before ranking.
+    Input: ``dateStr, url``.  A mergeable heavy-hitter summary keeps at most
+    ``counters`` URLs of a day, however many there are; its counts are off by
+    less than 5 / ``counters`` of the day's views.  URLs so close to the share
+    that they might lie below it are left out.
     """
-    counts = views.groupBy("dateStr", "url").agg(F.count(F.lit(1)).alias("est_views"))
-    totals = counts.groupBy("dateStr").agg(F.sum("est_views").alias("_n"))
-    heavy = counts.join(broadcast_if_small(totals), "dateStr").filter(
-        F.col("est_views") >= F.lit(min_share) * F.col("_n")
-    )
-    ranked = top_k_per_group(heavy, ["dateStr"], [F.col("est_views").desc(), F.col("url").asc()], k, ["url"])
-    return ranked.select("dateStr", "url", "est_views")
+    found = F.expr(f"approx_top_k(url, {k}, {counters})").alias("top")
+    days = views.groupBy("dateStr").agg(found, F.count("url").alias("_n"))
+    urls = days.select("dateStr", "_n", F.inline("top").alias("url", "est_views"))
+    return urls.filter(F.col("est_views") >= F.lit(min_share + 5 / counters) * F.col("_n")).select("dateStr", "url", "est_views")

@@ -14,6 +14,7 @@ from wharf.functions.dates import local_date
 from wharf.operators import geo, identity, keywords, parsing, urls
 from wharf.plans import ingest, reports, traffic
 from wharf.plans.workspace import fresh_dir
+from wharf.sources import files
 from wharf.sources import tables as T
 
 SHANGHAI = reports.SHANGHAI
@@ -31,12 +32,17 @@ def _ods(spark: SparkSession, tables_dir: str, with_lexicon: bool = False) -> Da
     return ingest.ods_events(_lines(spark, tables_dir), dims)
 
 
+def _placed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ODS rows whose titles are not tagged."""
+    return ingest.placed_events(_lines(spark, tables_dir), ingest.load_dimensions(spark, tables_dir))
+
+
 def _dwd(spark: SparkSession, tables_dir: str, tz: str = SHANGHAI) -> DataFrame:
-    return traffic.traffic_detail(_ods(spark, tables_dir), traffic.load_rules(spark, tables_dir), tz)
+    return traffic.traffic_detail(_placed(spark, tables_dir), traffic.load_rules(spark, tables_dir), tz)
 
 
 def _page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return traffic.page_views(_ods(spark, tables_dir))
+    return traffic.page_views(_placed(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- parsing
@@ -120,14 +126,14 @@ def ods_partition_compaction(spark: SparkSession, tables_dir: str, day: str = "2
 
 def unresolved_gps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coordinates of accepted events whose province is blank; also written as 'lng,lat' text."""
-    ods = _ods(spark, tables_dir)
-    ingest.export_unresolved(ods, fresh_dir(spark, "unresolved"))
-    return geo.unresolved_points(ods)
+    path = fresh_dir(spark, "unresolved")
+    ingest.export_unresolved(_placed(spark, tables_dir), path)
+    return ingest.read_unresolved(spark, path)
 
 
 def unresolved_gps_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unresolved coordinates per geohash-5 cell."""
-    return geo.unresolved_cells(geo.unresolved_points(_ods(spark, tables_dir)))
+    return geo.unresolved_cells(geo.unresolved_points(_placed(spark, tables_dir)))
 
 
 def _accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -250,6 +256,14 @@ def url_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return urls.url_categories(_page_views(spark, tables_dir), traffic.load_rules(spark, tables_dir))
 
 
+def url_category_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the URL rules as a headerless CSV file and categorise page views with the rules read from it."""
+    path = fresh_dir(spark, "rules")
+    files.write_url_rules_csv(T.read_table(spark, tables_dir, T.URL_RULES), path)
+    rules = urls.rule_dictionary(files.read_url_rules_csv(spark, path)).cache()
+    return urls.winning_rules(_page_views(spark, tables_dir), rules)
+
+
 def url_rule_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page views won by each rule, zero for rules that never win."""
     return urls.rule_coverage(_page_views(spark, tables_dir), traffic.load_rules(spark, tables_dir))
@@ -301,7 +315,7 @@ def top_urls_per_category_day(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def _dwd_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    views = traffic.page_view_rows(_ods(spark, tables_dir)).select(
+    views = traffic.page_view_rows(_placed(spark, tables_dir)).select(
         F.col("event").getItem("url").alias("url"), local_date(F.col("commit_time"), SHANGHAI).alias("dateStr")
     )
     return urls.categorise(views, "url", traffic.load_rules(spark, tables_dir))
@@ -323,42 +337,42 @@ def approx_views_per_cookie_quantiles(spark: SparkSession, tables_dir: str) -> D
 
 def daily_active_cookies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events, distinct visitors and distinct signed-in accounts per local day."""
-    return reports.daily_active_cookies(_ods(spark, tables_dir))
+    return reports.daily_active_cookies(_placed(spark, tables_dir))
 
 
 def approx_daily_active_cookies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HyperLogLog estimate of distinct visitors per local day and province."""
-    return reports.approx_daily_active_cookies(_ods(spark, tables_dir))
+    return reports.approx_daily_active_cookies(_placed(spark, tables_dir))
 
 
 def event_type_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted events per local day and exact event type."""
-    return reports.event_type_daily_counts(_ods(spark, tables_dir))
+    return reports.event_type_daily_counts(_placed(spark, tables_dir))
 
 
 def device_mix_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events and distinct visitors per local day, operating system, maker and app version."""
-    return reports.device_mix_daily(_ods(spark, tables_dir))
+    return reports.device_mix_daily(_placed(spark, tables_dir))
 
 
 def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per app session: events, page views, first and last time, duration and visitors."""
-    return reports.session_summary(_ods(spark, tables_dir))
+    return reports.session_summary(_placed(spark, tables_dir))
 
 
 def cookie_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visitors of each first-seen day who are active again a given number of days later."""
-    return reports.cookie_retention_cohorts(_ods(spark, tables_dir))
+    return reports.cookie_retention_cohorts(_placed(spark, tables_dir))
 
 
 def hot_cookie_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty busiest visitors and their share of all accepted events."""
-    return reports.hot_cookie_report(_ods(spark, tables_dir))
+    return reports.hot_cookie_report(_placed(spark, tables_dir))
 
 
 def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted events per folder day and days of lag behind their local event day."""
-    return reports.late_event_report(_ods(spark, tables_dir))
+    return reports.late_event_report(_placed(spark, tables_dir))
 
 
 
@@ -367,7 +381,7 @@ def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cookie_identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected groups of identifiers that co-occur in ODS events."""
-    return identity.identity_components(_ods(spark, tables_dir))
+    return identity.identity_components(_placed(spark, tables_dir))
 
 
 def table_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,22 +11,27 @@ from pyspark.sql import functions as F
 URL_RULES_SCHEMA = "prefix string, ct string"
 
 
+# Values are always quoted and quotes doubled, so blanks, commas, backslashes and line breaks
+# survive; a missing value is written as \N, which tells it from an empty one.
+_CSV = {
+    "header": "false",
+    "quoteAll": "true",
+    "escape": '"',
+    "nullValue": "\\N",
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def read_url_rules_csv(spark: SparkSession, path: str) -> DataFrame:
     """URL category rules from headerless CSV: ``prefix, ct`` (values kept as written)."""
-    return (
-        spark.read.schema(URL_RULES_SCHEMA)
-        .option("header", "false")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
-    )
+    return spark.read.schema(URL_RULES_SCHEMA).options(**_CSV).csv(path)
 
 
 def write_url_rules_csv(rules: DataFrame, path: str) -> None:
     """Write ``prefix, ct`` rules as headerless CSV (overwrites ``path``)."""
-    rules.select("prefix", "ct").write.mode("overwrite").option("header", "false").option(
-        "ignoreLeadingWhiteSpace", "false"
-    ).option("ignoreTrailingWhiteSpace", "false").csv(path)
+    rules.select("prefix", "ct").write.mode("overwrite").options(**_CSV).csv(path)
 
 
 def read_word_file(spark: SparkSession, path: str) -> DataFrame:
