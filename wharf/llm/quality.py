@@ -74,16 +74,15 @@ def measures(documents: DataFrame, key: str = "doc_id", text: str = "text", lang
     value = F.col("__text")
     lines = F.filter(F.split(value, "\n"), lambda line: line.rlike("[^\\x20\\x09-\\x0D]"))
     words = F.filter(F.split(value, BLANKS), lambda w: w != "")
-    counts = chosen.select(
-        "__key",
-        "lang",
-        "source",
+    counted = F.struct(
         let(words, lambda w: F.struct(F.size(w).cast("long").alias("n_words"), repeated_words(w).cast("long").alias("n_repeat_words"))).alias("__words"),
         F.char_length(F.translate(value, " \t\n\x0b\x0c\r", "")).cast("long").alias("word_chars"),
         (F.char_length(value) - F.char_length(F.translate(value, SYMBOLS, ""))).cast("long").alias("n_symbols"),
         (F.char_length(value) - F.char_length(F.regexp_replace(value, "\\p{Lu}+", ""))).cast("long").alias("n_capitals"),
         let(lines, lambda x: F.struct(F.size(x).cast("long").alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"))).alias("__lines"),
     )
+    # Behind a generator, filters on the counts cannot make Spark count the text again.
+    counts = chosen.select("__key", "lang", "source", F.inline(F.array(counted)))
     flat = counts.select(F.col("__key").alias(key), "lang", "source", "__words.*", "word_chars", "n_symbols", "n_capitals", "__lines.*")
     return flat.withColumn("base_failed", (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words")))
 
@@ -135,7 +134,8 @@ def keep_good(documents: DataFrame, text: str = "text", lang: str = "lang", sour
     Texts are measured once for the thresholds and once more for the verdict, which costs
     less than shuffling them to join it.
     """
-    limits = thresholds(shares(measures(documents, text, text, lang, source).drop(text)))
+    measured = measures(documents.withColumn("__key", F.lit(0)), "__key", text, lang, source)
+    limits = thresholds(shares(materialize(measured, "measures")))
     rows = documents.select(F.struct("*").alias("__row"), F.col(text).alias("__text"), F.col(lang).alias("__lang"), F.col(source).alias("__source"))
     judged = verdicts(shares(measures(rows, "__row", "__text", "__lang", "__source")), limits)
     return judged.where("kept").select("__row.*")
