@@ -57,8 +57,8 @@ def document_summary(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFr
 # longest first, then one Han character, then a run of non-Han letters/digits.
 _FMM_PATTERN_SQL = (
     "(SELECT '(?:' || COALESCE(string_agg(word, '|' ORDER BY length(word) DESC, word) || '|', '') "
-    "|| '\\p{Han}|(?:[^\\P{L}\\p{Han}]|\\p{Nd})+)' "
-    "FROM (SELECT DISTINCT word FROM lexicon_words WHERE regexp_full_match(word, '\\p{Han}+') AND length(word) > 1))"
+    "|| '[^\\P{L}\\P{Han}]|(?:[^\\P{L}\\p{Han}]|\\p{Nd})+)' "
+    "FROM (SELECT DISTINCT word FROM lexicon_words WHERE regexp_full_match(word, '[^\\P{L}\\P{Han}]+') AND length(word) > 1))"
 )
 
 DOCUMENT_WORD_TOKENS_SQL = f"""
