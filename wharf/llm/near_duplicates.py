@@ -207,8 +207,8 @@ def linked(documents: DataFrame, members: DataFrame, words: int, percent: int) -
         F.when(small, F.pmod(F.xxhash64("group"), F.lit(blocks))).otherwise(F.col("group")).alias("block"),
         F.explode(F.when(small, F.array(F.struct(F.lit(-1).alias("i"), F.lit(-1).alias("j")))).otherwise(others)).alias("pair"),
     )
-    # Members grow with the corpus, so this join is a shuffled one at every size.
-    rows = placed.select("id", "block", "pair.i", "pair.j").hint("merge").join(documents, "id")
+    # Members grow with the corpus, so this join is a shuffled one at every size; texts are not sorted.
+    rows = placed.select("id", "block", "pair.i", "pair.j").hint("shuffle_hash").join(documents, "id")
 
     def multiply(table: pa.Table) -> pa.Table:
         table = table.sort_by("id")
@@ -228,7 +228,7 @@ def keep_first(documents: DataFrame, words: int = 5, percent: int = 80, key: str
     """One row of each class, the one with the smallest key, with the columns it came with."""
     found = materialize(classes(documents, words, percent, key, text).select(key, "component_id"), "classes")
     others = materialize(found.where(F.col(key) != F.col("component_id")).select(key).distinct(), "copies")
-    left = documents.join(others.hint("merge"), key, "left_anti")  # copies grow with the corpus
+    left = documents.join(others.hint("shuffle_hash"), key, "left_anti")  # copies grow with the corpus
     repeated = materialize(found.groupBy(key).count().where("count > 1").select(key), "repeated")
     if not repeated.isEmpty():  # rows that share a key are of one class
         left = left.join(repeated, key, "left_anti").union(left.join(repeated, key, "left_semi").dropDuplicates([key]))
