@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from wharf.llm import neighbours
 
@@ -34,6 +35,20 @@ def test_recall_and_scores(spark, medium):
     assert hits >= 0.9 * 20 * len(found)
 
 
+@pytest.mark.parametrize("lengths", ["one long", "spread"])
+def test_recall_of_mixed_lengths(spark, lengths):
+    draw = np.random.default_rng(3)
+    directions = draw.normal(size=(2000, 64))
+    directions /= np.linalg.norm(directions, axis=1, keepdims=True)
+    factors = np.where(np.arange(2000) == 7, 100.0, 1.0) if lengths == "one long" else np.exp(draw.normal(0, 0.4, 2000))
+    rows = [(i, v.tolist(), "") for i, v in enumerate((directions * factors[:, None]).astype(np.float32))]
+    vectors = {i: np.array(v) for i, v, _ in rows}
+    table = spark.createDataFrame(rows, SCHEMA)
+    found = by_query(neighbours.neighbours(table, table.where("vec_id % 20 = 0")).collect())
+    hits = sum(len({r["vec_id"] for r in answers} & set(brute_force(vectors, query, 20))) for query, answers in found.items())
+    assert hits >= 0.9 * 20 * 100
+
+
 def test_odd_vectors_copies_and_ties(spark):
     """With every axis probed the search is exact, whatever the vectors' lengths."""
     draw = np.random.default_rng(2)

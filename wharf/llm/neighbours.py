@@ -6,8 +6,10 @@ other often share an axis.  Each table rotates anew, and a query also probes the
 nearest axes.  Within a bucket, exact inner products in double precision rank all members
 in blocks, so a bucket passes on only the best few of each block.
 
-Vectors are lifted onto a sphere first: one more component makes all lengths equal without
-changing the order of inner products, so the largest product is the nearest vector.
+Vectors are lifted onto spheres first: one more component makes all lengths in a narrow
+band equal without changing inner products, so a band's largest product is its nearest
+vector.  On one sphere for all, a single long vector would push the others together.  A
+query has the same buckets in every band, so it probes all bands at once.
 
 Null or zero vectors, those with null or non-finite components, and those of another
 length than most take no part.  Equal vectors are hashed once: ties go to smaller ids, so
@@ -17,6 +19,7 @@ no more of them than a query asks for can be among its answers.
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +31,8 @@ from wharf.plans.workspace import materialize
 
 TABLES = 8
 PROBES = 32
+#: How much longer than the shortest vector of its band the longest one can be.
+BAND = 1.05
 #: Vectors in one block of a table: no bucket has more rows than that in one task.
 BLOCK_ROWS = 50_000
 #: Inner products that a task holds at once.
@@ -58,12 +63,12 @@ def nearest_axes(vectors: np.ndarray, table: int, probes: int) -> np.ndarray:
     return np.argsort(-both, axis=1, kind="stable")[:, :probes]
 
 
-def lifted(vectors: np.ndarray, longest: float | None) -> np.ndarray:
-    """Vectors padded to a power of two and, with ``longest``, lifted onto its sphere."""
+def lifted(vectors: np.ndarray, longest: np.ndarray | None) -> np.ndarray:
+    """Vectors padded to a power of two and, with ``longest``, each lifted to that length."""
     width = 1 << int(vectors.shape[1]).bit_length()
     out = np.zeros((len(vectors), width))
     out[:, : vectors.shape[1]] = vectors
-    if longest:
+    if longest is not None:
         out[:, -1] = np.sqrt(np.maximum(longest**2 - (vectors**2).sum(axis=1), 0))
     return out
 
@@ -94,14 +99,19 @@ def neighbours(table: DataFrame, queries: DataFrame, k: int = 20, key: str = "ve
     order = Window.partitionBy("v").orderBy("id")
     points = points.where(alike).withColumn("n", F.row_number().over(order)).where(F.col("n") <= k + 1)
     points = materialize(points.groupBy("v").agg(F.array_sort(F.collect_list("id")).alias("ids")).withColumn("point", F.col("ids")[0]), "points")
+    length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x.cast("double") * x))
+    # Rounding keeps lengths of about 1 in one band.
+    sized = points.select("point", "v", length.alias("length")).withColumn("band", F.coalesce(F.round(F.log("length") / math.log(BAND)), F.lit(0.0)))
+    longest = sized.groupBy("band").agg(F.max("length").alias("longest"))
     asked = usable(queries, key, vector).where(alike)
     kinds = materialize(asked.groupBy("v").agg(F.min("id").alias("kind")), "queries")
-    longest = points.agg(F.max(F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x.cast("double") * x)))).first()[0]
     kind = points.schema["v"].dataType.simpleString()
 
-    def hashed(batches: Iterator[pa.RecordBatch], number: int, lift: float | None) -> Iterator[pa.RecordBatch]:
+    def hashed(batches: Iterator[pa.RecordBatch], number: int) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            lift = batch.column("longest").to_numpy() if "longest" in batch.schema.names else None
             vectors = lifted(matrix(batch.column("v")), lift)
+            batch = batch.select([0, 1])
             for t in range(tables):
                 axes = nearest_axes(vectors, t, number)
                 rows = np.repeat(np.arange(len(axes)), axes.shape[1])
@@ -124,8 +134,8 @@ def neighbours(table: DataFrame, queries: DataFrame, k: int = 20, key: str = "ve
         kind, point, score = map(np.concatenate, zip(*parts, strict=True))
         return pa.table({"kind": kind, "point": point, "score": score})
 
-    stored = points.select("point", "v").mapInArrow(functools.partial(hashed, number=1, lift=longest), f"point long, v {kind}, bucket long")
-    probed = kinds.select("kind", "v").mapInArrow(functools.partial(hashed, number=probes, lift=None), f"kind long, v {kind}, bucket long")
+    stored = sized.join(F.broadcast(longest), "band").select("point", "v", "longest").mapInArrow(functools.partial(hashed, number=1), f"point long, v {kind}, bucket long")
+    probed = kinds.select("kind", "v").mapInArrow(functools.partial(hashed, number=probes), f"kind long, v {kind}, bucket long")
     # A large bucket is ranked in blocks, each with all of the bucket's queries.
     rows = points.count()
     blocks = max(1, -(-rows // BLOCK_ROWS))
