@@ -23,7 +23,9 @@ def by_query(rows) -> dict[int, list]:
     return found
 
 
-def test_recall_and_scores(spark, medium):
+@pytest.mark.parametrize("longest", [0, neighbours.LONGEST])
+def test_recall_and_scores(spark, medium, monkeypatch, longest):
+    monkeypatch.setattr(neighbours, "LONGEST", longest)
     table = spark.read.parquet(f"{medium}/embeddings.parquet")
     vectors = {i: np.array(v, float) for i, v in table.select("vec_id", "embedding").collect()}
     found = by_query(neighbours.neighbours(table, table.where("vec_id % 20 = 0")).collect())
@@ -63,6 +65,15 @@ def test_odd_vectors_copies_and_ties(spark):
         assert [r["vec_id"] for r in answers] == brute_force(exact, query, 7)
 
 
+@pytest.mark.parametrize(("count", "k"), [(15, 20), (60, 40)])
+def test_as_many_answers_as_there_are(spark, monkeypatch, count, k):
+    monkeypatch.setattr(neighbours, "LONGEST", 10)
+    vectors = dict(enumerate(np.random.default_rng(4).normal(size=(count, 64)).astype(np.float32).astype(float)))
+    table = spark.createDataFrame([(i, v.tolist(), "") for i, v in vectors.items()], SCHEMA)
+    found = by_query(neighbours.neighbours(table, table, k).collect())
+    assert [len(found[i]) for i in vectors] == [min(k, count - 1)] * count
+
+
 def test_few_and_no_vectors(spark):
     two = spark.createDataFrame([(1, [1.0, 0.0], ""), (2, [0.5, 0.5], "")], SCHEMA)
     rows = neighbours.neighbours(two, two, probes=8).collect()

@@ -11,6 +11,10 @@ band equal without changing inner products, so a band's largest product is its n
 vector.  On one sphere for all, a single long vector would push the others together.  A
 query has the same buckets in every band, so it probes all bands at once.
 
+Every query is also compared with the longest vectors of all, whatever their buckets.  So
+it gets as many answers as there are, and a few long vectors, which are answers even at
+wide angles, are not missed.
+
 Null or zero vectors, those with null or non-finite components, and those of another
 length than most take no part.  Equal vectors are hashed once: ties go to smaller ids, so
 no more of them than a query asks for can be among its answers.
@@ -33,6 +37,8 @@ TABLES = 8
 PROBES = 32
 #: How much longer than the shortest vector of its band the longest one can be.
 BAND = 1.05
+#: The longest vectors, compared with every query.
+LONGEST = 1000
 #: Vectors in one block of a table: no bucket has more rows than that in one task.
 BLOCK_ROWS = 50_000
 #: Inner products that a task holds at once.
@@ -134,6 +140,13 @@ def neighbours(table: DataFrame, queries: DataFrame, k: int = 20, key: str = "ve
         kind, point, score = map(np.concatenate, zip(*parts, strict=True))
         return pa.table({"kind": kind, "point": point, "score": score})
 
+    # More than k of them, as a query can be one itself.
+    always = sized.orderBy(F.desc("length"), "point").limit(max(LONGEST, k + 1)).select("point", "v").toArrow()
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from best(pa.Table.from_batches([batch]), always).to_batches()
+
     stored = sized.join(F.broadcast(longest), "band").select("point", "v", "longest").mapInArrow(functools.partial(hashed, number=1), f"point long, v {kind}, bucket long")
     probed = kinds.select("kind", "v").mapInArrow(functools.partial(hashed, number=probes), f"kind long, v {kind}, bucket long")
     # A large bucket is ranked in blocks, each with all of the bucket's queries.
@@ -142,6 +155,7 @@ def neighbours(table: DataFrame, queries: DataFrame, k: int = 20, key: str = "ve
     stored = stored.withColumn("block", F.pmod(F.xxhash64("point"), F.lit(blocks)).cast("int"))
     probed = probed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     ranked = probed.groupBy("bucket", "block").cogroup(stored.groupBy("bucket", "block")).applyInArrow(best, "kind long, point long, score double")
+    ranked = ranked.union(kinds.select("kind", "v").mapInArrow(compared, "kind long, point long, score double"))
     top = Window.partitionBy("kind").orderBy(F.desc("score"), "point")
     near = ranked.groupBy("kind", "point").agg(F.max("score").alias("score")).withColumn("n", F.row_number().over(top)).where(F.col("n") <= k + 1)
     answers = near.join(points.select("point", "ids"), "point").select("kind", F.explode("ids").alias("vec_id"), "score")
