@@ -39,6 +39,14 @@ def test_filters_keep_whole_rows(spark):
     assert left == sorted(map(str, [*range(40), 50, 51, 52, 55, None]))
 
 
+def test_rows_that_share_a_key_or_have_none(spark):
+    """Only copies of a text go, whatever the keys are."""
+    rows = [(5, prose(1)), (5, prose(2)), (5, None), (5, None), (3, prose(2) + " end"), (None, prose(1)), (None, prose(3)), (None, prose(3)), (9, prose(4)), (2, prose(4))]
+    documents = table(spark, {}, [(i, t, "en", "s", 1, 0.5, True) for i, t in rows])
+    left = [(r["doc_id"], r["text"]) for r in near_duplicates.keep_first(documents).collect()]
+    assert sorted(left, key=str) == sorted([(5, prose(1)), (5, None), (5, None), (3, prose(2) + " end"), (None, prose(3)), (2, prose(4))], key=str)
+
+
 def test_whole_pipeline(spark, small):
     packed = corpus_pipeline.run(spark, small)
     rows = packed.collect()

@@ -225,11 +225,25 @@ def linked(documents: DataFrame, members: DataFrame, words: int, percent: int) -
 
 
 def keep_first(documents: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row of each class, the one with the smallest key, with the columns it came with."""
-    found = materialize(classes(documents, words, percent, key, text).select(key, "component_id"), "classes")
-    others = materialize(found.where(F.col(key) != F.col("component_id")).select(key).distinct(), "copies")
+    """One row of each class, the one with the smallest key, with the columns it came with.
+
+    Rows are told apart even if they share a key or have none; null keys come last.
+    """
+    unclear = documents.groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1))
+    if not unclear.isEmpty():
+        return keep_first_of_numbered(documents, words, percent, key, text)
+    found = classes(documents, words, percent, key, text)
+    others = materialize(found.where(F.col(key) != F.col("component_id")).select(key), "copies")
     left = documents.join(others.hint("shuffle_hash"), key, "left_anti")  # copies grow with the corpus
-    repeated = materialize(found.groupBy(key).count().where("count > 1").select(key), "repeated")
-    if not repeated.isEmpty():  # rows that share a key are of one class
-        left = left.join(repeated, key, "left_anti").union(left.join(repeated, key, "left_semi").dropDuplicates([key]))
     return left.select(documents.columns)
+
+
+def keep_first_of_numbered(documents: DataFrame, words: int, percent: int, key: str, text: str) -> DataFrame:
+    """The same for keys that do not tell rows apart: a copy of the rows is numbered first."""
+    row = max(documents.columns, key=len) + "_row"  # longer than all other names, so a new one
+    numbered = materialize(documents.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    found = classes(numbered, words, percent, row, text).select(row, "component_id")
+    order = F.struct(F.col(key).isNull().alias("missing"), F.col(key).alias("key"), F.col(row).alias("row"))
+    firsts = found.join(numbered.select(row, key), row).groupBy("component_id").agg(F.min(order)["row"].alias(row))
+    kept = materialize(firsts.select(row), "firsts")
+    return numbered.join(kept.hint("shuffle_hash"), row, "left_semi").select(documents.columns)
