@@ -53,10 +53,11 @@ def test_stored_documents(spark, medium, words, percent):
     assert found(documents, words=words, percent=percent) == expected
 
 
-@pytest.mark.parametrize("block", [400_000, 3_000])
-def test_edited_copies(spark, monkeypatch, block):
+@pytest.mark.parametrize(("block", "held"), [(400_000, 2_000_000), (3_000, 500)])
+def test_edited_copies(spark, monkeypatch, block, held):
     """One large group whose members differ more or less, copies, and short texts."""
     monkeypatch.setattr(near_duplicates, "BLOCK_GRAMS", block)
+    monkeypatch.setattr(near_duplicates, "HELD_SIGNATURES", held)
     draw = random.Random(5)
     base = [f"w{i}" for i in range(90)]
     texts: dict[int, str | None] = {0: None, 1: "", 2: " \n", 3: "A b", 4: "a\tB", 5: "a b c d", 6: "x a b c d"}
@@ -70,6 +71,14 @@ def test_edited_copies(spark, monkeypatch, block):
     assert found(documents, words=4, percent=85) == brute_force(texts, 4, 85)
 
 
+def test_copies_do_not_gather_at_a_signature(spark):
+    text = " ".join(f"w{i}" for i in range(90))
+    documents = spark.range(1000).selectExpr("id", f"concat('{text}', if(id % 3 = 0, ' end', '')) AS text").coalesce(2)
+    signed = near_duplicates.signed(documents, 4, 85)
+    assert signed.groupBy("signature").count().agg({"count": "max"}).first()[0] <= 2
+    assert near_duplicates.candidate_groups(signed).groupBy("group").count().collect() == [(0, 1000)]
+
+
 def test_no_documents(spark):
     assert found(spark.createDataFrame([], "doc_id long, text string")) == {}
 

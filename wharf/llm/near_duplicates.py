@@ -8,14 +8,16 @@ corpus, so rows are first brought together where a link is possible at all:
    size.  Cut the range of hash values into more parts than that, and one part must hold
    the same n-grams in both sets.  Each document emits a signature for each part, for the
    sizes it can be linked with.  A passage that many documents share rarely fills a part,
-   so it brings nobody together.
+   so it brings nobody together.  A task sends each signature on only once for many
+   documents, so those of a large group do not gather in one task.
 2. Documents connected by equal signatures form candidate groups.  Small groups share a
    block; a large one is spread over the pairs of its sub-blocks.  So a block is bounded
    and no pair of documents becomes a row.
 3. In each block the product accumulates overlap counts, and pairs below the bound that
    their sizes set are discarded.  What is left are links, kept as a spanning forest.
 
-No link is lost: step 1 is exact, and hashes have 64 bits.  Equal sets take part once.
+No link is lost: step 1 is exact, and hashes have 64 bits.  Equal sets are compared
+once.
 Null texts and texts without words have an empty set and are linked with nothing.  Rows
 that repeat a ``doc_id`` belong to one class.
 """
@@ -38,6 +40,8 @@ from wharf.plans.workspace import materialize
 
 #: N-grams in a block; a longer document is a block of its own.
 BLOCK_GRAMS = 400_000
+#: Signatures that a task holds to bring equal ones together.
+HELD_SIGNATURES = 2_000_000
 
 _BASE, _STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -123,6 +127,46 @@ def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
+def joined(signature: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures and ids that connect the same ids, with each given signature only once.
+
+    The smallest id keeps it.  The others get a new signature that they have in common with
+    that id, one for all signatures that the two share.
+    """
+    order = np.lexsort((ids, signature))
+    signature, ids = signature[order], ids[order]
+    first = np.append(True, signature[1:] != signature[:-1])[: len(ids)]
+    least = ids[first][np.cumsum(first) - 1]
+    other = ids != least
+    pairs = np.unique(np.stack([least[other], ids[other]]), axis=1)
+    name = mixed(mixed(pairs[0].astype(np.uint64)) + pairs[1].astype(np.uint64))
+    return np.concatenate([signature[first], name, name]), np.concatenate([ids[first], *pairs])
+
+
+def signed(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """``signature, id``: equal signatures connect all documents that can be linked."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
+
+        def given() -> pa.RecordBatch:
+            signature, ids = joined(*map(np.concatenate, zip(*held, strict=True)))
+            return pa.RecordBatch.from_arrays([pa.array(signature.view(np.int64)), pa.array(ids)], names=["signature", "id"])
+
+        for batch in batches:
+            for part in portions(batch, "text"):
+                found = [signatures(s, percent) if len(s) else s for s in gram_sets(part.column("text").to_pylist(), words)]
+                held.append((np.concatenate(found), np.repeat(part.column("id").to_numpy(), [len(f) for f in found])))
+                count += len(held[-1][0])
+                if count >= HELD_SIGNATURES:
+                    yield given()
+                    held, count = [], 0
+        if held:
+            yield given()
+
+    return documents.where("id IS NOT NULL").mapInArrow(sign, "signature long, id long")
+
+
 def links(sets: list[np.ndarray], percent: int) -> list[int]:
     """For each set, the first one of its class within the block."""
     sizes = np.array([len(s) for s in sets])
@@ -168,16 +212,9 @@ def classes(documents: DataFrame, words: int = 5, percent: int = 80, key: str =
         digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
         return {"n_shingles": pa.array([len(s) for s in sets], pa.int64()), "digest": pa.array(digests, pa.binary())}
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in portions(batch, "text"):
-                found = [signatures(s, percent) if len(s) else s for s in gram_sets(part.column("text").to_pylist(), words)]
-                ids = part.column("id").take(pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found])))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), ids], names=["signature", "id"])
-
     sized = materialize(map_texts(chosen, {"id": "id"}, "text", "n_shingles long, digest binary", measure), "sets")
     firsts = sized.where("digest IS NOT NULL").groupBy("digest").agg(F.min("id").alias("first"), F.first("n_shingles").alias("n"))
-    groups = candidate_groups(chosen.mapInArrow(sign, "signature long, id long"))
+    groups = candidate_groups(signed(chosen, words, percent))
     members = materialize(groups.join(firsts, groups["id"] == firsts["first"]).select("id", "group", "n"), "members")
     roots = linked(chosen, members, words, percent)
     # One id can stand for several texts, which then all belong together.
@@ -185,10 +222,10 @@ def classes(documents: DataFrame, words: int = 5, percent: int = 80, key: str =
     return named.select(F.col("id").alias(key), "n_shingles", F.coalesce("root", "first", "id").alias("component_id"))
 
 
-def candidate_groups(signed: DataFrame) -> DataFrame:
+def candidate_groups(connected: DataFrame) -> DataFrame:
     """``id, group`` of everything that equal signatures connect with something else."""
     least = F.expr("min(id) OVER (PARTITION BY signature)")
-    edges = materialize(signed.select(F.col("id").alias("src"), least.alias("dst")).where("src != dst").distinct(), "edges")
+    edges = materialize(connected.select(F.col("id").alias("src"), least.alias("dst")).where("src != dst").distinct(), "edges")
     nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     return components(nodes, edges).select(F.col("node").alias("id"), F.col("component").alias("group"))
 
