@@ -170,3 +170,17 @@ def test_markup(spark):
     texts = ["granted to Ann for use", "Granted to Ann Lee, without any fee, for USE", "granted to for use", "granted to a b c for use", "granted to Ann without fee for use", "granted granted to X for use."]
     rows = labels_of(spark, texts, phrases={}, templates=template)
     assert [r["labels"] for r in rows] == ["t", "t", "", "", "", "t"]
+
+
+def test_longest_match_and_variants(spark):
+    texts = ["Licensed under CC BY-NC 4.0.", "Licensed under CC BY 4.0.", "under the Apache License, Version 1.1", "Licensed under the Apache License, Version 1.1", "Licensed under the Apache License, Version 2.0."]
+    rows = labels_of(spark, texts, phrases={})
+    assert [r["labels"] for r in rows] == ["", "cc-by-statement", "", "", "apache-statement"]
+    assert [r["score"] for r in rows] == [0, 1 - 0.5 / 7, 0, 0, 1 - 0.5 / 9]
+
+
+@pytest.mark.parametrize("label", ["mit-terms", "bsd-terms"])
+def test_terms_count_only_as_a_whole(spark, label):
+    whole = re.sub(r"[\[\]]", "", licenses.TEMPLATES[label]).replace("{10}", "the owner").replace("{1}", "holder")
+    texts = [whole, whole.replace("liable", "responsible"), whole[:120], f"x {whole} y"]
+    assert [r["labels"] for r in labels_of(spark, texts, phrases={})] == [label, "", "", label]

@@ -1,7 +1,8 @@
 """License scans with template markup.
 
-A template is a license text in words, with two kinds of markup: ``[...]`` may be missing,
-and ``{n}`` stands for one to ``n`` words of any kind (a name, a year).  Templates compile
+A template is a license text in words, with three kinds of markup: ``[...]`` may be
+missing, ``{n}`` stands for one to ``n`` words of any kind (a name, a year), and a text must
+not go on with a word marked ``-word``, which would name another license.  Templates compile
 into automata over words.  A text carries a template's label where all mandatory words
 follow each other exactly; only marked regions may differ.
 
@@ -30,11 +31,36 @@ PHRASES = {
 #: Statements that put a text under a license or copy its terms.
 TEMPLATES = {
     "gpl-statement": "[this {3} is] {1} under the [terms of the] gnu general public license [as published by the free software foundation] [either] [version {1} [0] [of the license]]",
-    "apache-statement": "licensed under the apache license [version 2 0]",
+    "apache-statement": "licensed under the apache license [[version] 2 [0]] -version -1",
     "mit-statement": "{1} under the [terms of the] mit license",
-    "cc-by-statement": "{1} under [a] [the] [creative commons] cc by [{1} [0]] [license]",
-    "mit-terms": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
-    "bsd-terms": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
+    "cc-by-statement": "{1} under [a] [the] [creative commons] cc by [1] [2] [3] [4] [0] [5] [license] -nc -nd -sa",
+    "mit-terms": (
+        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+        "documentation files the software to deal in the software without restriction including without limitation the "
+        "rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit "
+        "persons to whom the software is furnished to do so subject to the following conditions the above copyright "
+        "notice and this permission notice [including the next paragraph] shall be included in all copies or "
+        "substantial portions of the software the software is provided as is without warranty of any kind express or "
+        "implied including but not limited to the warranties of merchantability fitness for a particular purpose and "
+        "noninfringement in no event shall the authors or copyright holders be liable for any claim damages or other "
+        "liability whether in an action of contract tort or otherwise arising from out of or in connection with the "
+        "software or the use or other dealings in the software"
+    ),
+    "bsd-terms": (
+        "redistribution and use in source and binary forms with or without modification are permitted provided that the "
+        "following conditions are met [1] redistributions of source code must retain the above copyright notice this "
+        "list of conditions and the following disclaimer [2] redistributions in binary form must reproduce the above "
+        "copyright notice this list of conditions and the following disclaimer in the documentation and or other "
+        "materials provided with the distribution [[3] neither the name of {10} nor the names of its contributors may "
+        "be used to endorse or promote products derived from this software without specific prior written permission] "
+        "this software is provided by the copyright holders and contributors as is and any express or implied "
+        "warranties including but not limited to the implied warranties of merchantability and fitness for a particular "
+        "purpose are disclaimed in no event shall the copyright {1} or contributors be liable for any direct indirect "
+        "incidental special exemplary or consequential damages including but not limited to procurement of substitute "
+        "goods or services loss of use data or profits or business interruption however caused and on any theory of "
+        "liability whether in contract strict liability or tort including negligence or otherwise arising in any way "
+        "out of the use of this software even if advised of the possibility of such damage"
+    ),
     "copyright-notice": "copyright [c] {1} [{6}] all rights reserved",
 }
 
@@ -49,6 +75,7 @@ class Automaton:
         self.words: list[dict[bytes, set[int]]] = [{}]
         self.any: list[set[int]] = [set()]
         self.free: list[set[int]] = [set()]
+        self.refused: set[bytes] = set()
         opened: list[int] = []
         at = 0
         for token in _MARKUP.findall(template):
@@ -59,6 +86,8 @@ class Automaton:
                 self.free[at].add(after)
                 self.free[opened.pop()].add(after)
                 at = after
+            elif token[0] == "-":
+                self.refused.add(token[1:].encode("utf-8"))
             elif token[0] == "{":
                 steps = [at, *(self._state() for _ in range(int(token[1:-1])))]
                 after = self._state()
@@ -82,7 +111,7 @@ class Automaton:
         depth, found = 0, []
         for token in _MARKUP.findall(template):
             depth += (token == "[") - (token == "]")
-            if depth == 0 and token[0] not in "[]{":
+            if depth == 0 and token[0] not in "[]{-":
                 found.append(token)
         return found
 
@@ -108,15 +137,15 @@ class Automaton:
         return after
 
     def match(self, words: list[bytes], start: int) -> int:
-        """Where the shortest match from ``start`` ends, or -1."""
-        states = self.start
+        """Where the longest match from ``start`` ends, or -1."""
+        states, end = self.start, -1
         for i in range(start, len(words)):
             states = self.step(states, words[i])
             if self.accepting in states:
-                return i + 1
+                end = i + 1
             if not states:
                 break
-        return -1
+        return -1 if end >= 0 and words[end : end + 1] and words[end] in self.refused else end
 
 
 @functools.cache
@@ -137,14 +166,13 @@ def phrase_places(words: list[bytes], phrase: list[bytes]) -> list[int]:
 
 
 def template_labels(words: list[bytes], templates: list[tuple[str, Automaton]]) -> dict[str, int]:
-    """Labels of the templates that match somewhere, with the number of words matched."""
+    """Labels of the templates that match somewhere, with the most words matched."""
     present, found = set(words), {}
     for label, automaton in templates:
         if present.issuperset(automaton.mandatory):
             for start in range(len(words)):
                 if (end := automaton.match(words, start)) >= 0:
-                    found[label] = end - start
-                    break
+                    found[label] = max(found.get(label, 0), end - start)
     return found
 
 
