@@ -50,6 +50,20 @@ def map_texts(
     return chosen.mapInArrow(run, f"{passed}, {schema}" if passed else schema)
 
 
+def map_keyed_texts(documents: DataFrame, key: str, text: str, schema: str, work: Callable[[list, list[str | None]], dict[str, pa.Array]]) -> DataFrame:
+    """Like ``map_texts`` with the key alone, which ``work`` gets beside the texts."""
+    chosen = documents.select(F.col(f"`{key}`").alias("__key"), F.col(f"`{text}`").alias("__text"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in portions(batch, "__text"):
+                made = work(part.column("__key").to_pylist(), part.column("__text").to_pylist())
+                yield pa.RecordBatch.from_pydict({"__key": part.column("__key")} | made)
+
+    kind = chosen.schema["__key"].dataType.simpleString()
+    return chosen.mapInArrow(run, f"__key {kind}, {schema}").withColumnRenamed("__key", key)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file; the folder defaults to ``TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

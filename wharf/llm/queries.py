@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharf.llm import byte_bpe, language, licenses, near_duplicates, neighbours, packing, quality, sharding, token_counts, toxicity
+from wharf.llm import byte_bpe, fill_in_middle, language, licenses, line_dedup, near_duplicates, neighbours, packing, quality, sharding, spelling, token_counts, toxicity
 from wharf.llm.batches import tokenizer_file
 
 
@@ -84,3 +84,23 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     embeddings = read(spark, tables, "embeddings")
     return neighbours.neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), 20)
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Digests of every document after lines that many documents repeat are dropped."""
+    left = line_dedup.drop_repeated_lines(read(spark, tables, "documents"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def fill_in_middle_digests(spark: SparkSession, tables: str) -> DataFrame:
+    """Digests of every document rearranged for filling in its middle, and of the text restored from that."""
+    made = fill_in_middle.fill_in_middle(read(spark, tables, "documents"))
+    back = fill_in_middle.restored(F.col("output"), F.col("form"))
+    digests = (F.sha2(c.cast("binary"), 256).alias(n) for c, n in ((F.col("output"), "output_sha256"), (back, "restored_sha256")))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def spelling_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """Words of all documents, some with planted misspellings, and the words they are variants of."""
+    words = spelling.with_planted_errors(spelling.words_of(read(spark, tables, "documents")))
+    return spelling.variants(spelling.vocabulary(words)).select("word", "form", "root", "n", "n_near", "form_n")
