@@ -10,7 +10,8 @@ replaced character without comparing all words, each word is cut into pairs of a
 
 One edit touches at most one pivot.  Of two near words, the one whose prefix ends earlier in the
 order therefore has a pivot in the other's prefix, moved by one place at most.  Pivots are looked
-up among prefixes under bigram, place and word length, and candidates are then verified.
+up among prefixes under bigram, place, word length and the side of the bigram without the edit, so
+few words meet that are not near; candidates are then verified.
 
 A word's form is its most frequent near word if that is much more frequent.  Forms of forms lead
 to a root.
@@ -124,12 +125,16 @@ def near_pairs(vocab: DataFrame) -> DataFrame:
     """``a, a_n, b, b_n``: each pair of words that differ by one character, once, with ``a < b``."""
     places = materialize(gram_places(vocab), "grams")
     length = F.char_length("word")
-    indexed = places.select(F.col("word").alias("other"), F.col("n").alias("other_n"), "gram", "at", length.alias("length"))
-    # What an edit does to length and place: replaced; a letter more, before or behind; a letter less.
-    moves = F.array(*(F.struct(F.lit(grown).alias("grown"), F.lit(moved).alias("moved")) for grown, moved in [(0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1)]))
-    probes = places.where("pivot").select("word", "n", "gram", "at", F.explode(moves).alias("move"))
-    sought = probes.select("word", "n", "gram", (F.col("at") + F.col("move.moved")).alias("at"), (length + F.col("move.grown")).alias("length"))
-    near = sought.join(indexed, ["gram", "at", "length"]).where((F.col("word") != F.col("other")) & (F.levenshtein("word", "other", 1) == 1))
+    # The edit lies on one side of the bigram; up to and with it, or from it on, the words are equal.
+    sides = {"front": F.substr("word", F.lit(1), F.col("at") + 2), "back": F.substr("word", F.col("at") + 1)}
+
+    def keys(changes: list[tuple[int, str]]) -> Column:
+        """One key for each change of length and side that stays equal; the side's own length fixes the place."""
+        return F.explode(F.array(*(F.xxhash64(F.lit(side), sides[side], length + grown) for grown, side in changes))).alias("key")
+
+    indexed = places.select(F.col("word").alias("other"), F.col("n").alias("other_n"), keys([(0, "front"), (0, "back")]))
+    sought = places.where("pivot").select("word", "n", keys([(grown, side) for grown in (-1, 0, 1) for side in sides]))
+    near = sought.join(indexed, "key").where((F.col("word") != F.col("other")) & (F.levenshtein("word", "other", 1) == 1))
     first = F.col("word") < F.col("other")
 
     def either(one: str, two: str) -> Column:
