@@ -53,11 +53,12 @@ def test_stored_documents(spark, medium, words, percent):
     assert found(documents, words=words, percent=percent) == expected
 
 
-@pytest.mark.parametrize(("block", "held"), [(400_000, 2_000_000), (3_000, 500)])
-def test_edited_copies(spark, monkeypatch, block, held):
+@pytest.mark.parametrize(("block", "held", "crowd"), [(400_000, 2_000_000, 1000), (3_000, 500, 1000), (3_000, 2_000, 5)])
+def test_edited_copies(spark, monkeypatch, block, held, crowd):
     """One large group whose members differ more or less, copies, and short texts."""
     monkeypatch.setattr(near_duplicates, "BLOCK_GRAMS", block)
     monkeypatch.setattr(near_duplicates, "HELD_SIGNATURES", held)
+    monkeypatch.setattr(near_duplicates, "CROWD", crowd)
     draw = random.Random(5)
     base = [f"w{i}" for i in range(90)]
     texts: dict[int, str | None] = {0: None, 1: "", 2: " \n", 3: "A b", 4: "a\tB", 5: "a b c d", 6: "x a b c d"}
@@ -71,12 +72,30 @@ def test_edited_copies(spark, monkeypatch, block, held):
     assert found(documents, words=4, percent=85) == brute_force(texts, 4, 85)
 
 
-def test_copies_do_not_gather_at_a_signature(spark):
+def test_copies_do_not_gather_at_a_signature(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CROWD", 100)
     text = " ".join(f"w{i}" for i in range(90))
     documents = spark.range(1000).selectExpr("id", f"concat('{text}', if(id % 3 = 0, ' end', '')) AS text").coalesce(2)
     signed = near_duplicates.signed(documents, 4, 85)
     assert signed.groupBy("signature").count().agg({"count": "max"}).first()[0] <= 2
-    assert near_duplicates.candidate_groups(signed).groupBy("group").count().collect() == [(0, 1000)]
+    sets = spark.createDataFrame([], "first long, n long, sketch binary")
+    assert near_duplicates.candidate_groups(signed, sets, 85).groupBy("group").count().collect() == [(0, 1000)]
+
+
+@pytest.mark.parametrize("percent", [75, 85, 99])
+def test_sketches_keep_links_and_part_other_sets(percent):
+    """Sets of all sizes, each with one that is just similar enough and one that shares a passage."""
+    draw = np.random.default_rng(7)
+    sets = []
+    for size in [1, 2, 15, 16, 17, 90, 128, 400, 1023, 1025, 5000, 40_000]:
+        whole = np.unique(near_duplicates.mixed(draw.integers(0, 1 << 62, size, dtype=np.uint64)))
+        less = np.sort(draw.permutation(whole)[: -(-len(whole) * percent // 100)])
+        other = np.unique(near_duplicates.mixed(draw.integers(0, 1 << 62, size, dtype=np.uint64)))
+        other[: size // 4] = whole[: size // 4]
+        sets += [whole, less, np.unique(other)]
+    found = near_duplicates.similar(np.array([len(s) for s in sets]), [near_duplicates.sketch(s) for s in sets], percent)
+    assert (found[::3] == found[1::3]).all()
+    assert len(set(found.tolist())) >= 15
 
 
 def test_no_documents(spark):

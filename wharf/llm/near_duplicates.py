@@ -7,16 +7,19 @@ corpus, so rows are first brought together where a link is possible at all:
 1. Two sets of similarity ``t`` differ in at most ``(1 - t) / (1 + t)`` of their joint
    size.  Cut the range of hash values into more parts than that, and one part must hold
    the same n-grams in both sets.  Each document emits a signature for each part, for the
-   sizes it can be linked with.  A passage that many documents share rarely fills a part,
-   so it brings nobody together.  A task sends each signature on only once for many
-   documents, so those of a large group do not gather in one task.
-2. Documents connected by equal signatures form candidate groups.  Small groups share a
-   block; a large one is spread over the pairs of its sub-blocks.  So a block is bounded
-   and no pair of documents becomes a row.
-3. In each block the product accumulates overlap counts, and pairs below the bound that
+   sizes it can be linked with.
+2. Small parts of a passage that many texts quote are equal in texts that differ otherwise.
+   So documents with a signature in common are compared by sketches: a bit for each range of
+   hash values says whether it holds an odd number of n-grams.  Sets differ in at least as
+   many n-grams as their sketches differ in bits, which discards nearly all other pairs.
+   Those that remain connect documents to candidate groups.  Signatures that a large share of
+   all documents hold connect them without sketches, so they do not gather in one task.
+3. Small groups share a block; a large one is spread over the pairs of its sub-blocks.  So a
+   block is bounded and no pair of documents becomes a row.
+4. In each block the product accumulates overlap counts, and pairs below the bound that
    their sizes set are discarded.  What is left are links, kept as a spanning forest.
 
-No link is lost: step 1 is exact, and hashes have 64 bits.  Equal sets are compared
+No link is lost: steps 1 and 2 are exact, and hashes have 64 bits.  Equal sets are compared
 once.
 Null texts and texts without words have an empty set and are linked with nothing.  Rows
 that repeat a ``doc_id`` belong to one class.
@@ -35,13 +38,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wharf.llm.batches import map_texts, portions
+from wharf.llm.membership import parted
 from wharf.operators.identity import components
 from wharf.plans.workspace import materialize
 
 #: N-grams in a block; a longer document is a block of its own.
 BLOCK_GRAMS = 400_000
-#: Signatures that a task holds to bring equal ones together.
+#: Signatures that a task holds to bring together those that many of its documents share.
 HELD_SIGNATURES = 2_000_000
+CROWD = 1000
+#: Documents of one signature that sketches compare; more are connected as they are.
+COMPARED = 50_000
+#: Rows of a task that compares sketches.
+TASK_ROWS = 50_000
+#: Longest sketch, in bits as a power of two.
+LONGEST_SKETCH = 15
 
 _BASE, _STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -127,31 +138,76 @@ def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def joined(signature: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures and ids that connect the same ids, with each given signature only once.
-
-    The smallest id keeps it.  The others get a new signature that they have in common with
-    that id, one for all signatures that the two share.
+def sketch(grams: np.ndarray) -> bytes:
+    """Whether each range of hash values holds an odd number of n-grams, in two to four bits for each n-gram."""
+    bits = 1 << min(LONGEST_SKETCH, max(6, (2 * len(grams)).bit_length()))
+    counts = np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits(counts & 1 == 1, bitorder="little").tobytes()
+
+
+def similar(sizes: np.ndarray, sketches: list[bytes], percent: int) -> np.ndarray:
+    """For each of some sets, the first one that possible links connect it with."""
+    words = np.array([len(s) // 8 for s in sketches])
+    tables = {w: np.frombuffer(b"".join(s for s in sketches if len(s) == 8 * w), np.uint64).reshape(-1, w) for w in np.unique(words).tolist()}
+    places = {w: np.flatnonzero(words == w) for w in tables}
+    # Linked sets have sketches of the same length, or one is twice as long and is folded.
+    folded = {w: t[:, : w // 2] ^ t[:, w // 2 :] for w, t in tables.items() if w > 1}
+    row = np.zeros(len(sizes), np.int64)
+    for at in places.values():
+        row[at] = np.arange(len(at))
+    root = np.full(len(sizes), -1)
+    for start in range(len(sizes)):
+        if root[start] >= 0:
+            continue
+        root[start], reached = start, [start]
+        while reached:
+            i = reached.pop()
+            w, k = int(words[i]), row[i]
+            for other, table, own in ((w, tables, tables), (w // 2, tables, folded), (2 * w, folded, tables)):
+                if other not in places or w not in own:
+                    continue
+                left = np.flatnonzero(root[places[other]] < 0)
+                at = places[other][left]
+                differing = np.bitwise_count(table[other][left] ^ own[w][k]).sum(axis=1, dtype=np.int64)
+                most = (100 - percent) * (sizes[at] + sizes[i])
+                near = at[(np.maximum(differing, np.abs(sizes[at] - sizes[i])) * (100 + percent)) <= most]
+                root[near] = start
+                reached.extend(near.tolist())
+    return root
+
+
+def crowds(signature: np.ndarray, ids: np.ndarray, most: int = CROWD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Signatures and ids, where those that share a signature with more than ``most`` are connected in pairs.
+
+    The smallest id keeps such a signature.  The others get a new one that they have in common
+    with that id, one for all signatures that the two share.  The last array tells which
+    signatures connect without sketches.
     """
     order = np.lexsort((ids, signature))
     signature, ids = signature[order], ids[order]
-    first = np.append(True, signature[1:] != signature[:-1])[: len(ids)]
-    least = ids[first][np.cumsum(first) - 1]
-    other = ids != least
-    pairs = np.unique(np.stack([least[other], ids[other]]), axis=1)
+    starts = np.flatnonzero(np.append(True, signature[1:] != signature[:-1])[: len(ids)])
+    counts = np.diff(np.append(starts, len(ids)))
+    crowded = np.repeat(counts > most, counts)
+    least = np.repeat(ids[starts], counts)
+    first = np.zeros(len(ids), bool)
+    first[starts] = True
+    pairs = np.stack([least, ids])[:, crowded & (ids != least)]
+    pairs = np.unique(pairs, axis=1) if pairs.size else pairs
     name = mixed(mixed(pairs[0].astype(np.uint64)) + pairs[1].astype(np.uint64))
-    return np.concatenate([signature[first], name, name]), np.concatenate([ids[first], *pairs])
+    kept = ~crowded | first
+    sure = np.concatenate([crowded[kept], np.ones(2 * len(name), bool)])
+    return np.concatenate([signature[kept], name, name]), np.concatenate([ids[kept], *pairs]), sure
 
 
 def signed(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """``signature, id``: equal signatures connect all documents that can be linked."""
+    """``signature, id, sure``: all documents that can be linked have a signature in common."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
 
         def given() -> pa.RecordBatch:
-            signature, ids = joined(*map(np.concatenate, zip(*held, strict=True)))
-            return pa.RecordBatch.from_arrays([pa.array(signature.view(np.int64)), pa.array(ids)], names=["signature", "id"])
+            signature, ids, sure = crowds(*map(np.concatenate, zip(*held, strict=True)), CROWD)
+            return pa.RecordBatch.from_arrays([pa.array(signature.view(np.int64)), pa.array(ids), pa.array(sure)], names=["signature", "id", "sure"])
 
         for batch in batches:
             for part in portions(batch, "text"):
@@ -164,7 +220,7 @@ def signed(documents: DataFrame, words: int, percent: int) -> DataFrame:
         if held:
             yield given()
 
-    return documents.where("id IS NOT NULL").mapInArrow(sign, "signature long, id long")
+    return documents.where("id IS NOT NULL").mapInArrow(sign, "signature long, id long, sure boolean")
 
 
 def links(sets: list[np.ndarray], percent: int) -> list[int]:
@@ -210,11 +266,13 @@ def classes(documents: DataFrame, words: int = 5, percent: int = 80, key: str =
     def measure(texts: list[str | None]) -> dict[str, pa.Array]:
         sets = gram_sets(texts, words)
         digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
-        return {"n_shingles": pa.array([len(s) for s in sets], pa.int64()), "digest": pa.array(digests, pa.binary())}
+        return {"n_shingles": pa.array([len(s) for s in sets], pa.int64()), "digest": pa.array(digests, pa.binary()), "sketch": pa.array(map(sketch, sets), pa.binary())}
 
-    sized = materialize(map_texts(chosen, {"id": "id"}, "text", "n_shingles long, digest binary", measure), "sets")
-    firsts = sized.where("digest IS NOT NULL").groupBy("digest").agg(F.min("id").alias("first"), F.first("n_shingles").alias("n"))
-    groups = candidate_groups(signed(chosen, words, percent))
+    sized = materialize(map_texts(chosen, {"id": "id"}, "text", "n_shingles long, digest binary, sketch binary", measure), "sets")
+    one = F.min(F.struct(F.col("id").alias("first"), F.col("n_shingles").alias("n"), "sketch"))
+    firsts = materialize(sized.where("digest IS NOT NULL").groupBy("digest").agg(one.alias("one")).select("digest", "one.*"), "firsts")
+    # Later copies of a set need no signatures: its first document stands for them.
+    groups = candidate_groups(signed(parted(chosen, F.col("id"), firsts, F.col("first"))[0], words, percent), firsts, percent)
     members = materialize(groups.join(firsts, groups["id"] == firsts["first"]).select("id", "group", "n"), "members")
     roots = linked(chosen, members, words, percent)
     # One id can stand for several texts, which then all belong together.
@@ -222,10 +280,30 @@ def classes(documents: DataFrame, words: int = 5, percent: int = 80, key: str =
     return named.select(F.col("id").alias(key), "n_shingles", F.coalesce("root", "first", "id").alias("component_id"))
 
 
-def candidate_groups(connected: DataFrame) -> DataFrame:
-    """``id, group`` of everything that equal signatures connect with something else."""
-    least = F.expr("min(id) OVER (PARTITION BY signature)")
-    edges = materialize(connected.select(F.col("id").alias("src"), least.alias("dst")).where("src != dst").distinct(), "edges")
+def candidate_groups(signed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``id, group`` of every document that possible links connect with another.
+
+    ``sets`` has ``first`` (the id), ``n`` and ``sketch``.
+    """
+    same = "OVER (PARTITION BY signature)"
+    # Near copies share many signatures, mostly all of them: a hash of the holders tells equal groups.
+    holders = signed.selectExpr("id", f"min(id) {same} AS least", f"bit_xor(xxhash64(id)) {same} AS holders", f"count(*) {same} AS n", f"bool_or(sure) {same} AS sure")
+    shared = holders.where("n > 1").select("id", "least", "holders", (F.col("sure") | (F.col("n") > COMPARED)).alias("sure")).distinct()
+    shared = materialize(shared, "holders")
+    tasks = shared.count() // TASK_ROWS + 1
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("holders", "ascending"), ("id", "ascending")])
+        holders, ids, sizes = (table.column(c).to_numpy() for c in ("holders", "id", "n"))
+        sketches = table.column("sketch").to_pylist()
+        starts = np.flatnonzero(np.append(True, holders[1:] != holders[:-1])).tolist()
+        least = [ids[a:b][similar(sizes[a:b], sketches[a:b], percent)] for a, b in zip(starts, [*starts[1:], len(ids)], strict=True)]
+        return pa.table({"src": ids, "dst": np.concatenate(least)})
+
+    compared = shared.where("NOT sure").join(sets.select(F.col("first").alias("id"), "n", "sketch"), "id")
+    near = compared.groupBy(F.pmod("holders", F.lit(tasks))).applyInArrow(compare, "src long, dst long")
+    sure = shared.where("sure").select(F.col("id").alias("src"), F.col("least").alias("dst"))
+    edges = materialize(near.unionAll(sure).where("src != dst").distinct(), "edges")
     nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     return components(nodes, edges).select(F.col("node").alias("id"), F.col("component").alias("group"))
 
@@ -244,8 +322,10 @@ def linked(documents: DataFrame, members: DataFrame, words: int, percent: int) -
         F.when(small, F.pmod(F.xxhash64("group"), F.lit(blocks))).otherwise(F.col("group")).alias("block"),
         F.explode(F.when(small, F.array(F.struct(F.lit(-1).alias("i"), F.lit(-1).alias("j")))).otherwise(others)).alias("pair"),
     )
-    # Members grow with the corpus, so this join is a shuffled one at every size; texts are not sorted.
-    rows = placed.select("id", "block", "pair.i", "pair.j").hint("shuffle_hash").join(documents, "id")
+    # Members grow with the corpus, so this join is a shuffled one at every size; texts are not
+    # sorted, and those of no group stay where they are.
+    grouped = parted(documents, F.col("id"), members, F.col("id"))[0]
+    rows = placed.select("id", "block", "pair.i", "pair.j").hint("shuffle_hash").join(grouped, "id")
 
     def multiply(table: pa.Table) -> pa.Table:
         table = table.sort_by("id")
@@ -271,8 +351,7 @@ def keep_first(documents: DataFrame, words: int = 5, percent: int = 80, key: str
         return keep_first_of_numbered(documents, words, percent, key, text)
     found = classes(documents, words, percent, key, text)
     others = materialize(found.where(F.col(key) != F.col("component_id")).select(key), "copies")
-    left = documents.join(others.hint("shuffle_hash"), key, "left_anti")  # copies grow with the corpus
-    return left.select(documents.columns)
+    return without(documents, others, key)
 
 
 def keep_first_of_numbered(documents: DataFrame, words: int, percent: int, key: str, text: str) -> DataFrame:
@@ -283,4 +362,11 @@ def keep_first_of_numbered(documents: DataFrame, words: int, percent: int, key:
     order = F.struct(F.col(key).isNull().alias("missing"), F.col(key).alias("key"), F.col(row).alias("row"))
     firsts = found.join(numbered.select(row, key), row).groupBy("component_id").agg(F.min(order)["row"].alias(row))
     kept = materialize(firsts.select(row), "firsts")
-    return numbered.join(kept.hint("shuffle_hash"), row, "left_semi").select(documents.columns)
+    others = materialize(numbered.select(row).join(kept, row, "left_anti"), "copies")
+    return without(numbered, others, row).select(documents.columns)
+
+
+def without(documents: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is not among ``others``; only rows that may be are shuffled."""
+    possible, kept = parted(documents, F.col(key), others, F.col(key))
+    return kept.unionAll(possible.join(others.hint("shuffle_hash"), key, "left_anti").select(documents.columns))
