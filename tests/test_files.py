@@ -32,7 +32,7 @@ def test_log_lines_carry_their_file(spark, small):
 
 
 def test_rules_survive_a_csv_file(spark, tmp_path):
-    values = [None, "", " a ", "a,b", 'say "x"', "back\\slash", "two\nlines", "cr\r\nlf", "#", "\\", '"', "NULL"]
+    values = [None, "", " a ", "a,b", 'say "x"', "back\\slash", "two\nlines", "cr\r\nlf", "#", "\\", '"', "NULL", "\\N", "\\\\N", "\\N "]
     rules = spark.createDataFrame([(a, b) for a in values for b in values] * 2, "prefix string, ct string")
     files.write_url_rules_csv(rules, str(tmp_path / "rules"))
     back = files.read_url_rules_csv(spark, str(tmp_path / "rules"))

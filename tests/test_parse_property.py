@@ -44,7 +44,37 @@ def test_parse_round_trip(spark, cases):
         assert (r.event or {}) == p["event"]
 
 
-names = st.text(alphabet=st.sampled_from(list("ab ,'迷坝乡()x")), min_size=0, max_size=10)
+# Text that looks like keys, numbers and values of a payload.
+mixed_text = st.text(alphabet=st.sampled_from(list('":,.[]{}\\ 0125eE-+x')), max_size=14)
+number = st.sampled_from(["0", "-3", "1.10", "2.50", "-0.0", "1e3", "12E-5", "31.20e+1"])
+
+
+def values(inner):
+    """JSON texts of arrays and objects around the given ones, without blanks."""
+    return st.one_of(
+        st.lists(inner, max_size=3).map(lambda v: f"[{','.join(v)}]"),
+        st.lists(st.tuples(st.sampled_from(["a", "b:1.5", "c"]), inner), max_size=3, unique_by=lambda e: e[0]).map(
+            lambda v: "{" + ",".join(f"{json.dumps(k)}:{x}" for k, x in v) + "}"
+        ),
+    )
+
+
+nested = st.recursive(st.one_of(number, st.sampled_from(["true", "null", '"x"', '"-1.50"'])), values, max_leaves=6)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(mixed_text, mixed_text, nested), min_size=40, max_size=40))
+def test_numbers_stay_as_written_and_texts_untouched(spark, cases):
+    start = '{"u":{"cookieid":"c","phone":{},"app":{},"loc":{"longtitude":1.50,"latitude":"2.5"}},"commit_time":7,"event":'
+    lines = [(i, "f", f'p --> {start}{{"title":{json.dumps(a)}, "x" : {v},{json.dumps("k" + b)}:{json.dumps(b)}}}}}') for i, (a, b, v) in enumerate(cases)]
+    got = parsing.classify_lines(spark.createDataFrame(lines, "log_day string, source_file string, value string")).collect()
+    for (a, b, v), r in zip(cases, got, strict=True):
+        assert r.reject_reason is None and r.longtitude == 1.5
+        value = json.loads(v) if v[0] == '"' else None if v == "null" else v
+        assert r.event == {"title": a, "x": value, "k" + b: b}
+
+
+names = st.text(alphabet=st.sampled_from(list("ab ,'城湖é()x\u2028\x85")), min_size=0, max_size=10)
 
 
 @settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))

@@ -1,7 +1,5 @@
 """Physical plan shapes of the hot paths."""
 
-from pyspark.sql import functions as F
-
 from wharf.plans import ingest, warehouse
 
 
@@ -34,5 +32,5 @@ def test_day_filter_reaches_the_scan(spark, small):
 
 
 def test_report_reads_only_needed_columns(spark, small):
-    plan = plan_of(spark.read.parquet(f"{small}/area_points.parquet").filter(F.col("lat") > 0).select("lat"))
-    assert "ReadSchema: struct<lat:double>" in plan
+    plan = plan_of(warehouse.reject_summary_daily(spark, small))
+    assert "ReadSchema: struct<log_day:string,value:string>" in plan

@@ -2,6 +2,7 @@
 
 import pytest
 
+from wharf.plans.reports import session_summary
 from wharf.streaming.jobs import sessions_of
 
 
@@ -12,3 +13,17 @@ def test_a_longer_silence_starts_a_session(spark, gap, sessions):
     rows = sessions_of(counts).collect()
     assert len(rows) == sessions
     assert sum(r.events for r in rows) == 3
+
+
+def test_sessions_of_times_in_other_units(spark):
+    """Times far beyond the calendar, as a clock in nanoseconds gives them."""
+    times = [-(1 << 63), -(1 << 63) + 5, -3, 4, 1_773_000_000_000, 1_773_000_000_000_000_000, 1_773_000_000_001_800_000, 1_773_000_000_001_800_001, (1 << 63) - 2, (1 << 63) - 1]
+    counts = spark.createDataFrame([("c", t, 1) for t in times], "cookieid string, commit_time long, events long")
+    found = sorted((r.session_start, r.session_end, r.events) for r in sessions_of(counts).collect())
+    assert found == [(times[0], times[1], 2), (-3, 4, 2), (times[4], times[4], 1), (times[5], times[7], 3), (times[8], times[9], 2)]
+
+
+def test_duration_of_extreme_times(spark):
+    rows = [("s", "pg_view", -(1 << 63), "c"), ("s", "x", (1 << 63) - 1, "c"), ("t", "x", 5, None)]
+    ods = spark.createDataFrame(rows, "sessionId string, eventType string, commit_time long, cookieid string")
+    assert {r.sessionId: r.duration_ms for r in session_summary(ods).collect()} == {"s": None, "t": 0}

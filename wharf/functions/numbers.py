@@ -29,4 +29,4 @@ def integer_or_null(col: Column) -> Column:
 
 def unquote(col: Column) -> Column:
     """Remove one pair of surrounding single quotes, if present."""
-    return F.regexp_replace(col, r"^'(.*)'$", "$1")
+    return F.regexp_replace(col, r"(?s)^'(.*)'\z", "$1")

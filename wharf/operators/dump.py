@@ -23,9 +23,9 @@ from wharf.plans.workspace import materialize
 VALUE_COUNT = 12
 # A comma and the value after it: a quoted string (with \' or '' escapes), bare text or nothing.
 # Possessive repeats keep the matcher's stack flat for names of any length.
-_VALUE = r",\s*+('(?:[^'\\]|\\.|'')*+'|[^,']*+)"
+_VALUE = r"(?s),\s*+('(?:[^'\\]|\\.|'')*+'|[^,']*+)"
 _INSERT = r"(?i)^\s*INSERT\s+INTO\b"
-_LIST = r"\((.*)\)\s*;?\s*$"
+_LIST = r"(?s)\((.*)\)\s*;?\s*$"
 
 
 def _values(line: Column) -> Column:

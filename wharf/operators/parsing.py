@@ -44,12 +44,14 @@ def payload_text(value: Column) -> Column:
     return F.when(pos > 0, F.substr(value, pos + F.lit(len(DELIMITER))))
 
 
-# The parser rewrites fractions and exponents (1.10 becomes 1.1).  Those that follow a key
-# are passed to it as text instead, behind a private-use character that marks them.
+# The parser rewrites fractions and exponents (1.10 becomes 1.1).  They are passed to it as text
+# instead, behind a private-use character that marks them.  Every match starts where the last one
+# ended and takes whole strings, so what looks like a number inside a string stays as it is.
 _MARK = "\ue000"
+_INTEGER = r"-?(?:0|[1-9]\d*+)"
 _WRITTEN_NUMBER = (
-    r'("[^"\\]*+(?:\\.[^"\\]*+)*+"\s*+:\s*+)'
-    r"(-?\d++(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++))(?=\s*[,}])"
+    r'(?s)\G((?:[^"\d-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|' + _INTEGER + r"(?![.eE\d]))*+)"
+    r"(" + _INTEGER + r"(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++))"
 )
 # Parsed only if nothing but the payload stands before it.
 _END = "payload_end"

@@ -77,7 +77,10 @@ def device_mix_daily(ods: DataFrame, tz: str = SHANGHAI) -> DataFrame:
 
 
 def session_summary(ods: DataFrame) -> DataFrame:
-    """Per non-blank session id: events, page views, time span and distinct cookies."""
+    """Per non-blank session id: events, page views, time span and distinct cookies.
+
+    The duration is NULL if it does not fit a bigint.
+    """
     sessions = ods.filter(has_visible_char(F.col("sessionId")))
     agg = sessions.groupBy("sessionId").agg(
         F.count(F.lit(1)).alias("events"),
@@ -92,7 +95,7 @@ def session_summary(ods: DataFrame) -> DataFrame:
         "page_views",
         "first_ms",
         "last_ms",
-        (F.col("last_ms") - F.col("first_ms")).alias("duration_ms"),
+        F.try_subtract("last_ms", "first_ms").alias("duration_ms"),
         "cookies",
     )
 

@@ -12,13 +12,16 @@ URL_RULES_SCHEMA = "prefix string, ct string"
 
 
 # Values are always quoted and quotes doubled, so blanks, commas, backslashes and line breaks
-# survive; a missing value is written as \N, which tells it from an empty one.
+# survive; a missing value is written as \N, which tells it from an empty one.  A text \N gets
+# a backslash more.
+_NULL_TEXT = r"^(\\+N)$"
 _CSV = {
     "header": "false",
     "quoteAll": "true",
     "escape": '"',
     "nullValue": "\\N",
     "multiLine": "true",
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -26,12 +29,14 @@ _CSV = {
 
 def read_url_rules_csv(spark: SparkSession, path: str) -> DataFrame:
     """URL category rules from headerless CSV: ``prefix, ct`` (values kept as written)."""
-    return spark.read.schema(URL_RULES_SCHEMA).options(**_CSV).csv(path)
+    rules = spark.read.schema(URL_RULES_SCHEMA).options(**_CSV).csv(path)
+    return rules.select(*(F.regexp_replace(c, r"^\\(\\+N)$", "$1").alias(c) for c in rules.columns))
 
 
 def write_url_rules_csv(rules: DataFrame, path: str) -> None:
     """Write ``prefix, ct`` rules as headerless CSV (overwrites ``path``)."""
-    rules.select("prefix", "ct").write.mode("overwrite").options(**_CSV).csv(path)
+    told = (F.regexp_replace(c, _NULL_TEXT, r"\\$1").alias(c) for c in ("prefix", "ct"))
+    rules.select(*told).write.mode("overwrite").options(**_CSV).csv(path)
 
 
 def read_word_file(spark: SparkSession, path: str) -> DataFrame:
