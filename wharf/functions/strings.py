@@ -28,3 +28,8 @@ def identity_text(cols: list[Column]) -> Column:
     """
     joined = F.concat(*[F.coalesce(c, F.lit("null")) for c in cols])
     return F.replace(joined, F.lit("null"), F.lit(""))
+
+
+def is_usable(name: str) -> Column:
+    """True when column ``name`` identifies someone: not NULL, blank or the text ``null``."""
+    return F.col(name).isNotNull() & has_visible_char(F.col(name)) & (F.col(name) != "null")
