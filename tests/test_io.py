@@ -22,7 +22,7 @@ def same_rows(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_ods_job_rerun_and_compaction(spark, small):
+def test_ods_job_rerun(spark, small):
     expected = warehouse._ods(spark, small)
     dims = ingest.load_dimensions(spark, small)
     root = fresh_dir(spark, "test-ingest")
@@ -35,10 +35,6 @@ def test_ods_job_rerun_and_compaction(spark, small):
     ingest.run_ingest(ingest.read_lines(spark, small, ["2026-03-05"]), dims, paths)
     assert same_rows(ingest.read_ods(spark, paths.ods), expected)
     assert before == {f: open(os.path.join(other, f), "rb").read() for f in os.listdir(other)}
-    ingest.compact_partition(spark, paths.ods, f"{root}/_staging", "2026-03-05", 2)
-    parts = [f for f in os.listdir(f"{paths.ods}/dt=2026-03-05") if f.endswith(".parquet")]
-    assert 1 <= len(parts) <= 2
-    assert same_rows(ingest.read_ods(spark, paths.ods), expected)
     quarantine = ingest.read_quarantine(spark, paths.quarantine)
     assert quarantine.count() + expected.count() == ingest.read_lines(spark, small).count()
     exported = spark.read.text(paths.unresolved).count()

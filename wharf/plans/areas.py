@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wharf.operators import dump, geo, nearest
 from wharf.plans import ingest
+from wharf.plans.versions import VersionedTable
 from wharf.plans.workspace import fresh_dir
 from wharf.sources import tables as T
 
@@ -71,12 +72,25 @@ def unresolved_gps_nearest_area(spark: SparkSession, tables_dir: str) -> DataFra
     """
     dims = ingest.load_dimensions(spark, tables_dir)
     ods = ingest.ods_events(ingest.read_lines(spark, tables_dir), dims)
-    points = geo.unresolved_points(ods).distinct()
+    return nearest_areas(spark, tables_dir, geo.unresolved_points(ods).distinct())
+
+
+def nearest_areas(spark: SparkSession, tables_dir: str, points: DataFrame) -> DataFrame:
+    """Nearest area point within 50 km of each of the distinct ``points`` (``lng, lat``)."""
     valid = _points(spark, tables_dir).filter(geo.in_coordinate_range(F.col("lat"), F.col("lng")))
     named = valid.select("lng", "lat", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in geo.NAMES])
     return nearest.nearest_within(points, named, NEAREST_LIMIT_KM)
 
 
+def ods_geo_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write ODS, locate its unresolved coordinates at the nearest area, and bring those places back."""
+    table = VersionedTable(spark, fresh_dir(spark, "backfill"))
+    table.replace(ingest.ods_events(ingest.read_lines(spark, tables_dir), ingest.load_dimensions(spark, tables_dir)))
+    points = geo.unresolved_points(table.read()).distinct()
+    ingest.fill_places(table, nearest_areas(spark, tables_dir, points))
+    return table.read()
+
+
 # ---------------------------------------------------------------- dump
 
 

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from wharf.functions.strings import is_blank
 from wharf.operators import geo, keywords, parsing
-from wharf.operators.bounded import TooLarge
+from wharf.operators.bounded import TooLarge, broadcast_if_small
+from wharf.plans.versions import VersionedTable
 from wharf.schemas import ODS_COLUMNS, ODS_SCHEMA, REJECT_SCHEMA
 from wharf.sources import tables as T
 
@@ -198,15 +199,24 @@ def run_ingest(lines: DataFrame, dims: Dimensions, paths: IngestPaths) -> None:
     export_unresolved(written, paths.unresolved, days)
 
 
-def compact_partition(spark: SparkSession, ods_path: str, staging_path: str, day: str, max_files: int) -> None:
-    """Rewrite partition ``dt = day`` of an ODS folder into at most ``max_files`` files.
+def fill_places(table: VersionedTable, located: DataFrame) -> list[str]:
+    """Gives stored events without a province the place of their coordinates, and returns the days rewritten.
 
-    The compacted rows are first written to ``staging_path``; the table then
-    receives them through a dynamic partition overwrite, whose commit swaps the
-    partition only after all new files are complete.
+    ``located`` has ``lng, lat, province, city, district``, one row for each coordinate; rows with
+    a blank province are ignored.  Only days with an event that gains a place are rewritten, so a
+    second run writes nothing.
     """
-    part = read_ods(spark, ods_path).filter(F.col("dt") == day)
-    part.coalesce(max_files).write.mode("overwrite").partitionBy("dt").parquet(staging_path)
-    staged = read_ods(spark, staging_path).coalesce(max_files)
-    write_partitions(staged, ods_path, "dt")
-
+    names = ["province", "city", "district"]
+    found = located.where(~is_blank(F.col("province"))).select("lng", "lat", F.struct(*names).alias("_place"))
+    found = broadcast_if_small(found)
+    stored = table.read()
+    same = (F.col("longtitude") == F.col("lng")) & (F.col("latitude") == F.col("lat"))
+    gaining = stored.where(is_blank(F.col("province"))).join(found, same, "left_semi")
+    days = sorted(r["dt"] for r in gaining.select("dt").distinct().collect())
+    if not days:
+        return []
+    rows = table.read(days)
+    is_open = is_blank(F.col("province"))
+    placed = rows.where(is_open).join(found, same, "left")
+    filled = placed.select(*(F.coalesce(F.col("_place")[c], F.col(c)).alias(c) if c in names else F.col(c) for c in ODS_COLUMNS))
+    return table.replace(rows.where(~is_open).unionByName(filled), days)

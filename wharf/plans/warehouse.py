@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wharf.functions.dates import local_date
 from wharf.operators import geo, identity, keywords, parsing, urls
 from wharf.plans import ingest, reports, traffic
+from wharf.plans.versions import VersionedTable
 from wharf.plans.workspace import fresh_dir
 from wharf.sources import files
 from wharf.sources import tables as T
@@ -118,10 +119,10 @@ def ods_day_rerun(spark: SparkSession, tables_dir: str, day: str = "2026-03-05")
 
 def ods_partition_compaction(spark: SparkSession, tables_dir: str, day: str = "2026-03-05", max_files: int = 4) -> DataFrame:
     """Write ODS, then rewrite partition ``day`` into at most ``max_files`` files."""
-    root = fresh_dir(spark, "compaction")
-    ingest.write_partitions(_ods(spark, tables_dir), f"{root}/ods", "dt")
-    ingest.compact_partition(spark, f"{root}/ods", f"{root}/_staging", day, max_files)
-    return ingest.read_ods(spark, f"{root}/ods")
+    table = VersionedTable(spark, fresh_dir(spark, "compaction"))
+    table.replace(_ods(spark, tables_dir))
+    table.compact(day, max_files)
+    return table.read()
 
 
 def unresolved_gps(spark: SparkSession, tables_dir: str) -> DataFrame:
