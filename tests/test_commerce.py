@@ -33,9 +33,9 @@ def drawn(spark):
     draw = random.Random(11)
     rows = []
     for _ in range(4000):
-        kind = draw.choice(["pg_view", "pg_view", "add_cart", "submit_order", "ad_click", "PG_VIEW"])
+        kind = draw.choice(["pg_view", "pg_view", "add_cart", "submit_order", "ad_click", "ad_show", "search", "PG_VIEW"])
         when = START + draw.choice([draw.randrange(40) * HOUR // 2, draw.randrange(300) * HOUR, 168 * HOUR + draw.randrange(-2, 3)])
-        event = {"url": f"u{draw.randrange(6)}", "orderId": draw.choice([None, "o1", "o2", f"o{draw.randrange(90)}"]), "amount": draw.choice(["1.5", "20", "x", None]),
+        event = {"url": draw.choice([f"u{draw.randrange(6)}", "u/item/7?x=/item/8", "u/item/x/item/9"]), "keyword": draw.choice([None, "red shoes red", "数据仓库 x", "the"]), "resultCount": draw.choice(["0", "0.0", "12", None, "none"]), "orderId": draw.choice([None, "o1", "o2", f"o{draw.randrange(90)}"]), "amount": draw.choice(["1.5", "20", "x", None]),
                  "adId": draw.choice([None, "a1", "a2", "b"]), "slot": draw.choice([None, "top", "end"])}
         rows.append((draw.choice([None, "", "null", "c1", "c2", "c3", "c4", "crawler", "crawler"]), kind, when, event))
     rows += [("edge", "ad_click", START, {"adId": "a"}), ("edge", "submit_order", START + 168 * HOUR, {"orderId": "on time"}), ("edge", "submit_order", START + 168 * HOUR + 1, {"orderId": "late"})]
@@ -114,3 +114,41 @@ def test_moves_between_categories(spark, ods):
             stations = [None, *(c for _, c in visit), None]
             moves.update((day(visit[0][0]), a, b) for a, b in zip(stations, stations[1:]))
     assert {(r.dateStr, r.from_ct, r.to_ct): r.moves for r in commerce.category_flow(ods, rules).collect()} == moves
+
+
+def test_advertisements(ods):
+    seen, credited = set(), defaultdict(list)
+    for cookie, kind, t, e in events(ods):
+        if kind in ("ad_show", "ad_click") and e.get("adId") is not None:
+            seen.add((day(t), e["adId"], kind, cookie, t, e.get("slot")))
+    for r in commerce.attributed_orders(ods).where("ad_id IS NOT NULL").collect():
+        credited[day(r.click_time), r.ad_id].append(r.amount or 0)
+    expected = {}
+    for key in {s[:2] for s in seen}:
+        shows, clicks = ([s for s in seen if s[:3] == (*key, kind)] for kind in ("ad_show", "ad_click"))
+        reach = len({s[3] for s in shows} - {None})
+        expected[key] = (len(shows), len(clicks), reach, len(clicks) / len(shows) if shows else None, len(credited[key]), pytest.approx(sum(credited[key])))
+    found = commerce.ad_performance(ods).collect()
+    assert {(r.dateStr, r.ad_id): tuple(r)[2:] for r in found} == expected
+    assert sum(r.orders for r in found) == sum(map(len, credited.values()))
+
+
+def test_search_words(spark, data_root, ods):
+    stop_words, lexicon = (spark.read.parquet(f"{data_root}/sf0.001/{t}.parquet") for t in ("stop_words", "lexicon_words"))
+    searches, views = defaultdict(set), defaultdict(list)
+    for cookie, kind, t, e in events(ods):
+        if usable(cookie) and kind == "search" and e.get("keyword") is not None:
+            searches[cookie].add((t, e["keyword"], e.get("resultCount")))
+        if usable(cookie) and kind == "pg_view" and "/item/" in (e.get("url") or "") and e["url"].split("/item/", 1)[1][:1] in tuple("0123456789"):
+            views[cookie].append(t)
+    titles = spark.createDataFrame([({"title": k},) for own in searches.values() for _, k, _ in own], "event map<string,string>")
+    words = {r.title: set(filter(None, r.title_kwds.split(" "))) for r in commerce.title_keyword_table(titles, stop_words, lexicon).collect()}
+    expected = defaultdict(lambda: [0, 0, 0])
+    for cookie, own in searches.items():
+        for t, keyword, results in own:
+            until = min((s for s, *_ in own if s > t), default=1 << 62)
+            followed = any(t < v <= t + 1_800_000 and v < until for v in views[cookie])
+            for word in words[keyword]:
+                expected[word] = [a + b for a, b in zip(expected[word], (1, followed, number(results) == 0))]
+    found = {r.word: [r.searches, r.followed, r.no_results] for r in commerce.search_outcomes(ods, stop_words, lexicon).collect()}
+    assert found == expected and found

@@ -175,3 +175,28 @@ def test_backtest(spark, folder, rows):
             wanted = sum(map(len, new.values()))
             expected[method, k] = (len(new), total, hits, hits / total if total else None, hits / wanted if wanted else None)
     assert {(r.method, r.k): tuple(r)[2:] for r in audience.recommendation_backtest(spark, folder).collect()} == expected
+
+
+def ranked_right(scores: list[tuple[float, bool]]) -> float:
+    """The area under the ROC curve: how often a visitor who returned scores above one who did not."""
+    good, bad = ([s for s, back in scores if back is side] for side in (True, False))
+    return sum((a > b) + (a == b) / 2 for a in good for b in bad) / (len(good) * len(bad))
+
+
+def test_return_scores(spark, medium):
+    """As good as counting rows, near the true share, and untouched by what happens later."""
+    events = warehouse._placed(spark, medium).select("cookieid", "dt").cache()
+    found = {r.cookieid: r.score for r in visitors.return_scores(events, "2026-03-10").collect()}
+    rows = [r for r in events.collect() if usable(r.cookieid)]
+    counts = Counter(r.cookieid for r in rows if "2026-03-04" <= r.dt <= "2026-03-10")
+    back = {r.cookieid for r in rows if "2026-03-11" <= r.dt <= "2026-03-13"}
+    assert found.keys() == counts.keys() and all(0 <= s <= 1 for s in found.values())
+    assert ranked_right([(s, v in back) for v, s in found.items()]) > ranked_right([(n, v in back) for v, n in counts.items()]) - 0.03
+    assert sum(found.values()) / len(found) == pytest.approx(len(back & found.keys()) / len(found), abs=0.05)
+    again = {r.cookieid: r.score for r in visitors.return_scores(events.where("dt <= '2026-03-10'").repartition(3), "2026-03-10").collect()}
+    assert again == pytest.approx(found, abs=1e-4)
+
+
+def test_return_scores_without_a_past(spark):
+    events = spark.createDataFrame([("a", "2026-03-10"), (None, "2026-03-10")], "cookieid string, dt string")
+    assert visitors.return_scores(events, "2026-03-10").collect() == [("a", 0.5)]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wharf.plans import commerce, ingest, recommend, traffic, visitors
 from wharf.plans.workspace import fresh_dir, materialize
+from wharf.sources import tables as T
 
 
 def _events(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
@@ -73,3 +74,19 @@ def visitor_interest_keywords(spark: SparkSession, tables_dir: str) -> DataFrame
     events = materialize(ingest.ods_events(ingest.read_lines(spark, tables_dir), dims).select("cookieid", "eventType", "event", "dt"), "events")
     last_day = events.agg(F.max("dt")).first()[0]
     return visitors.interests(events, last_day or visitors.OPEN_END)
+
+
+def visitor_return_score(spark: SparkSession, tables_dir: str, last_day: str = "2026-03-10") -> DataFrame:
+    """The probability that each visitor of the week up to ``last_day`` returns within three days."""
+    return visitors.return_scores(_events(spark, tables_dir), last_day)
+
+
+def ad_performance_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shows, clicks, reach, orders and revenue of each advertisement per local day."""
+    return commerce.ad_performance(_events(spark, tables_dir))
+
+
+def search_word_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often searches with a word lead to an item page, and how often they find nothing."""
+    stop_words, lexicon = (T.read_table(spark, tables_dir, t) for t in (T.STOP_WORDS, T.LEXICON_WORDS))
+    return commerce.search_outcomes(_events(spark, tables_dir), stop_words, lexicon)

@@ -13,12 +13,13 @@ from wharf.functions.dates import local_date
 from wharf.functions.numbers import decimal_or_null
 from wharf.functions.strings import is_usable
 from wharf.operators import urls
+from wharf.operators.keywords import split_keywords, title_keyword_table
 from wharf.operators.timeline import latest_before
 from wharf.plans.reports import SHANGHAI
 from wharf.plans.traffic import PAGE_VIEW, page_views
 from wharf.plans.workspace import materialize
 
-ORDER, CLICK, CART = "submit_order", "ad_click", "add_cart"
+ORDER, CLICK, SHOW, CART, SEARCH = "submit_order", "ad_click", "ad_show", "add_cart", "search"
 FUNNEL = (PAGE_VIEW, CART, ORDER)
 CREDIT_MS = 7 * 24 * 3_600_000
 VISIT_GAP_MS = 1_800_000
@@ -29,6 +30,11 @@ def field(name: str) -> Column:
     return F.col("event").getItem(name)
 
 
+def viewed_item() -> Column:
+    """The item number in a page's URL: digits directly after the first ``/item/``; NULL without."""
+    return F.nullif(F.regexp_extract(field("url"), "(?s)^.*?/item/([0-9]*)", 1), F.lit(""))
+
+
 def order_rows(ods: DataFrame) -> DataFrame:
     """``cookieid, order_id, commit_time, amount`` of every row that submits an order."""
     found = ods.where((F.col("eventType") == ORDER) & field("orderId").isNotNull())
@@ -113,3 +119,42 @@ def category_flow(ods: DataFrame, rules: DataFrame, tz: str = SHANGHAI, gap_ms:
     final = begun.groupBy("cookieid").agg(F.max_by(F.struct(F.col("visit.commit_time").alias("start"), F.col("urlct").alias("from_ct")), F.struct("commit_time", "url")).alias("last"))
     exits = final.select("last.start", "last.from_ct", nothing.alias("to_ct"))
     return moves.unionByName(exits).groupBy(local_date(F.col("start"), tz).alias("dateStr"), "from_ct", "to_ct").agg(F.count("*").alias("moves"))
+
+
+def ad_performance(ods: DataFrame, tz: str = SHANGHAI) -> DataFrame:
+    """Per local day and advertisement: how often it was shown and clicked, and what its clicks led to.
+
+    Orders count on the day of the click that they are credited to.
+    """
+    kinds = [SHOW, CLICK, ORDER]
+    events = materialize(ods.where(F.col("eventType").isin(kinds)).select("cookieid", "eventType", "commit_time", "event"), "ad-events")
+    seen = events.where(F.col("eventType").isin(SHOW, CLICK) & field("adId").isNotNull()).select("eventType", "cookieid", "commit_time", field("adId").alias("ad_id"), field("slot").alias("slot")).distinct()
+    shown = F.col("eventType") == SHOW
+    # Per visitor first, so that counting distinct visitors needs no second copy of the rows.
+    each = seen.groupBy(local_date(F.col("commit_time"), tz).alias("dateStr"), "ad_id", "cookieid").agg(F.count_if(shown).alias("shows"), F.count_if(~shown).alias("clicks"))
+    counts = each.groupBy("dateStr", "ad_id").agg(F.sum("shows").alias("shows"), F.sum("clicks").alias("clicks"), F.count_if((F.col("shows") > 0) & F.col("cookieid").isNotNull()).alias("reach"))
+    credited = attributed_orders(events).where("ad_id IS NOT NULL").groupBy(local_date(F.col("click_time"), tz).alias("_day"), F.col("ad_id").alias("_ad")).agg(F.count("*").alias("orders"), F.sum("amount").alias("revenue"))
+    joined = counts.join(credited, F.col("dateStr").eqNullSafe(F.col("_day")) & (F.col("ad_id") == F.col("_ad")), "left")
+    return joined.select(
+        "dateStr", "ad_id", "shows", "clicks", "reach", F.try_divide("clicks", "shows").alias("click_rate"),
+        F.coalesce("orders", F.lit(0)).cast("long").alias("orders"), F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
+    )
+
+
+def search_outcomes(ods: DataFrame, stop_words: DataFrame, lexicon: DataFrame, within_ms: int = VISIT_GAP_MS) -> DataFrame:
+    """For each search word: searches with it, those that led to an item page, and those without results.
+
+    An item page follows the visitor's latest search before it, if that was at most ``within_ms`` ago.
+    """
+    events = materialize(ods.where(F.col("eventType").isin(SEARCH, PAGE_VIEW) & is_usable("cookieid")).select("cookieid", "eventType", "commit_time", "event"), "searches-and-views")
+    searches = events.where((F.col("eventType") == SEARCH) & field("keyword").isNotNull()).select("cookieid", "commit_time", field("keyword").alias("keyword"), field("resultCount").alias("results")).distinct()
+    views = events.where((F.col("eventType") == PAGE_VIEW) & viewed_item().isNotNull()).select("cookieid", "commit_time", F.lit(1).alias("is_view"))
+    line = searches.select("cookieid", "commit_time", F.lit(0).alias("is_view")).unionByName(views).distinct()
+    looked = latest_before(line, "cookieid", "commit_time", ["is_view"], F.when(F.col("is_view") == 0, F.col("commit_time")), "searched").where("is_view = 1")
+    # A search at the very time of the page has ended the one before, and the page is not later than it.
+    led = looked.where(F.try_subtract("commit_time", "searched").between(1, within_ms)).select("cookieid", F.col("searched").alias("commit_time"), F.lit(1).alias("led")).distinct()
+    told = searches.join(led, ["cookieid", "commit_time"], "left").groupBy("keyword").agg(F.count("*").alias("searches"), F.count("led").alias("followed"), F.count_if(decimal_or_null(F.col("results")) == 0).alias("no_results"))
+    told = materialize(told, "keywords")
+    words = title_keyword_table(told.select(F.create_map(F.lit("title"), "keyword").alias("event")), stop_words, lexicon)
+    each = told.join(words, F.col("keyword") == F.col("title")).where("title_kwds != ''").select(F.explode(F.array_distinct(split_keywords(F.col("title_kwds")))).alias("word"), "searches", "followed", "no_results")
+    return each.groupBy("word").agg(*(F.sum(c).alias(c) for c in ("searches", "followed", "no_results")))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wharf.functions.strings import is_usable
 from wharf.operators.bounded import broadcast_if_small
 from wharf.operators.topk import top_k, top_k_per_group
+from wharf.plans.commerce import field, viewed_item
 from wharf.plans.traffic import PAGE_VIEW
 from wharf.plans.workspace import materialize
 
@@ -27,9 +28,8 @@ PART_ITEMS = 1000
 
 def visitor_items(ods: DataFrame) -> DataFrame:
     """Distinct ``cookieid, item`` of items that visitors kept, shared, liked or looked at."""
-    event = F.col("event")
-    touched = F.when(F.col("eventType").isin(*TOUCHES), event.getItem("itemId"))
-    viewed = F.when(F.col("eventType") == PAGE_VIEW, F.nullif(F.regexp_extract(event.getItem("url"), "(?s)^.*?/item/([0-9]*)", 1), F.lit("")))
+    touched = F.when(F.col("eventType").isin(*TOUCHES), field("itemId"))
+    viewed = F.when(F.col("eventType") == PAGE_VIEW, viewed_item())
     return ods.where(is_usable("cookieid")).select("cookieid", F.coalesce(touched, viewed).alias("item")).where("item IS NOT NULL").distinct()
 
 

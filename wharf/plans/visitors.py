@@ -7,6 +7,9 @@ from __future__ import annotations
 
 import datetime
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -157,3 +160,38 @@ def active_day_history(spark: SparkSession, events: DataFrame) -> DataFrame:
     for previous, day in zip([None, *days], days):
         history.add_day(day, events.where(F.col("dt") == day), previous)
     return history.ranges(days) if days else spark.createDataFrame([], history.schema).drop("kind")
+
+
+# ---------------------------------------------------------------- return
+
+
+def activity(ods: DataFrame, last_day: str, days: int) -> DataFrame:
+    """What each visitor did in the ``days`` folder days up to ``last_day``, as numbers to learn from."""
+    first = (datetime.date.fromisoformat(last_day) - datetime.timedelta(days=days - 1)).isoformat()
+    rows = ods.where(is_usable("cookieid") & F.col("dt").between(first, last_day))
+    daily = rows.groupBy("cookieid", "dt").agg(F.count("*").alias("n")).withColumn("age", F.datediff(F.lit(last_day).cast("date"), F.col("dt").cast("date")))
+    return daily.groupBy("cookieid").agg(
+        F.log1p(F.sum("n")).alias("rows"),
+        F.log1p(F.sum(F.when(F.col("age") < days / 2, F.col("n")).otherwise(0))).alias("recent_rows"),
+        F.count("*").cast("double").alias("active_days"),
+        F.min("age").cast("double").alias("days_away"),
+    )
+
+
+def return_scores(ods: DataFrame, last_day: str, within: int = 3, days: int = 7) -> DataFrame:
+    """The probability that each recent visitor comes back in the ``within`` days after ``last_day``.
+
+    A logistic regression learns from all visitors how activity up to ``within`` days earlier went
+    together with coming back until ``last_day``.  Later rows are never read.
+    """
+    known = materialize(ods.where(F.col("dt") <= last_day).select("cookieid", "dt"), "activity")
+    then = (datetime.date.fromisoformat(last_day) - datetime.timedelta(days=within)).isoformat()
+    back = known.where((F.col("dt") > then) & is_usable("cookieid")).select("cookieid").distinct().withColumn("label", F.lit(1.0))
+    names = ["rows", "recent_rows", "active_days", "days_away"]
+    gather = VectorAssembler(inputCols=names, outputCol="features")
+    seen = materialize(activity(known, then, days).join(back, "cookieid", "left").fillna(0.0, ["label"]), "examples")
+    now = gather.transform(activity(known, last_day, days))
+    if seen.isEmpty():
+        return now.select("cookieid", F.lit(0.5).alias("score"))
+    model = LogisticRegression(maxIter=100, regParam=1e-4).fit(gather.transform(seen))
+    return model.transform(now).select("cookieid", vector_to_array("probability")[1].alias("score"))
