@@ -77,7 +77,7 @@ def test_copies_do_not_gather_at_a_signature(spark, monkeypatch):
     text = " ".join(f"w{i}" for i in range(90))
     documents = spark.range(1000).selectExpr("id", f"concat('{text}', if(id % 3 = 0, ' end', '')) AS text").coalesce(2)
     signed = near_duplicates.signed(documents, 4, 85)
-    assert signed.groupBy("signature").count().agg({"count": "max"}).first()[0] <= 2
+    assert signed.where("id IS NOT NULL").groupBy("signature").count().agg({"count": "max"}).first()[0] <= 2
     sets = spark.createDataFrame([], "first long, n long, sketch binary")
     assert near_duplicates.candidate_groups(signed, sets, 85).groupBy("group").count().collect() == [(0, 1000)]
 

@@ -176,12 +176,12 @@ def similar(sizes: np.ndarray, sketches: list[bytes], percent: int) -> np.ndarra
     return root
 
 
-def crowds(signature: np.ndarray, ids: np.ndarray, most: int = CROWD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def crowds(signature: np.ndarray, ids: np.ndarray, most: int = CROWD) -> pa.RecordBatch:
     """Signatures and ids, where those that share a signature with more than ``most`` are connected in pairs.
 
     The smallest id keeps such a signature.  The others get a new one that they have in common
-    with that id, one for all signatures that the two share.  The last array tells which
-    signatures connect without sketches.
+    with that id, one for all signatures that the two share.  A row without an id marks
+    signatures that connect without sketches; a column for that would cost more to shuffle.
     """
     order = np.lexsort((ids, signature))
     signature, ids = signature[order], ids[order]
@@ -195,19 +195,20 @@ def crowds(signature: np.ndarray, ids: np.ndarray, most: int = CROWD) -> tuple[n
     pairs = np.unique(pairs, axis=1) if pairs.size else pairs
     name = mixed(mixed(pairs[0].astype(np.uint64)) + pairs[1].astype(np.uint64))
     kept = ~crowded | first
-    sure = np.concatenate([crowded[kept], np.ones(2 * len(name), bool)])
-    return np.concatenate([signature[kept], name, name]), np.concatenate([ids[kept], *pairs]), sure
+    sure = np.concatenate([signature[crowded & first], name])
+    known = pa.array(np.concatenate([ids[kept], *pairs]))
+    every = np.concatenate([signature[kept], name, name, sure])
+    return pa.RecordBatch.from_arrays([pa.array(every.view(np.int64)), pa.concat_arrays([known, pa.nulls(len(sure), known.type)])], names=["signature", "id"])
 
 
 def signed(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """``signature, id, sure``: all documents that can be linked have a signature in common."""
+    """``signature, id``: all documents that can be linked have a signature in common."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
 
         def given() -> pa.RecordBatch:
-            signature, ids, sure = crowds(*map(np.concatenate, zip(*held, strict=True)), CROWD)
-            return pa.RecordBatch.from_arrays([pa.array(signature.view(np.int64)), pa.array(ids), pa.array(sure)], names=["signature", "id", "sure"])
+            return crowds(*map(np.concatenate, zip(*held, strict=True)), CROWD)
 
         for batch in batches:
             for part in portions(batch, "text"):
@@ -220,7 +221,7 @@ def signed(documents: DataFrame, words: int, percent: int) -> DataFrame:
         if held:
             yield given()
 
-    return documents.where("id IS NOT NULL").mapInArrow(sign, "signature long, id long, sure boolean")
+    return documents.where("id IS NOT NULL").mapInArrow(sign, "signature long, id long")
 
 
 def links(sets: list[np.ndarray], percent: int) -> list[int]:
@@ -286,9 +287,10 @@ def candidate_groups(signed: DataFrame, sets: DataFrame, percent: int) -> DataFr
     ``sets`` has ``first`` (the id), ``n`` and ``sketch``.
     """
     same = "OVER (PARTITION BY signature)"
-    # Near copies share many signatures, mostly all of them: a hash of the holders tells equal groups.
-    holders = signed.selectExpr("id", f"min(id) {same} AS least", f"bit_xor(xxhash64(id)) {same} AS holders", f"count(*) {same} AS n", f"bool_or(sure) {same} AS sure")
-    shared = holders.where("n > 1").select("id", "least", "holders", (F.col("sure") | (F.col("n") > COMPARED)).alias("sure")).distinct()
+    # Near copies share many signatures, mostly all of them: what the ids give together tells equal
+    # groups.  It is taken from the plain ids, as a hash of each would be shuffled too.
+    holders = signed.selectExpr("id", f"min(id) {same} AS least", f"max(id) {same} AS most", f"bit_xor(id) {same} AS mix", f"count(id) {same} AS n", f"count(*) {same} AS marked")
+    shared = holders.where("n > 1 AND id IS NOT NULL").select("id", "least", F.xxhash64("least", "most", "mix", "n").alias("holders"), ((F.col("marked") > F.col("n")) | (F.col("n") > COMPARED)).alias("sure")).distinct()
     shared = materialize(shared, "holders")
     tasks = shared.count() // TASK_ROWS + 1
 
