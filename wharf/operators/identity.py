@@ -16,7 +16,7 @@ is the least node name, which is what the algorithm converges to.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wharf.functions.strings import has_visible_char
@@ -25,8 +25,8 @@ from wharf.plans.workspace import materialize
 ID_COLUMNS = ["cookieid", "account", "deviceId", "imei", "androidId"]
 
 
-def identifiers(events: DataFrame) -> DataFrame:
-    """Per event, the array of its usable identifiers as ``type:value`` node names."""
+def node_names() -> Column:
+    """The array of an event's usable identifiers as ``type:value`` node names."""
     names = [
         F.when(
             F.col(c).isNotNull() & has_visible_char(F.col(c)) & (F.col(c) != "null"),
@@ -34,7 +34,12 @@ def identifiers(events: DataFrame) -> DataFrame:
         )
         for c in ID_COLUMNS
     ]
-    return events.select(F.filter(F.array(*names), lambda x: x.isNotNull()).alias("ids"))
+    return F.filter(F.array(*names), lambda x: x.isNotNull())
+
+
+def identifiers(events: DataFrame) -> DataFrame:
+    """Per event, its node names as ``ids``."""
+    return events.select(node_names().alias("ids"))
 
 
 def star_edges(id_sets: DataFrame) -> tuple[DataFrame, DataFrame]:

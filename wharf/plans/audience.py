@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharf.plans import commerce, ingest, recommend, traffic, visitors
+from wharf.plans import commerce, daily, ingest, recommend, traffic, visitors
 from wharf.plans.workspace import fresh_dir, materialize
 from wharf.sources import tables as T
 
@@ -90,3 +90,32 @@ def search_word_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often searches with a word lead to an item page, and how often they find nothing."""
     stop_words, lexicon = (T.read_table(spark, tables_dir, t) for t in (T.STOP_WORDS, T.LEXICON_WORDS))
     return commerce.search_outcomes(_events(spark, tables_dir), stop_words, lexicon)
+
+
+# ---------------------------------------------------------------- the stored warehouse
+
+
+def loaded_warehouse(spark: SparkSession, tables_dir: str, again: str | None = None) -> daily.Warehouse:
+    """A new warehouse with every folder day loaded in order, and then ``again`` once more."""
+    warehouse = daily.Warehouse(spark, fresh_dir(spark, "warehouse"))
+    dims, rules = ingest.load_dimensions(spark, tables_dir), traffic.load_rules(spark, tables_dir)
+    days = sorted(r[0] for r in T.read_table(spark, tables_dir, T.LOG_LINES).select("log_day").distinct().collect())
+    for day in [*days, *([again] if again in days else [])]:
+        warehouse.load_day(day, ingest.read_lines(spark, tables_dir, [day]), dims, rules)
+    return warehouse
+
+
+def warehouse_daily_load(spark: SparkSession, tables_dir: str, again: str = "2026-03-05") -> DataFrame:
+    """How the traffic report grew while the warehouse was loaded day by day, one day twice."""
+    return loaded_warehouse(spark, tables_dir, again).history()
+
+
+def person_erasure(spark: SparkSession, tables_dir: str, last_character: str = "7") -> DataFrame:
+    """The stored events after people asked to be erased; accounts ending in ``last_character`` stand in for requests."""
+    warehouse = daily.Warehouse(spark, fresh_dir(spark, "warehouse"))
+    dims, rules = ingest.load_dimensions(spark, tables_dir), traffic.load_rules(spark, tables_dir)
+    warehouse.events.replace(ingest.ods_events(ingest.read_lines(spark, tables_dir), dims))
+    warehouse.set_views(list(warehouse.events.partitions()), rules)
+    accounts = warehouse.events.read().select("account").where(F.col("account").endswith(last_character)).distinct()
+    warehouse.erase(materialize(accounts, "requests"), rules)
+    return warehouse.events.read()
