@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharf.functions.dates import local_date
-from wharf.operators import geo, identity, keywords, parsing, urls
+from wharf.operators import catalogue, geo, identity, keywords, parsing, urls
 from wharf.plans import ingest, reports, traffic
 from wharf.plans.versions import VersionedTable
 from wharf.plans.workspace import fresh_dir
@@ -80,6 +80,11 @@ def reject_summary_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classified.groupBy("log_day", reason.alias("reason")).agg(F.count(F.lit(1)).alias("lines"))
 
 
+def payload_field_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field of the log payloads per event type, with its value types and first and last day."""
+    return catalogue.field_catalogue(_lines(spark, tables_dir))
+
+
 def row_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each exact raw row occurs."""
     return _lines(spark, tables_dir).groupBy("log_day", "source_file", "value").agg(F.count(F.lit(1)).alias("copies"))
