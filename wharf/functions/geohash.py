@@ -49,6 +49,11 @@ def geohash(lat: Column, lng: Column, precision: int) -> Column:
     return F.when(lat.isNotNull() & lng.isNotNull(), F.concat(*chars))
 
 
+def cell_numbers(lat: Column, lng: Column, precision: int) -> tuple[Column, Column]:
+    """Column and row of the cell in the grid that a geohash of ``precision`` characters stands for."""
+    return _quantise(lng, 180.0, 360.0, (5 * precision + 1) // 2), _quantise(lat, 90.0, 180.0, 5 * precision // 2)
+
+
 def in_coordinate_range(lat: Column, lng: Column) -> Column:
     """Both non-NULL, not NaN and within [-90, 90] x [-180, 180]."""
     return (

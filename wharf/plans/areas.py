@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharf.operators import dump, geo, nearest
+from wharf.operators import dump, geo, nearest, zones
 from wharf.plans import ingest
 from wharf.plans.versions import VersionedTable
 from wharf.plans.workspace import fresh_dir
@@ -82,6 +82,13 @@ def nearest_areas(spark: SparkSession, tables_dir: str, points: DataFrame) -> Da
     return nearest.nearest_within(points, named, NEAREST_LIMIT_KM)
 
 
+def biz_district_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zones where many visitors gather but the business-district dictionary has no entry."""
+    dims = ingest.load_dimensions(spark, tables_dir)
+    events = ingest.placed_events(ingest.read_lines(spark, tables_dir), dims)
+    return zones.new_zones(events.select("cookieid", "longtitude", "latitude"), dims.biz, dims.area)
+
+
 def ods_geo_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write ODS, locate its unresolved coordinates at the nearest area, and bring those places back."""
     table = VersionedTable(spark, fresh_dir(spark, "backfill"))
