@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from wharf.operators import parsing
 from wharf.plans import areas, ingest, traffic, warehouse
+from wharf.plans.versions import VersionedTable
 from wharf.plans.workspace import fresh_dir
 from wharf.schemas import ODS_COLUMNS
 
@@ -30,7 +31,7 @@ def test_ods_job_rerun(spark, small):
     ingest.run_ingest(ingest.read_lines(spark, small), dims, paths)
     first = ingest.read_ods(spark, paths.ods)
     assert first.columns == ODS_COLUMNS and same_rows(first, expected)
-    other = f"{paths.ods}/dt=2026-03-02"
+    other = f"{paths.ods}/{VersionedTable(spark, paths.ods).partitions()['2026-03-02']}"
     before = {f: open(os.path.join(other, f), "rb").read() for f in os.listdir(other)}
     ingest.run_ingest(ingest.read_lines(spark, small, ["2026-03-05"]), dims, paths)
     assert same_rows(ingest.read_ods(spark, paths.ods), expected)
@@ -41,6 +42,23 @@ def test_ods_job_rerun(spark, small):
     assert exported == expected.filter(~F.col("province").rlike(r"\P{javaWhitespace}")).count()
 
 
+def test_both_outputs_come_from_one_parse(spark, small):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(value):
+        read.add(1)
+        return value
+
+    lines = spark.read.parquet(f"{small}/event_log_lines.parquet")
+    root = fresh_dir(spark, "test-once")
+    paths = ingest.IngestPaths(f"{root}/ods", f"{root}/q", f"{root}/u")
+    ingest.run_ingest(lines.withColumn("value", counted("value")), ingest.load_dimensions(spark, small), paths)
+    assert ingest.read_ods(spark, paths.ods).count() > 0 and ingest.read_quarantine(spark, paths.quarantine).count() > 0
+    assert read.value == lines.count()
+    assert not [name for name in os.listdir(paths.ods) if name.startswith("_draft")]
+
+
 def test_corrected_rerun_leaves_no_old_rows(spark, small):
     dims = ingest.load_dimensions(spark, small)
     root = fresh_dir(spark, "test-rerun")

@@ -121,32 +121,34 @@ def ancestor_chains(areas: DataFrame) -> DataFrame:
 
     Pointer doubling: every row keeps the chain it has covered; each round
     joins the chain of its top's parent and appends it (cut before the first
-    id already covered), so the covered length doubles per round.  Rounds stop
-    when no chain grows.  Each round is written to the shared folder, which
-    cuts lineage.
+    id already covered), so the covered length doubles per round.  A chain is
+    complete when its top has no parent, when it was cut, or when a complete
+    chain was appended.  Complete chains are set aside and only looked up, so
+    they do not all meet at the missing parent of their roots.  Each round is
+    written to the shared folder, which cuts lineage.
     """
     node = F.struct("id", "name", "level", "parent_id")
-    state = materialize(areas.select("id", F.array(node).cast(_CHAIN_TYPE).alias("chain")), "chains")
-    while True:
-        top_parent = F.element_at(F.col("chain"), -1)["parent_id"]
-        tops = state.select(F.col("id").alias("_tid"), F.col("chain").alias("_tchain"))
-        grown = state.join(tops, top_parent == F.col("_tid"), "left")
-        seen = F.transform(F.col("chain"), lambda x: x["id"])
-        repeat_at = F.array_position(
-            F.transform(F.col("_tchain"), lambda x: F.array_contains(seen, x["id"])), F.lit(True)
-        )
-        appended = F.when(repeat_at > 0, F.slice(F.col("_tchain"), 1, (repeat_at - 1).cast("int"))).otherwise(
-            F.col("_tchain")
-        )
-        appended = F.coalesce(appended, F.array().cast(_CHAIN_TYPE))
-        extended = grown.select("id", F.col("chain").alias("_old"), F.concat(F.col("chain"), appended).alias("chain"))
-        state = materialize(
-            extended.select("id", "chain", (F.size("chain") > F.size("_old")).alias("_grew")),
-            "chains",
+    parents = areas.select(F.col("id").alias("_tid"))
+    chains = areas.join(parents, F.col("parent_id") == F.col("_tid"), "left").select(
+        "id", F.array(node).cast(_CHAIN_TYPE).alias("chain"), F.col("_tid").isNull().alias("complete")
+    )
+    latest = materialize(chains, "chains")
+    complete = latest.filter("complete")
+    while not latest.filter("NOT complete").isEmpty():
+        growing = latest.filter("NOT complete")
+        tops = complete.unionByName(growing).select(
+            F.col("id").alias("_tid"), F.col("chain").alias("_tchain"), F.col("complete").alias("_tcomplete")
         )
-        if state.filter("_grew").limit(1).count() == 0:
-            return state.select("id", "chain")
-        state = state.select("id", "chain")
+        joined = growing.select("id", "chain").join(tops, F.element_at(F.col("chain"), -1)["parent_id"] == F.col("_tid"))
+        seen = F.transform(F.col("chain"), lambda x: x["id"])
+        repeat_at = F.array_position(F.transform(F.col("_tchain"), lambda x: F.array_contains(seen, x["id"])), F.lit(True))
+        appended = F.when(repeat_at > 0, F.slice(F.col("_tchain"), 1, (repeat_at - 1).cast("int"))).otherwise(F.col("_tchain"))
+        whole = F.size("chain") + F.size("_tchain")
+        grown = joined.select("id", F.concat(F.col("chain"), appended).alias("chain"), "_tcomplete", whole.alias("_whole"))
+        was_cut = F.size("chain") < F.col("_whole")
+        latest = materialize(grown.select("id", "chain", (F.col("_tcomplete") | was_cut).alias("complete")), "chains")
+        complete = complete.unionByName(latest.filter("complete"))
+    return complete.select("id", "chain")
 
 
 def hierarchy_paths(areas: DataFrame) -> DataFrame:

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wharf.functions.strings import is_usable
-from wharf.operators import identity, parsing
+from wharf.operators import identity
 from wharf.operators.bounded import broadcast_if_small
 from wharf.plans import ingest, traffic
 from wharf.plans.reports import SHANGHAI
 from wharf.plans.versions import VersionedTable
 from wharf.plans.workspace import materialize
-from wharf.schemas import DWD_SCHEMA, ODS_COLUMNS, REJECT_SCHEMA
+from wharf.schemas import DWD_SCHEMA, ODS_COLUMNS
 
 _REPORT = [T.StructField(c, T.StringType()) for c in ("dateStr", "urlct", "province")] + [T.StructField("page_views", T.LongType())]
 
@@ -27,7 +27,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, path: str):
         self.events = VersionedTable(spark, f"{path}/ods_events")
-        self.rejects = VersionedTable(spark, f"{path}/event_log_rejects", REJECT_SCHEMA, "log_day")
+        self.rejects = ingest.quarantine(spark, f"{path}/event_log_rejects")
         self.views = VersionedTable(spark, f"{path}/traffic_detail", DWD_SCHEMA)
         #: What each folder day adds to the report; late events count on earlier local days.
         self.counts = VersionedTable(spark, f"{path}/traffic_counts", T.StructType([*_REPORT, T.StructField("dt", T.StringType())]))
@@ -35,9 +35,7 @@ class Warehouse:
 
     def load_day(self, day: str, lines: DataFrame, dims: ingest.Dimensions, rules: DataFrame, tz: str = SHANGHAI) -> None:
         """Sets everything that comes from the lines of one folder day, and the report."""
-        classified = parsing.classify_lines(lines)
-        self.events.replace(ingest.ods_from_accepted(parsing.accepted_events(classified), dims), [day])
-        self.rejects.replace(parsing.rejected_lines(classified), [day])
+        ingest.store_lines(lines, dims, self.events, self.rejects, [day])
         self.set_views([day], rules, tz)
 
     def set_views(self, days: list[str], rules: DataFrame, tz: str = SHANGHAI) -> None:

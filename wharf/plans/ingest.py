@@ -3,9 +3,9 @@
 Pipeline per batch of lines (one or more folder days):
 
     classify (envelope, JSON, fields, identity, coordinates)
-      -> accepted events -> geo enrich (broadcast dictionaries) -> title keywords
-      -> ODS partitioned by dt (= folder day), dynamic overwrite of the batch days
-      -> rejected lines -> quarantine partitioned by log_day
+      -> geo enrich (broadcast dictionaries) -> title keywords
+      -> one write, whose accepted events become ODS partitions by dt (= folder day)
+         and whose rejected lines become quarantine partitions by log_day
       -> unresolved coordinates, read back from the written ODS -> 'lng,lat' text
 
 Events are never shuffled: every step is narrow or a broadcast probe, so the
@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from wharf.functions.strings import is_blank
 from wharf.operators import geo, keywords, parsing
 from wharf.operators.bounded import TooLarge, broadcast_if_small
-from wharf.plans.versions import VersionedTable
-from wharf.schemas import ODS_COLUMNS, ODS_SCHEMA, REJECT_SCHEMA
+from wharf.plans.versions import VersionedTable, replace_together
+from wharf.schemas import ODS_COLUMNS, REJECT_SCHEMA
 from wharf.sources import tables as T
 
 
@@ -92,16 +92,36 @@ def inlined_word_lists(dims: Dimensions) -> tuple[list[str], str | None]:
     return stops, None if dims.lexicon is None else keywords.lexicon_regex(dims.lexicon, UNBOUNDED)
 
 
+def _placed_and_tagged(events: DataFrame, dims: Dimensions) -> DataFrame:
+    """``events`` (``log_day`` + event columns) with places and title keywords."""
+    placed = geo.enrich(events, dims.biz, dims.area)
+    if dims.inline_keywords or events.isStreaming:
+        return keywords.tag_event_titles(placed, *inlined_word_lists(dims))
+    titles = placed.select(F.col("event").getItem("title").alias("title"))
+    table = keywords.keyword_table_by_join(titles, dims.stop_words, dims.lexicon)
+    return keywords.tag_event_titles_from_table(placed, table)
+
+
 def ods_from_accepted(accepted: DataFrame, dims: Dimensions) -> DataFrame:
     """Enrich and tag accepted events (``log_day`` + event columns) into ODS rows."""
-    placed = geo.enrich(accepted, dims.biz, dims.area)
-    if dims.inline_keywords or accepted.isStreaming:
-        tagged = keywords.tag_event_titles(placed, *inlined_word_lists(dims))
-    else:
-        titles = placed.select(F.col("event").getItem("title").alias("title"))
-        table = keywords.keyword_table_by_join(titles, dims.stop_words, dims.lexicon)
-        tagged = keywords.tag_event_titles_from_table(placed, table)
-    return tagged.withColumn("dt", F.col("log_day")).select(*ODS_COLUMNS)
+    return _placed_and_tagged(accepted, dims).withColumn("dt", F.col("log_day")).select(*ODS_COLUMNS)
+
+
+def events_and_rejects(lines: DataFrame, dims: Dimensions) -> DataFrame:
+    """One row for each line, so that both outputs come from one parse.
+
+    ``kind`` is ``ods`` or ``quarantine`` and ``day`` the folder day.  ODS rows have the ODS columns
+    (but ``dt``), quarantined ones ``source_file``, ``value`` and ``reject_reason``; others are NULL.
+    """
+    accepted = F.col("reject_reason").isNull()
+    return _placed_and_tagged(parsing.classify_lines(lines), dims).select(
+        *[F.when(accepted, F.col(c)).alias(c) for c in ODS_COLUMNS if c != "dt"],
+        F.when(~accepted, F.col("source_file")).alias("source_file"),
+        F.when(~accepted, F.col("value")).alias("value"),
+        "reject_reason",
+        F.when(accepted, F.lit("ods")).otherwise(F.lit("quarantine")).alias("kind"),
+        F.col("log_day").alias("day"),
+    )
 
 
 def placed_events(lines: DataFrame, dims: Dimensions) -> DataFrame:
@@ -151,13 +171,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_ods(spark: SparkSession, path: str) -> DataFrame:
-    """Read an ODS folder back with the declared schema (``dt`` stays a string)."""
-    return spark.read.schema(ODS_SCHEMA).parquet(path).select(*ODS_COLUMNS)
+    """The stored ODS events, with the declared schema (``dt`` stays a string)."""
+    return VersionedTable(spark, path).read()
+
+
+def quarantine(spark: SparkSession, path: str) -> VersionedTable:
+    """The stored rejected lines in folder ``path``."""
+    return VersionedTable(spark, path, REJECT_SCHEMA, "log_day")
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    """Read a quarantine folder back with its declared schema."""
-    return spark.read.schema(REJECT_SCHEMA).parquet(path).select("log_day", "source_file", "value", "reject_reason")
+    """The stored rejected lines with their reasons."""
+    return quarantine(spark, path).read()
 
 
 def export_unresolved(ods: DataFrame, path: str, days: list[str] | None = None) -> None:
@@ -188,15 +213,19 @@ def run_ingest(lines: DataFrame, dims: Dimensions, paths: IngestPaths) -> None:
 
     Each output replaces exactly the partitions of the batch's days, so a
     rerun changes nothing and a corrected rerun leaves no old rows.  ODS rows
-    and rejects are written in one pass each, without a copy of the log in
-    between; unresolved points are read back from the written ODS.
+    and rejects come from one pass over the log; unresolved points are read
+    back from the written ODS.
     """
+    spark = lines.sparkSession
     days = [r["log_day"] for r in lines.select("log_day").distinct().collect()]
-    classified = parsing.classify_lines(lines)
-    write_partitions(ods_from_accepted(parsing.accepted_events(classified), dims), paths.ods, "dt", days)
-    write_partitions(parsing.rejected_lines(classified), paths.quarantine, "log_day", days)
-    written = read_ods(lines.sparkSession, paths.ods).filter(F.col("dt").isin(days))
-    export_unresolved(written, paths.unresolved, days)
+    events = VersionedTable(spark, paths.ods)
+    store_lines(lines, dims, events, quarantine(spark, paths.quarantine), days)
+    export_unresolved(events.read(days), paths.unresolved, days)
+
+
+def store_lines(lines: DataFrame, dims: Dimensions, events: VersionedTable, rejects: VersionedTable, days: list[str]) -> None:
+    """Replaces ``days`` of the stored events and rejected lines with what ``lines`` hold."""
+    replace_together(events_and_rejects(lines, dims), "kind", "day", {"ods": events, "quarantine": rejects}, days)
 
 
 def fill_places(table: VersionedTable, located: DataFrame) -> list[str]:

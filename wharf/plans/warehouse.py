@@ -68,9 +68,9 @@ def event_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     The rejects are also written to a quarantine folder partitioned by ``log_day``.
     """
     rejects = parsing.rejected_lines(parsing.classify_lines(_lines(spark, tables_dir)))
-    path = fresh_dir(spark, "quarantine")
-    ingest.write_partitions(rejects, path, "log_day")
-    return ingest.read_quarantine(spark, path)
+    stored = ingest.quarantine(spark, fresh_dir(spark, "quarantine"))
+    stored.replace(rejects)
+    return stored.read()
 
 
 def reject_summary_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,9 +107,9 @@ def ods_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ods_parquet_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write ODS partitioned by dt and read it back with the declared schema."""
-    path = fresh_dir(spark, "ods")
-    ingest.write_partitions(_ods(spark, tables_dir), path, "dt")
-    return ingest.read_ods(spark, path)
+    stored = VersionedTable(spark, fresh_dir(spark, "ods"))
+    stored.replace(_ods(spark, tables_dir))
+    return stored.read()
 
 
 def ods_day_rerun(spark: SparkSession, tables_dir: str, day: str = "2026-03-05") -> DataFrame:
