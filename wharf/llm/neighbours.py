@@ -11,9 +11,10 @@ band equal without changing inner products, so a band's largest product is its n
 vector.  On one sphere for all, a single long vector would push the others together.  A
 query has the same buckets in every band, so it probes all bands at once.
 
-Every query is also compared with the longest vectors of all, whatever their buckets.  So
+Every query is first compared with the longest vectors of all, whatever their buckets.  So
 it gets as many answers as there are, and a few long vectors, which are answers even at
-wide angles, are not missed.
+wide angles, are not missed.  The last of these answers also bounds the rest of the search:
+buckets pass on only members that are at least as near.
 
 Null or zero vectors, those with null or non-finite components, and those of another
 length than most take no part.  Equal vectors are hashed once: ties go to smaller ids, so
@@ -117,17 +118,19 @@ def neighbours(table: DataFrame, queries: DataFrame, k: int = 20, key: str = "ve
         for batch in batches:
             lift = batch.column("longest").to_numpy() if "longest" in batch.schema.names else None
             vectors = lifted(matrix(batch.column("v")), lift)
-            batch = batch.select([0, 1])
+            batch = batch.drop_columns(["longest"]) if lift is not None else batch
             for t in range(tables):
                 axes = nearest_axes(vectors, t, number)
                 rows = np.repeat(np.arange(len(axes)), axes.shape[1])
                 part = batch.take(pa.array(rows))
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(t * 4 * vectors.shape[1] + axes.reshape(-1))], names=[*part.schema.names, "bucket"])
 
-    def best(left: pa.Table, right: pa.Table) -> pa.Table:
+    def ranked_products(left: pa.Table, right: pa.Table) -> pa.Table:
+        """The k + 1 nearest members for each query, without those below the query's bound."""
         wanted, found = left.column("kind").to_numpy(), right.column("point").to_numpy()
         if not len(wanted) or not len(found):
             return pa.table({"kind": pa.array([], pa.int64()), "point": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
+        least = left.column("least").to_numpy() if "least" in left.column_names else np.full(len(wanted), -np.inf)
         order = np.argsort(found)
         found, members = found[order], matrix(right.column("v").combine_chunks())[order]
         asking = matrix(left.column("v").combine_chunks())
@@ -136,7 +139,9 @@ def neighbours(table: DataFrame, queries: DataFrame, k: int = 20, key: str = "ve
         for start in range(0, len(wanted), step):
             scores = asking[start : start + step] @ members.T
             top = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
-            parts.append((np.repeat(wanted[start : start + step], top.shape[1]), found[top].reshape(-1), np.take_along_axis(scores, top, axis=1).reshape(-1)))
+            scores = np.take_along_axis(scores, top, axis=1)
+            near = scores >= least[start : start + step, None]
+            parts.append((np.repeat(wanted[start : start + step], near.sum(axis=1)), found[top][near], scores[near]))
         kind, point, score = map(np.concatenate, zip(*parts, strict=True))
         return pa.table({"kind": kind, "point": point, "score": score})
 
@@ -145,17 +150,21 @@ def neighbours(table: DataFrame, queries: DataFrame, k: int = 20, key: str = "ve
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from best(pa.Table.from_batches([batch]), always).to_batches()
+            yield from ranked_products(pa.Table.from_batches([batch]), always).to_batches()
 
     stored = sized.join(F.broadcast(longest), "band").select("point", "v", "longest").mapInArrow(functools.partial(hashed, number=1), f"point long, v {kind}, bucket long")
-    probed = kinds.select("kind", "v").mapInArrow(functools.partial(hashed, number=probes), f"kind long, v {kind}, bucket long")
+    first = materialize(kinds.select("kind", "v").mapInArrow(compared, "kind long, point long, score double"), "first-answers")
+    # Rounding differs between products of the same vectors, by far less than this.
+    bounds = first.groupBy("kind").agg(F.count("*").alias("n"), F.min("score").alias("least"), F.max(F.abs("score")).alias("size"))
+    bounds = bounds.select("kind", F.when(F.col("n") > k, F.col("least") - 1e-9 * F.col("size")).otherwise(float("-inf")).alias("least"))
+    probed = kinds.join(bounds, "kind").select("kind", "least", "v").mapInArrow(functools.partial(hashed, number=probes), f"kind long, least double, v {kind}, bucket long")
     # A large bucket is ranked in blocks, each with all of the bucket's queries.
     rows = points.count()
     blocks = max(1, -(-rows // BLOCK_ROWS))
     stored = stored.withColumn("block", F.pmod(F.xxhash64("point"), F.lit(blocks)).cast("int"))
     probed = probed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    ranked = probed.groupBy("bucket", "block").cogroup(stored.groupBy("bucket", "block")).applyInArrow(best, "kind long, point long, score double")
-    ranked = ranked.union(kinds.select("kind", "v").mapInArrow(compared, "kind long, point long, score double"))
+    ranked = probed.groupBy("bucket", "block").cogroup(stored.groupBy("bucket", "block")).applyInArrow(ranked_products, "kind long, point long, score double")
+    ranked = ranked.union(first)
     top = Window.partitionBy("kind").orderBy(F.desc("score"), "point")
     near = ranked.groupBy("kind", "point").agg(F.max("score").alias("score")).withColumn("n", F.row_number().over(top)).where(F.col("n") <= k + 1)
     answers = near.join(points.select("point", "ids"), "point").select("kind", F.explode("ids").alias("vec_id"), "score")
