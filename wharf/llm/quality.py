@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wharf.plans.workspace import materialize
@@ -32,6 +32,8 @@ LEAST_GROUP = 200
 SPREADS = 6.0
 #: ... and by this margin, so that groups without any spread tolerate single marks.
 MARGINS = {"symbol_share": 0.1, "capital_share": 0.15, "repeated_line_share": 0.3}
+#: Shares well below 1 / FINEST count as none; BINS bins lead from one share to e times as much.
+FINEST, BINS = 1000, 500
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -98,18 +100,37 @@ def shares(measured: DataFrame) -> DataFrame:
     )
 
 
-def thresholds(shared: DataFrame) -> DataFrame:
-    """One row for each language and source, with the highest share that passes."""
-    sketches = shared.where("n_words > 0").groupBy("lang", "source").agg(F.count("*").alias("n"), *(F.kll_sketch_agg_double(F.col(c).cast("double")).alias(c) for c in MARGINS))
-    merged = sketches.groupBy("lang").agg(*(F.kll_merge_agg_double(c).alias(f"lang_{c}") for c in MARGINS))
+def histogram_bin(share: Column) -> Column:
+    """The bin of a share: bins start at zero and widen by 0.2 % each, so few cover any value."""
+    return F.round(F.log1p(share * FINEST) * BINS).cast("int")
+
+
+def quantiles(histograms: DataFrame, group: list[str]) -> DataFrame:
+    """``measure, n, low`` and ``middle`` of each group, read off the counts of its bins."""
+    order = Window.partitionBy(*group, "measure").orderBy("bin")
+    merged = histograms.groupBy(*group, "measure", "bin").agg(F.sum("n").alias("n")).withColumn("up_to", F.sum("n").over(order))
+    sized = merged.withColumn("total", F.sum("n").over(Window.partitionBy(*group, "measure")))
+    value = F.expm1(F.col("bin") / BINS) / FINEST
+    at = [F.min(F.when(F.col("up_to") >= q * F.col("total"), value)).alias(name) for q, name in ((0.25, "low"), (0.5, "middle"))]
+    return sized.groupBy(*group, "measure").agg(F.first("total").alias("n"), *at)
 
-    def fence(name: str) -> Column:
-        sketch = F.when(F.col("n") >= LEAST_GROUP, F.col(name)).otherwise(F.col(f"lang_{name}"))
-        middle, low = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.25))
-        return (middle + SPREADS * (middle - low) + MARGINS[name]).alias(f"most_{name}")
 
-    both = sketches.join(merged.withColumnRenamed("lang", "__lang"), F.col("lang").eqNullSafe(F.col("__lang")))
-    return both.select("lang", "source", *map(fence, MARGINS))
+def thresholds(shared: DataFrame) -> DataFrame:
+    """One row for each language and source, with the highest share that passes.
+
+    The sketches are histograms.  They merge by adding counts, so the same rows give the same
+    thresholds however Spark splits them.
+    """
+    bins = F.array(*(F.struct(F.lit(c).alias("measure"), histogram_bin(F.col(c)).alias("bin")) for c in MARGINS))
+    each = shared.where("n_words > 0").select("lang", "source", F.inline(bins))
+    histograms = materialize(each.groupBy("lang", "source", "measure", "bin").agg(F.count("*").alias("n")), "histograms")
+    own = quantiles(histograms, ["lang", "source"])
+    whole = quantiles(histograms, ["lang"]).select(F.col("lang").alias("__lang"), F.col("measure").alias("__measure"), F.col("low").alias("__low"), F.col("middle").alias("__middle"))
+    both = own.join(whole, F.col("lang").eqNullSafe(F.col("__lang")) & (F.col("measure") == F.col("__measure")))
+    is_large = F.col("n") >= LEAST_GROUP
+    middle, low = (F.when(is_large, F.col(c)).otherwise(F.col(f"__{c}")) for c in ("middle", "low"))
+    fence = middle + SPREADS * (middle - low)
+    return both.groupBy("lang", "source").agg(*(F.max(F.when(F.col("measure") == c, fence + margin)).alias(f"most_{c}") for c, margin in MARGINS.items()))
 
 
 def verdicts(shared: DataFrame, limits: DataFrame) -> DataFrame:
