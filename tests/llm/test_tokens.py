@@ -55,6 +55,16 @@ def test_counts_equal_tokenizer(documents, word_tokenizer):
         assert (rows[i]["n_tokens"], rows[i]["n_bytes"], rows[i]["over_limit"]) == (expected, len((text or "").encode()), expected > 2048)
 
 
+def test_every_kind_of_code_point_counts_as_in_the_tokenizer(word_tokenizer):
+    with open(tokenizer_file(RULES), "rb") as file:
+        words = token_counts.compiled(file.read())
+    points = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x110000, 997)]
+    for form in ("a{0}b!{0}", "x{0}1{0}'s"):
+        texts = [form.format(chr(c)) for c in points]
+        expected = [len(e.ids) for e in word_tokenizer.encode_batch(texts, add_special_tokens=False)]
+        assert token_counts.count_tokens(texts, words).tolist() == expected
+
+
 def test_compiled_states_can_start_anew(word_tokenizer, monkeypatch):
     monkeypatch.setattr(token_counts, "COMPILED_STATES", 50)
     with open(RULES, "rb") as file:

@@ -29,6 +29,19 @@ from wharf.llm.batches import map_texts, shared_bytes
 #: States of the word transducer before its table is compiled anew, which bounds memory.
 COMPILED_STATES = 180_000
 
+#: Letters of Unicode 16, first and last of each range: the tokenizer knows them, Python 3.13 does not.
+NEW_LETTERS = [
+    (0x1C89, 0x1C8A), (0xA7CB, 0xA7CD), (0xA7DA, 0xA7DC), (0x105C0, 0x105F3), (0x10D4A, 0x10D65), (0x10D6F, 0x10D85),
+    (0x10EC2, 0x10EC4), (0x11380, 0x11389), (0x1138B, 0x1138B), (0x1138E, 0x1138E), (0x11390, 0x113B5), (0x113B7, 0x113B7),
+    (0x113D1, 0x113D1), (0x113D3, 0x113D3), (0x11BC0, 0x11BE0), (0x13460, 0x143FA), (0x16100, 0x1611D), (0x16D40, 0x16D6C),
+    (0x18CFF, 0x18CFF), (0x1E5D0, 0x1E5ED), (0x1E5F0, 0x1E5F0),
+]
+#: Digits of Unicode 16, likewise.
+NEW_DIGITS = [(0x10D40, 0x10D49), (0x116D0, 0x116E3), (0x11BF0, 0x11BF9), (0x16130, 0x16139), (0x16D70, 0x16D79), (0x1CCF0, 0x1CCF9), (0x1E5F1, 0x1E5FA)]
+#: Capital letters of Unicode 16 and 17 with their small ones.
+NEW_CAPITALS = {0x1C89: 0x1C8A, 0xA7CB: 0x264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5, 0xA7DA: 0xA7DB, 0xA7DC: 0x19B}
+NEW_CAPITALS |= {c: c + 0x20 for c in range(0x10D50, 0x10D66)} | {c: c + 0x1B for c in range(0x16EA0, 0x16EB9)}
+
 _ENDED, _LETTERS, _OTHERS, _ONE_MORE, _TWO_MORE = range(5)
 
 
@@ -48,6 +61,17 @@ def word_marks() -> scan.Transducer:
     return scan.Transducer(moves, marks)
 
 
+@functools.cache
+def classes_and_capitals() -> tuple[np.ndarray, np.ndarray]:
+    """The class of every code point, and whether it is one of the new capitals."""
+    classes, capitals = scan.code_point_classes().copy(), np.zeros(len(scan.code_point_classes()), bool)
+    for kind, ranges in ((scan.LETTER, NEW_LETTERS), (scan.NUMBER, NEW_DIGITS)):
+        for first, last in ranges:
+            classes[first : last + 1] = kind
+    capitals[list(NEW_CAPITALS)] = True
+    return classes, capitals
+
+
 def byte_letters() -> list[str]:
     """The printable character that byte-level vocabularies write for each byte."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -161,7 +185,11 @@ def count_tokens(texts: list[str], words: WordTransducer) -> np.ndarray:
     # Letters are made lower-case one by one, so a final sigma gets no form of its own.
     texts = [unicodedata.normalize("NFC", t).replace("Σ", "σ").lower() for t in plain]
     points, stops = scan.joined(texts)
-    classes = scan.code_point_classes()[points]
+    class_of, capitals = classes_and_capitals()
+    if capitals[points].any():
+        texts = [t.translate(NEW_CAPITALS) for t in texts]
+        points, stops = scan.joined(texts)
+    classes = class_of[points]
     classes[stops] = scan.END
     short, long = scan.endings(np.where(classes == scan.END, 0, points))
     classes[short], classes[long] = scan.SHORT_ENDING, scan.LONG_ENDING
