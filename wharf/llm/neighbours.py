@@ -11,10 +11,12 @@ band equal without changing inner products, so a band's largest product is its n
 vector.  On one sphere for all, a single long vector would push the others together.  A
 query has the same buckets in every band, so it probes all bands at once.
 
-Every query is first compared with the longest vectors of all, whatever their buckets.  So
+Every query is also compared with the longest vectors of all, whatever their buckets.  So
 it gets as many answers as there are, and a few long vectors, which are answers even at
-wide angles, are not missed.  The last of these answers also bounds the rest of the search:
-buckets pass on only members that are at least as near.
+wide angles, are not missed.
+
+The first table is searched before the others.  The last of its answers to a query bounds the
+rest of the search: buckets pass on only members that are at least as near.
 
 Null or zero vectors, those with null or non-finite components, and those of another
 length than most take no part.  Equal vectors are hashed once: ties go to smaller ids, so
@@ -114,16 +116,16 @@ def neighbours(table: DataFrame, queries: DataFrame, k: int = 20, key: str = "ve
     kinds = materialize(asked.groupBy("v").agg(F.min("id").alias("kind")), "queries")
     kind = points.schema["v"].dataType.simpleString()
 
-    def hashed(batches: Iterator[pa.RecordBatch], number: int) -> Iterator[pa.RecordBatch]:
+    def hashed(batches: Iterator[pa.RecordBatch], numbers: range, axes: int) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lift = batch.column("longest").to_numpy() if "longest" in batch.schema.names else None
             vectors = lifted(matrix(batch.column("v")), lift)
             batch = batch.drop_columns(["longest"]) if lift is not None else batch
-            for t in range(tables):
-                axes = nearest_axes(vectors, t, number)
-                rows = np.repeat(np.arange(len(axes)), axes.shape[1])
+            for t in numbers:
+                near = nearest_axes(vectors, t, axes)
+                rows = np.repeat(np.arange(len(near)), near.shape[1])
                 part = batch.take(pa.array(rows))
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(t * 4 * vectors.shape[1] + axes.reshape(-1))], names=[*part.schema.names, "bucket"])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(t * 4 * vectors.shape[1] + near.reshape(-1))], names=[*part.schema.names, "bucket"])
 
     def ranked_products(left: pa.Table, right: pa.Table) -> pa.Table:
         """The k + 1 nearest members for each query, without those below the query's bound."""
@@ -152,21 +154,28 @@ def neighbours(table: DataFrame, queries: DataFrame, k: int = 20, key: str = "ve
         for batch in batches:
             yield from ranked_products(pa.Table.from_batches([batch]), always).to_batches()
 
-    stored = sized.join(F.broadcast(longest), "band").select("point", "v", "longest").mapInArrow(functools.partial(hashed, number=1), f"point long, v {kind}, bucket long")
-    first = materialize(kinds.select("kind", "v").mapInArrow(compared, "kind long, point long, score double"), "first-answers")
-    # Rounding differs between products of the same vectors, by far less than this.
-    bounds = first.groupBy("kind").agg(F.count("*").alias("n"), F.min("score").alias("least"), F.max(F.abs("score")).alias("size"))
-    bounds = bounds.select("kind", F.when(F.col("n") > k, F.col("least") - 1e-9 * F.col("size")).otherwise(float("-inf")).alias("least"))
-    probed = kinds.join(bounds, "kind").select("kind", "least", "v").mapInArrow(functools.partial(hashed, number=probes), f"kind long, least double, v {kind}, bucket long")
     # A large bucket is ranked in blocks, each with all of the bucket's queries.
-    rows = points.count()
-    blocks = max(1, -(-rows // BLOCK_ROWS))
-    stored = stored.withColumn("block", F.pmod(F.xxhash64("point"), F.lit(blocks)).cast("int"))
-    probed = probed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    ranked = probed.groupBy("bucket", "block").cogroup(stored.groupBy("bucket", "block")).applyInArrow(ranked_products, "kind long, point long, score double")
-    ranked = ranked.union(first)
-    top = Window.partitionBy("kind").orderBy(F.desc("score"), "point")
-    near = ranked.groupBy("kind", "point").agg(F.max("score").alias("score")).withColumn("n", F.row_number().over(top)).where(F.col("n") <= k + 1)
+    blocks = max(1, -(-points.count() // BLOCK_ROWS))
+    banded = sized.join(F.broadcast(longest), "band").select("point", "v", "longest")
+
+    def found(asking: DataFrame, numbers: range) -> DataFrame:
+        """What the buckets of some tables hold for ``asking`` (``kind, least, v``)."""
+        stored = banded.mapInArrow(functools.partial(hashed, numbers=numbers, axes=1), f"point long, v {kind}, bucket long")
+        stored = stored.withColumn("block", F.pmod(F.xxhash64("point"), F.lit(blocks)).cast("int"))
+        probed = asking.mapInArrow(functools.partial(hashed, numbers=numbers, axes=probes), f"kind long, least double, v {kind}, bucket long")
+        probed = probed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        return probed.groupBy("bucket", "block").cogroup(stored.groupBy("bucket", "block")).applyInArrow(ranked_products, "kind long, point long, score double")
+
+    def nearest(ranked: DataFrame) -> DataFrame:
+        top = Window.partitionBy("kind").orderBy(F.desc("score"), "point")
+        return ranked.groupBy("kind", "point").agg(F.max("score").alias("score")).withColumn("n", F.row_number().over(top)).where(F.col("n") <= k + 1)
+
+    always_found = kinds.select("kind", "v").mapInArrow(compared, "kind long, point long, score double")
+    first = materialize(nearest(found(kinds.select("kind", F.lit(float("-inf")).alias("least"), "v"), range(1)).union(always_found)), "first-answers")
+    # Products of the same vectors can differ by rounding, which is far less than this.
+    bound = F.when(F.max("n") > k, F.min("score") - 1e-9 * F.max(F.abs("score"))).otherwise(float("-inf"))
+    bounded = kinds.join(first.groupBy("kind").agg(bound.alias("least")), "kind").select("kind", "least", "v")
+    near = nearest(first.drop("n").union(found(bounded, range(1, tables))))
     answers = near.join(points.select("point", "ids"), "point").select("kind", F.explode("ids").alias("vec_id"), "score")
     few = Window.partitionBy("kind").orderBy(F.desc("score"), "vec_id")
     answers = answers.withColumn("n", F.row_number().over(few)).where(F.col("n") <= k + 1)
