@@ -5,6 +5,8 @@ from collections import Counter, defaultdict
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tests.test_commerce import day, number, usable
 from wharf.plans import audience, ingest, recommend, visitors, warehouse
@@ -197,6 +199,18 @@ def test_return_scores(spark, medium):
     assert again == pytest.approx(found, abs=1e-4)
 
 
+def test_return_scores_after_an_observed_query(spark):
+    """A session that has observed a query still scores; whoever was often there is likelier to return."""
+    watched = Observation()
+    spark.range(3).observe(watched, F.count("*").alias("n")).collect()
+    assert watched.get["n"] == 3
+    daily = [(f"often{i}", f"2026-03-{d:02d}") for i in range(5) for d in range(1, 11)]
+    once = [(f"once{i}", d) for i in range(5) for d in ("2026-03-02", "2026-03-05")]
+    events = spark.createDataFrame(daily + once, "cookieid string, dt string")
+    found = {r.cookieid: r.score for r in visitors.return_scores(events, "2026-03-10").collect()}
+    assert len(found) == 10 and all((s > 0.5) == v.startswith("often") for v, s in found.items())
+
+
 def test_return_scores_without_a_past(spark):
     events = spark.createDataFrame([("a", "2026-03-10"), (None, "2026-03-10")], "cookieid string, dt string")
     assert visitors.return_scores(events, "2026-03-10").collect() == [("a", 0.5)]

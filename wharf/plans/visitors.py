@@ -9,7 +9,6 @@ import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -188,10 +187,13 @@ def return_scores(ods: DataFrame, last_day: str, within: int = 3, days: int = 7)
     then = (datetime.date.fromisoformat(last_day) - datetime.timedelta(days=within)).isoformat()
     back = known.where((F.col("dt") > then) & is_usable("cookieid")).select("cookieid").distinct().withColumn("label", F.lit(1.0))
     names = ["rows", "recent_rows", "active_days", "days_away"]
-    gather = VectorAssembler(inputCols=names, outputCol="features")
     seen = materialize(activity(known, then, days).join(back, "cookieid", "left").fillna(0.0, ["label"]), "examples")
-    now = gather.transform(activity(known, last_day, days))
+    now = activity(known, last_day, days)
     if seen.isEmpty():
         return now.select("cookieid", F.lit(0.5).alias("score"))
+    gather = VectorAssembler(inputCols=names, outputCol="features")
     model = LogisticRegression(maxIter=100, regParam=1e-4).fit(gather.transform(seen))
-    return model.transform(now).select("cookieid", vector_to_array("probability")[1].alias("score"))
+    # The model's own transform sends its training summary to the tasks, and with it the session,
+    # which cannot be sent once it has observed a query.  The weights are all that a score needs.
+    margin = sum((F.col(n) * float(w) for n, w in zip(names, model.coefficients)), F.lit(float(model.intercept)))
+    return now.select("cookieid", (1 / (1 + F.exp(-margin))).alias("score"))
