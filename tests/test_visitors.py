@@ -163,6 +163,13 @@ def test_recommendations_when_a_visitor_has_everything(spark, part):
     assert {(r.cookieid, r.rank): (r.item, r.score) for r in found} == recommended(has)
 
 
+def test_recommendations_with_a_busy_visitor(spark):
+    """Two hundred million pairs of one visitor's items are counted, not stored."""
+    has = spark.range(20_000).select(F.lit("busy").alias("cookieid"), F.format_string("%05d", "id").alias("item"))
+    found = recommend.similar_items(has).groupBy("similarity").agg(F.count("*").alias("n"), F.max("other").alias("last")).collect()
+    assert found == [(1.0, 20 * 20_000, "00020")]
+
+
 def test_backtest(spark, folder, rows):
     past = items_of([r for r in rows if r.dt <= "2026-03-10"])
     new = {v: items - past[v] for v, items in items_of([r for r in rows if r.dt > "2026-03-10"]).items() if past.get(v) and items - past[v]}

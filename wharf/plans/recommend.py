@@ -1,15 +1,19 @@
 """Recommends items by what visitors with shared items touched.
 
 Visitors and items form a sparse 0/1 matrix.  The similarity of two items is the number of
-visitors who have both, divided by those who have at least one.  It comes from joining each
-visitor's items with each other; a visitor with very many items is cut into parts whose pairs
-are joined apart, so no task holds all pairs of a crawler, and pairs are counted within tasks
-before they are shuffled.
+visitors who have both, divided by those who have at least one.  Busy visitors have so many pairs
+of items that the pairs cannot be stored.  So the matrix is dealt out in blocks: a task gets some
+items and, for every visitor who has one of them, that visitor's share of the items to compare
+with.  It counts one item's pairs at a time and keeps the most similar ones only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wharf.functions.strings import is_usable
@@ -22,8 +26,8 @@ from wharf.plans.workspace import materialize
 TOUCHES = ("add_cart", "collect", "share", "thumb_up")
 SIMILAR_ITEMS = 20
 RECOMMENDED = 10
-#: Items of a visitor that one task joins with each other.
-PART_ITEMS = 1000
+#: Items that one task compares its own items with.
+PART_ITEMS = 100_000
 
 
 def visitor_items(ods: DataFrame) -> DataFrame:
@@ -35,18 +39,59 @@ def visitor_items(ods: DataFrame) -> DataFrame:
 
 def similar_items(has: DataFrame, k: int = SIMILAR_ITEMS, part_items: int = PART_ITEMS) -> DataFrame:
     """``item, other, similarity``: the ``k`` most similar items of each, ties in order of ``other``."""
-    holders = has.groupBy("item").agg(F.count("*").alias("n"))
-    sizes = has.groupBy("cookieid").agg(F.ceil(F.count("*") / part_items).cast("int").alias("parts"))
-    cut = has.join(sizes, "cookieid").withColumn("own", F.pmod(F.hash("item"), F.col("parts")))
-    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    left = cut.select("cookieid", F.col("item").alias("a"), F.col("own").alias("i"), every.alias("j"))
-    right = cut.select("cookieid", F.col("item").alias("b"), F.col("own").alias("j"), every.alias("i"))
-    pairs = left.join(right, ["cookieid", "i", "j"]).where("a < b").groupBy("a", "b").agg(F.count("*").alias("both"))
-    counted = pairs.join(holders.select(F.col("item").alias("a"), F.col("n").alias("n_a")), "a").join(holders.select(F.col("item").alias("b"), F.col("n").alias("n_b")), "b")
-    scored = counted.select("a", "b", (F.col("both") / (F.col("n_a") + F.col("n_b") - F.col("both"))).alias("similarity"))
-    scored = materialize(scored, "item-pairs")
-    ways = scored.unionAll(scored.select("b", "a", "similarity")).toDF("item", "other", "similarity")
-    return top_k_per_group(ways, ["item"], [F.col("similarity").desc(), F.col("other").asc()], k, ["other"]).select("item", "other", "similarity")
+    # Ids in the order of the items, so that tasks break ties without their texts.
+    ordered = has.groupBy("item").agg(F.count("*").alias("n")).repartitionByRange("item").sortWithinPartitions("item")
+    items = materialize(ordered.withColumn("id", F.monotonically_increasing_id()), "items")
+    parts = max(1, -(-items.count() // part_items))
+    blocks = max(1, -(-4 * has.sparkSession.sparkContext.defaultParallelism // parts))
+    entries = has.join(broadcast_if_small(items), "item").select("cookieid", F.struct("id", "n").alias("entry"), F.xxhash64("id").alias("h"))
+    own = entries.groupBy("cookieid", F.pmod("h", F.lit(blocks)).alias("block")).agg(F.collect_list("entry").alias("own"))
+    held = entries.groupBy("cookieid", F.pmod(F.shiftright("h", 32), F.lit(parts)).alias("part")).agg(F.collect_list("entry").alias("held"))
+    near = own.join(held, "cookieid").select("block", "part", "own", "held").groupBy("block", "part").applyInArrow(_most_similar(k), "a long, b long, similarity double")
+    if parts > 1:
+        best = Window.partitionBy("a").orderBy(F.col("similarity").desc(), "b")
+        near = near.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    names = broadcast_if_small(items.select("item", "id"))
+    named = near.join(names.withColumnRenamed("id", "a"), "a").join(names.toDF("other", "b"), "b")
+    return named.select("item", "other", "similarity")
+
+
+def _most_similar(k: int) -> Callable[[pa.Table], pa.Table]:
+    """For rows of visitors with entries ``own`` and ``held``, the ``k`` of all held items most similar to each own one."""
+
+    def compare(visitors: pa.Table) -> pa.Table:
+        own, held = (visitors.column(c).combine_chunks() for c in ("own", "held"))
+        visitor = np.repeat(np.arange(len(own)), own.value_lengths())
+        mine, mine_n = (own.flatten().field(c).to_numpy() for c in ("id", "n"))
+        lengths = held.value_lengths().to_numpy()
+        ends = np.cumsum(lengths, dtype=np.int64)
+        starts = ends - lengths
+        theirs, theirs_n = (held.flatten().field(c).to_numpy() for c in ("id", "n"))
+        ids, first, place = np.unique(theirs, return_index=True, return_inverse=True)
+        n, place = theirs_n[first], place.astype(np.int32)
+
+        order = np.argsort(mine, kind="stable")
+        found = []
+        for item, begin, size in zip(*np.unique(mine[order], return_index=True, return_counts=True), strict=True):
+            rows = order[begin : begin + size]
+            met = np.concatenate([place[starts[v] : ends[v]] for v in visitor[rows]])
+            if 8 * len(met) < len(ids):
+                others, both = np.unique(met, return_counts=True)
+            else:
+                both = np.bincount(met, minlength=len(ids))
+                others = np.flatnonzero(both)
+                both = both[others]
+            similarity = both / (mine_n[rows[0]] + n[others] - both)
+            similarity[ids[others] == item] = 0
+            least = np.partition(similarity, -k)[-k] if len(others) > k else 0
+            best = np.flatnonzero(similarity > least)
+            if least > 0:  # ties: the first items in order
+                best = np.concatenate([best, np.flatnonzero(similarity == least)[: k - len(best)]])
+            found.append((np.full(len(best), item), ids[others[best]], similarity[best]))
+        a, b, similarity = map(np.concatenate, zip(*found, strict=True))
+        return pa.table({"a": a, "b": b, "similarity": similarity})
+
+    return compare
 
 
 def recommend(has: DataFrame, similar: DataFrame, k: int = RECOMMENDED) -> DataFrame:
