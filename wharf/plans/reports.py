@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wharf.functions.dates import day_difference, local_date
 from wharf.functions.strings import has_visible_char
+from wharf.operators.bounded import TooLarge, small_values
 from wharf.operators.keywords import split_keywords
 from wharf.operators.topk import top_k, top_k_per_group
 from wharf.plans.traffic import PAGE_VIEW
@@ -161,19 +162,38 @@ def keyword_trends_daily(ods: DataFrame, k: int = 20, tz: str = SHANGHAI) -> Dat
     return ranked.select("dateStr", F.col("rank").cast("int"), "keyword", "occurrences")
 
 
-def keyword_cooccurrence(ods: DataFrame, k: int = 100) -> DataFrame:
+def keyword_cooccurrence(ods: DataFrame, k: int = 100, inline_limit: int = 10_000) -> DataFrame:
     """The ``k`` keyword pairs found together in most page titles.
 
+    A pair is in no more titles than its rarer word.  The best pairs of the most frequent words
+    show how many titles a pair needs, and words in fewer titles are dropped before pairs are made.
+    When more than ``inline_limit`` words remain, the pairs of all words are counted.
+    """
+    words = F.array_sort(F.array_distinct(split_keywords(F.col("_kwds")))).alias("words")
+    titles = materialize(_title_keywords_rows(ods).select(words).filter(F.size("words") >= 2), "title-words")
+    counts = materialize(titles.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n")), "word-titles")
+    common = [r["word"] for r in counts.orderBy(F.col("n").desc(), "word").limit(2 * k).collect()]
+    found = _best_pairs(_only_words(titles, common), k).collect()
+    needed = min(r["titles"] for r in found) if len(found) == k else 1
+    try:
+        titles = _only_words(titles, small_values(counts.filter(F.col("n") >= needed), "word", inline_limit))
+    except TooLarge:
+        pass
+    return _best_pairs(titles, k)
+
+
+def _only_words(titles: DataFrame, words: list[str]) -> DataFrame:
+    """The ``words`` of each title that are in the list, for titles with at least two of them."""
+    return titles.select(F.filter("words", lambda w: w.isin(words)).alias("words")).filter(F.size("words") >= 2)
+
+
+def _best_pairs(titles: DataFrame, k: int) -> DataFrame:
+    """The ``k`` pairs of ``words`` (sorted, distinct) that most titles hold.
+
     Identical keyword sets are counted once first, so a hot title produces its
     pairs once per task rather than once per view.
     """
-    sets = (
-        _title_keywords_rows(ods)
-        .select(F.array_sort(F.array_distinct(split_keywords(F.col("_kwds")))).alias("words"))
-        .filter(F.size("words") >= 2)
-        .groupBy("words")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    sets = titles.groupBy("words").agg(F.count(F.lit(1)).alias("n"))
     pairs = F.flatten(
         F.transform(
             F.col("words"),
