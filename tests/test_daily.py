@@ -23,6 +23,7 @@ def test_days_loaded_one_by_one(spark, small):
     added = Counter((r.dt, r.dateStr) for r in detail.select("dt", "dateStr").collect())
     expected = {(dt, d): (n, sum(m for (other, e), m in added.items() if e == d and other <= dt)) for (dt, d), n in added.items()}
     assert {(r.dt, r.dateStr): (r.added, r.total) for r in stored.history().collect()} == expected
+    detail.unpersist()  # or later plans of the same rows read it
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
