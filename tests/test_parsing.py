@@ -137,3 +137,13 @@ def test_numbers_keep_their_text(spark):
 def test_far_times_have_no_date(spark):
     times = spark.createDataFrame([(10**18,), (-(10**18),), (0,)], "t long")
     assert [r[0] for r in times.select(local_date(F.col("t"), "Asia/Shanghai")).collect()] == [None, None, "1970-01-01"]
+
+
+def test_filters_convert_no_numbers(spark):
+    """Keeping the accepted lines reads the numbers that the parse has already converted."""
+    lines = spark.createDataFrame([("2026-03-01", "f", line(payload()))], "log_day string, source_file string, value string")
+    accepted = parsing.accepted_events(parsing.classify_lines(lines))
+    plan = accepted._jdf.queryExecution().optimizedPlan().toString()
+    conditions = [step for step in plan.splitlines() if "Filter" in step]
+    assert conditions and not any("as double" in step for step in conditions)
+    assert plan.count("as double") <= 3  # two coordinates and a time with a fraction
