@@ -170,6 +170,22 @@ def test_recommendations_with_a_busy_visitor(spark):
     assert found == [(1.0, 20 * 20_000, "00020")]
 
 
+def test_items_of_one_visitor_are_not_compared_in_pairs(spark):
+    """Ninety thousand million pairs would take hours to count."""
+    has = spark.range(300_000).select(F.lit("busy").alias("cookieid"), F.format_string("%06d", "id").alias("item"))
+    found = recommend.similar_items(has).groupBy("similarity").agg(F.count("*").alias("n"), F.max("other").alias("last")).collect()
+    assert found == [(1.0, 20 * 300_000, "000020")]
+
+
+@pytest.mark.parametrize("part", [40, 100_000])
+def test_similar_items_with_one_or_more_visitors(spark, part):
+    draw = random.Random(7)
+    has = {f"v{i}": {str(draw.randrange(60)) for _ in range(draw.randrange(1, 9))} | {f"{i}-{j}" for j in range(draw.choice([0, 3, 40]))} for i in range(40)}
+    table = spark.createDataFrame([(v, i) for v, items in has.items() for i in items], "cookieid string, item string")
+    found = recommend.recommend(table, recommend.similar_items(table, part_items=part)).collect()
+    assert {(r.cookieid, r.rank): (r.item, r.score) for r in found} == recommended(has)
+
+
 def test_backtest(spark, folder, rows):
     past = items_of([r for r in rows if r.dt <= "2026-03-10"])
     new = {v: items - past[v] for v, items in items_of([r for r in rows if r.dt > "2026-03-10"]).items() if past.get(v) and items - past[v]}

@@ -1,8 +1,9 @@
 """Recommends items by what visitors with shared items touched.
 
 Visitors and items form a sparse 0/1 matrix.  The similarity of two items is the number of
-visitors who have both, divided by those who have at least one.  Busy visitors have so many pairs
-of items that the pairs cannot be stored.  So the matrix is dealt out in blocks: a task gets some
+visitors who have both, divided by those who have at least one.  Most items have one visitor only:
+the most similar to them are that visitor's rarest items, without counting.  Of the others, busy visitors
+have so many pairs that the pairs cannot be stored.  So the matrix is dealt out in blocks: a task gets some
 items and, for every visitor who has one of them, that visitor's share of the items to compare
 with.  It counts one item's pairs at a time and keeps the most similar ones only.
 """
@@ -26,8 +27,8 @@ from wharf.plans.workspace import materialize
 TOUCHES = ("add_cart", "collect", "share", "thumb_up")
 SIMILAR_ITEMS = 20
 RECOMMENDED = 10
-#: Items that one task compares its own items with.
-PART_ITEMS = 100_000
+#: Items that one task compares its own items with, counted once for each visitor who has them.
+PART_ITEMS = 5_000_000
 
 
 def visitor_items(ods: DataFrame) -> DataFrame:
@@ -42,18 +43,39 @@ def similar_items(has: DataFrame, k: int = SIMILAR_ITEMS, part_items: int = PART
     # Ids in the order of the items, so that tasks break ties without their texts.
     ordered = has.groupBy("item").agg(F.count("*").alias("n")).repartitionByRange("item").sortWithinPartitions("item")
     items = materialize(ordered.withColumn("id", F.monotonically_increasing_id()), "items")
-    parts = max(1, -(-items.count() // part_items))
-    blocks = max(1, -(-4 * has.sparkSession.sparkContext.defaultParallelism // parts))
-    entries = has.join(broadcast_if_small(items), "item").select("cookieid", F.struct("id", "n").alias("entry"), F.xxhash64("id").alias("h"))
-    own = entries.groupBy("cookieid", F.pmod("h", F.lit(blocks)).alias("block")).agg(F.collect_list("entry").alias("own"))
-    held = entries.groupBy("cookieid", F.pmod(F.shiftright("h", 32), F.lit(parts)).alias("part")).agg(F.collect_list("entry").alias("held"))
-    near = own.join(held, "cookieid").select("block", "part", "own", "held").groupBy("block", "part").applyInArrow(_most_similar(k), "a long, b long, similarity double")
-    if parts > 1:
-        best = Window.partitionBy("a").orderBy(F.col("similarity").desc(), "b")
-        near = near.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    entries = materialize(has.join(broadcast_if_small(items), "item").select("cookieid", "item", "id", "n"), "item-entries")
+    # Of items that share one visitor only, those with fewest visitors are the most similar.
+    rarest = materialize(top_k_per_group(entries, ["cookieid"], [F.col("n").asc(), F.col("id").asc()], k + 1, ["id"]), "rarest-items")
+    lone = _similar_to_lone(entries.where("n = 1"), rarest, k)
+
+    shared = entries.where("n > 1").select("cookieid", "id", "n")
+    near = _similar_to_shared(shared, rarest.where("n = 1").select("cookieid", "id", "n"), k, part_items)
     names = broadcast_if_small(items.select("item", "id"))
     named = near.join(names.withColumnRenamed("id", "a"), "a").join(names.toDF("other", "b"), "b")
-    return named.select("item", "other", "similarity")
+    return lone.unionByName(named.select("item", "other", "similarity"))
+
+
+def _similar_to_lone(lone: DataFrame, rarest: DataFrame, k: int) -> DataFrame:
+    """``similar_items`` of items with one visitor: the ``rarest`` others of that visitor."""
+    lists = rarest.groupBy("cookieid").agg(F.sort_array(F.collect_list(F.struct("n", "id", "item"))).alias("rarest"))
+    others = F.slice(F.filter("rarest", lambda e: e["id"] != F.col("id")), 1, k)
+    found = lone.join(lists, "cookieid").select("item", F.explode(others).alias("e"))
+    return found.select("item", F.col("e.item").alias("other"), (F.lit(1.0) / F.col("e.n")).alias("similarity"))
+
+
+def _similar_to_shared(shared: DataFrame, lone: DataFrame, k: int, part_items: int) -> DataFrame:
+    """``a, b, similarity``: the ``k`` items of ``shared`` and ``lone`` most similar to each in ``shared``."""
+    compared = shared.unionByName(lone)
+    parts = max(1, -(-compared.count() // part_items))
+    blocks = max(1, -(-4 * shared.sparkSession.sparkContext.defaultParallelism // parts))
+    entry, h = F.struct("id", "n"), F.xxhash64("id")
+    own = shared.groupBy("cookieid", F.pmod(h, F.lit(blocks)).alias("block")).agg(F.collect_list(entry).alias("own"))
+    held = compared.groupBy("cookieid", F.pmod(F.shiftright(h, 32), F.lit(parts)).alias("part")).agg(F.collect_list(entry).alias("held"))
+    near = own.join(held, "cookieid").select("block", "part", "own", "held").groupBy("block", "part").applyInArrow(_most_similar(k), "a long, b long, similarity double")
+    if parts == 1:
+        return near
+    best = Window.partitionBy("a").orderBy(F.col("similarity").desc(), "b")
+    return near.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).drop("rank")
 
 
 def _most_similar(k: int) -> Callable[[pa.Table], pa.Table]:
